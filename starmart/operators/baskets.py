@@ -154,7 +154,7 @@ def _contenders(pairs: DataFrame, wide: DataFrame, size: int, min_shared: int) -
     items = materialize(items, "wide-reach")
 
     def in_full(*candidates: DataFrame) -> DataFrame:
-        distinct = stack(candidates).groupBy("anchor", "item")
+        distinct = stack(candidates).where("anchor != item").groupBy("anchor", "item")
         counts = materialize(distinct.agg(F.expr("nvl(max(shared), 0) AS shared")), "candidates")
         return _plus(counts, _confirmed(counts, anchors, wide))
 
@@ -184,4 +184,4 @@ def _contenders(pairs: DataFrame, wide: DataFrame, size: int, min_shared: int) -
     probes = _with_reach(anchors).join(bars, "anchor", "left")
     probes = materialize(probes.where(f"reach >= coalesce(bar, {min_shared})"), "probes")
     met = lookup(probes, materialize(partners, "partners"), "basket", spread_by="anchor", how="inner")
-    return in_full(known, met.where(f"anchor != item AND {reaches_bar('least(reach, item_reach)')}"))
+    return in_full(known, met.where(reaches_bar("least(reach, item_reach)")))

@@ -15,12 +15,12 @@ from starmart.sources.exports import (
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the customer exports, blank and repeated ones included."""
-    return _records(spark, folder, CUSTOMER_EXPORT)
+    return _required_records(spark, folder, CUSTOMER_EXPORT)
 
 
 def csv_scan_products(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the product exports, with prices and costs still as written."""
-    return _records(spark, folder, PRODUCT_EXPORT)
+    return _required_records(spark, folder, PRODUCT_EXPORT)
 
 
 def csv_scan_header_offset(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,14 +28,15 @@ def csv_scan_header_offset(spark: SparkSession, folder: str) -> DataFrame:
 
     Records without an id and later copies of the header are left out.
     """
-    records = _records(spark, folder, STORE_EXPORT)
+    records = open_delivery(spark, folder, [STORE_EXPORT]).read(STORE_EXPORT.table)
     return records.where(trimmed("id_loja") != STORE_EXPORT.headers["id_loja"])
 
 
 def union_sales_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all sales exports in one table, whatever each file's column order."""
-    return _records(spark, folder, SALES_EXPORT)
+    """The records of any number of sales exports in one table, whatever their column orders."""
+    return open_delivery(spark, folder, [SALES_EXPORT]).read(SALES_EXPORT.table)
 
 
-def _records(spark: SparkSession, folder: str, kind: ExportKind) -> DataFrame:
+def _required_records(spark: SparkSession, folder: str, kind: ExportKind) -> DataFrame:
+    """Raises ``MissingExportError`` if the delivery has no file of this kind."""
     return open_delivery(spark, folder, [kind]).require_every_kind().read(kind.table)

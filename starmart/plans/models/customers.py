@@ -15,7 +15,16 @@ from starmart.workspace import materialize
 # Visits and spending have long tails, so customers are compared on their logarithms.
 SEGMENT_AXES = ("recency_days", "ln(purchase_days)", "ln(1 + greatest(receita_liquida, 0))")
 
-CHURN_FEATURES = ("sqrt(recency_days)", "ln(visits)", "sqrt(tenure_days)")
+# Visits per day while the customer was active; the added days steady it for short histories.
+VISIT_RATE = "visits / (tenure_days - recency_days + 90)"
+# The last feature counts the visits missed: the same silence means more from a regular customer.
+CHURN_FEATURES = (
+    "sqrt(recency_days)",
+    "ln(visits)",
+    "ln(tenure_days + 30)",
+    f"ln({VISIT_RATE})",
+    f"ln(1 + recency_days * ({VISIT_RATE}))",
+)
 # With fewer past examples of either outcome, recency alone is the better guide.
 MIN_EXAMPLES = 20
 

@@ -12,8 +12,8 @@ from starmart.workspace import materialize
 
 # A month's seasonal index is pulled toward 1 as if this many average days had also been seen.
 SEASON_PRIOR_DAYS = 3
-# The busiest days are trimmed to this quantile, so that a double load is not taken for a season.
-BUSIEST_DAY_QUANTILE = 0.99
+# No day counts for more than twice a very busy one, so that a double load is not taken for a season.
+BUSY_DAY_QUANTILE = 0.99
 
 
 def demand_forecast(spark: SparkSession, location: str, horizon_days: int = 28) -> DataFrame:
@@ -103,7 +103,7 @@ def _chain_forecast(days: DataFrame) -> DataFrame:
     """The expected ``chain_units`` of each test day. The input has one row per calendar day."""
     steps = {
         "units": "IF(age >= 0, units, NULL)",
-        "ceiling": f"percentile(nullif(units, 0), {BUSIEST_DAY_QUANTILE}) OVER ()",
+        "ceiling": f"2 * percentile(nullif(units, 0), {BUSY_DAY_QUANTILE}) OVER ()",
         "seen": "IF(units > ceiling, ceiling, units)",
         "level": "avg(seen) OVER (PARTITION BY greatest(age, 0) DIV 365)",
         "weekday": "try_divide(avg(seen) OVER (PARTITION BY weekday(data)), avg(seen) OVER ())",
