@@ -46,7 +46,8 @@ def to_quantity(column: str) -> Column:
     shortened = f"regexp_replace({_number_in(cell)}, '(?<=[9.]{{13}})9', '0')"
     units = f"try_cast({_decimal('number', 'decimal(38,27)')} AS int)"
     return F.expr(rf"""
-        CASE WHEN {cell} RLIKE r'^[ \t]*+[+-]?+\d{{1,9}}+ *+\z' THEN CAST({cell} AS int)
+        CASE WHEN octet_length({cell}) = 1 AND {cell} BETWEEN '0' AND '9'
+               OR {cell} RLIKE r'^[ \t]*+[+-]?+\d{{1,9}}+ *+\z' THEN CAST({cell} AS int)
              WHEN {cell} IS NOT NULL THEN {_let("number", shortened, units)} END""")
 
 

@@ -1,4 +1,4 @@
-"""Many-to-one joins that hold up when one key, or the null key, has a large share of the rows.
+"""Lookup joins that hold up when one key, or the null key, has a large share of the rows.
 
 A table whose size is within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. A larger one is
 joined by shuffle: the rows of each hot key are dealt over all partitions, and only the matching
@@ -11,22 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frequent import LEAST_SHARE, frequent_values
+from starmart.operators.sizing import fits_broadcast, shuffle_partitions
 
 type Key = str | tuple[str, ...]
 
 _SALT = "_salt"
 
 
-def fits_broadcast(members: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``members`` is within the session's broadcast limit."""
-    limit = members.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(members._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup(
     rows: DataFrame, members: DataFrame, on: Key, *, spread_by: Key, how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to ``members``, which has one row per key.
+    """Join ``rows`` to ``members``, the side with fewer rows per key.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``spread_by`` names columns of ``rows``
     that vary within a key; a retried task therefore deals its rows exactly as before.
@@ -49,7 +44,7 @@ def lookup_each(
     """
     tables = {_columns(key): members for key, members in members_by_key.items()}
     large = [key for key, members in tables.items() if not fits_broadcast(members)]
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = shuffle_partitions(rows.sparkSession)
     hot = _hot_hashes(probe() if probe else rows, large, ways) if large else {}
     for key, members in tables.items():
         if key not in hot:

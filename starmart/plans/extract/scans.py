@@ -1,16 +1,31 @@
 """The records of each kind of export, as text and in file order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.cells import trimmed
 from starmart.sources.exports import (
     CUSTOMER_EXPORT,
+    EXPORT_KINDS,
     PRODUCT_EXPORT,
     SALES_EXPORT,
     STORE_EXPORT,
     ExportKind,
     open_delivery,
 )
+from starmart.sources.snapshots import Draft, Snapshot, open_snapshot
+from starmart.workspace import side_by_side
+
+
+def extract_exports(
+    spark: SparkSession, folder: str, target: str, kinds: Sequence[ExportKind] = EXPORT_KINDS
+) -> Snapshot:
+    """Store the records of every kind of export at ``target``, in place of an earlier delivery."""
+    delivery = open_delivery(spark, folder, kinds).require_every_kind()
+    draft = Draft(open_snapshot(spark, target))
+    side_by_side(spark, lambda t: draft.replace(t, delivery.read(t)), (k.table for k in kinds))
+    return draft.publish()
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Loads that can be repeated: facts replaced file by file, and a summary merged per delivery."""
+"""Loading more sales against the stored members: appended, replaced by file, or summarised."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from starmart.model import (
     Table,
 )
 from starmart.operators.shaping import conform, fingerprint, stack
-from starmart.plans.load.mart import new_dates, with_fact_keys
+from starmart.plans.load.facts import new_dates, record_fact_keys, with_fact_keys
 from starmart.plans.star import facts_with
 from starmart.plans.transform.facts import (
     FIGURES,
@@ -47,28 +47,38 @@ STORE_MONTHS = Table(
 )
 
 
+def append_sales(mart: Snapshot, sales_records: DataFrame, product_records: DataFrame) -> Snapshot:
+    """Append the facts of further sales, such as corrected rejects. Equal rows are all kept."""
+    draft = Draft(mart)
+    facts = _keyed_facts(draft, sales_records, product_records)
+    record_fact_keys(draft, draft.append(FACTS, facts))
+    return draft.publish()
+
+
 def load_sales_files(
     mart: Snapshot, sales_records: DataFrame, product_records: DataFrame
 ) -> Snapshot:
-    """Make each file in ``sales_records`` replace the facts that it gave before, if any.
+    """Make each file in ``sales_records`` replace the facts that this function loaded from it.
 
-    Each file's facts have a folder of their own, so other files' facts are not touched. New keys
-    continue past all stored ones, those of the replaced facts included.
+    Each file's facts have a folder of their own, so other files' facts are not touched.
     """
     # File names can be anything, so folders are named by a digest.
     digest = F.sha1(FILE).alias("file_digest")
-    files = sales_records.select(FILE).distinct().select(digest).collect()
-    maps = key_maps(stored_members(mart), product_records)
-    resolved = resolve_sales(sales_records, maps, FILE, "data_venda", *FIGURES)
-    sales = materialize(resolved, "resolved-sales")
-    facts = conform(with_measures(sales), PRICED_SALES.extended(arquivo="string"))
+    files = sales_records.select(FILE).distinct().agg(F.collect_list(digest)).first()[0]
     draft = Draft(mart)
-    draft.append(CALENDAR, new_dates(mart, sales))
-    keyed = with_fact_keys(mart, facts).select("*", digest)
-    draft.replace_parts(FACTS_BY_FILE, keyed, "file_digest", (file.file_digest for file in files))
+    facts = _keyed_facts(draft, sales_records, product_records).select("*", digest)
+    record_fact_keys(draft, draft.replace_parts(FACTS_BY_FILE, facts, "file_digest", files))
     return draft.publish()
 
 
+def load_fact_append(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Append the extracted sales to a copy of the mart, adding no members; return the new facts."""
+    source = open_snapshot(spark, location)
+    before = working_copy(source, MART_TABLES, target)
+    after = append_sales(before, source.read(RAW_SALES), source.read(RAW_PRODUCTS))
+    return after.added_since(before, FACTS)
+
+
 def reload_fact_batch(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Load every sales file, load the last one again, and report control totals per file.
 
@@ -127,6 +137,16 @@ def monthly_summary_merge(
     return merge_into_summary(mart, source.read(RAW_SALES)).read(STORE_MONTHS)
 
 
+def _keyed_facts(draft: Draft, sales_records: DataFrame, product_records: DataFrame) -> DataFrame:
+    """The facts of the records, ready to write. Their dates are added to the draft's calendar."""
+    maps = key_maps(stored_members(draft.base), product_records)
+    resolved = resolve_sales(sales_records, maps, FILE, "data_venda", *FIGURES)
+    sales = materialize(resolved, "resolved-sales")
+    draft.append(CALENDAR, new_dates(draft.base, sales.select("data_venda")))
+    facts = conform(with_measures(sales), PRICED_SALES.extended(arquivo="string"))
+    return with_fact_keys(draft, facts)
+
+
 def _summed(rows: DataFrame) -> DataFrame:
     return rows.groupBy("ano", "mes", "sk_loja").agg(
         F.sum("total_pedidos").alias("total_pedidos"),

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from starmart.model import CALENDAR, FACTS, Table
 from starmart.operators.shaping import conform
 from starmart.plans.load.dimensions import insert_dates
-from starmart.sources.snapshots import Draft, Snapshot, open_snapshot, working_copy
+from starmart.sources.filesystem import FileSystem
+from starmart.sources.snapshots import Draft, Snapshot, is_part, open_snapshot, working_copy
 from starmart.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -38,6 +40,35 @@ def schema_upgrade(spark: SparkSession, location: str, target: str | None = None
     return insert_dates(mart, source.read(CALENDAR)).read(CALENDAR)
 
 
+def compact(mart: Snapshot, table: Table) -> Snapshot:
+    """Merge the many small folders that appends and streams leave into one of well-sized files.
+
+    Facts that were loaded file by file stay where they are, so that they can still be replaced.
+    """
+    folders = mart.folders_of(table.name)
+    appended = [folder for folder in folders if not is_part(folder)]
+    if len(appended) < 2:
+        return mart
+    draft = Draft(mart)
+    draft.folders[table.name] = list(filter(is_part, folders))
+    draft.append(table, replace(mart, folders={table.name: appended}).read(table).hint("rebalance"))
+    return draft.publish()
+
+
+def unused_folders(mart: Snapshot) -> list[str]:
+    """The folders that failed loads and earlier versions left, and that ``mart`` does not read.
+
+    They are only listed. Removing them is safe once no load is running and no reader or working
+    copy needs an earlier version, and only the mart's operator can know that.
+    """
+    files = FileSystem(mart.spark, mart.root)
+    read = [folder for folders in mart.folders.values() for folder in folders]
+    in_use = {*read, *map(dirname, read)}
+    homes = [f"{mart.root}/{name}" for name in mart.folders]
+    written = (f"{home}/{name}" for home in homes for name in files.names(home))
+    return sorted(folder for folder in written if folder not in in_use)
+
+
 def write_by_year(facts: DataFrame, folder: str) -> DataFrame:
     """Write a folder per ``ano`` with files sorted by day, and return the table as written.
 

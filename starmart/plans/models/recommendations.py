@@ -7,6 +7,7 @@ from starmart.model import CALENDAR, CUSTOMERS, PRODUCTS
 from starmart.operators.lookup import lookup
 from starmart.operators.ordering import running_totals, top_per_group
 from starmart.operators.shaping import stack
+from starmart.operators.sizing import shuffle_partitions
 from starmart.plans.star import facts_with
 from starmart.sources.snapshots import open_snapshot
 from starmart.workspace import materialize
@@ -57,7 +58,7 @@ def recommend(purchases: DataFrame, size: int) -> DataFrame:
         lookup(readers, extents, "peers", spread_by="sk_cliente", how="inner")
         .withColumn("last", F.expr(f"least(last, first + bought + {size - 1})"))
         .selectExpr("sk_cliente", "last", f"explode(sequence(first, last, {PLACES_PER_TASK})) start")
-        .repartition("sk_cliente", "start")
+        .repartition(shuffle_partitions(purchases.sparkSession), "sk_cliente", "start")
         .selectExpr(
             "sk_cliente",
             f"explode(sequence(start, least(last, start + {PLACES_PER_TASK - 1}))) AS place",

@@ -21,6 +21,7 @@ from starmart.model import (
 )
 from starmart.operators.lookup import lookup_each
 from starmart.operators.shaping import computed_once, conform, stack
+from starmart.operators.sizing import on_all_cores
 from starmart.plans.transform.dimensions import build_members, identified
 from starmart.sources.snapshots import open_snapshot
 from starmart.workspace import materialize, side_by_side
@@ -49,7 +50,7 @@ PROBE_FRACTION = 0.02
 def type_sales(records: DataFrame, *columns: str) -> DataFrame:
     """Each record's position and the named columns, with cells typed and unreadable ones null."""
     typed = (CELL_READERS[c](c).alias(c) if c in CELL_READERS else c for c in columns)
-    return computed_once(records.select(POSITION, *typed))
+    return computed_once(on_all_cores(records, POSITION).select(POSITION, *typed))
 
 
 def key_maps(

@@ -23,8 +23,9 @@ from starmart.model import (
     Table,
 )
 from starmart.operators.lookup import lookup
-from starmart.operators.ordering import running_totals, top_per_group
+from starmart.operators.ordering import top_per_group
 from starmart.operators.shaping import computed_once
+from starmart.operators.sizing import on_all_cores
 from starmart.sources.filesystem import FileSystem
 from starmart.workspace import materialize
 
@@ -147,6 +148,7 @@ class Delivery:
         """The lines that count after each header, with the columns of their row in ``files``."""
         files = (self.files if files is None else files).withColumn("width", F.array_size("names"))
         lines = self._lines_of(kinds or self.kinds).where("trim(texto) != ''")
+        lines = on_all_cores(lines, POSITION)
         joined = lookup(lines, files.drop("names", "kind"), FILE, spread_by=POSITION, how="inner")
         return joined.where(f"{POSITION} > header_at")
 
@@ -221,7 +223,8 @@ def read_lines(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> Dat
     )
     scanned = materialize(scanned, "export-lines")
     splits = scanned.groupBy(FILE, "split").agg(F.expr("count(*) size"), F.expr("max(place) last"))
-    ends = running_totals(splits, [FILE, "split"], {"reach": F.col("size")})
-    shifts = materialize(ends.selectExpr(FILE, "split", "reach - last AS shift"), "export-splits")
+    # This window has one row per input split.
+    shift = f"sum(size) OVER (ORDER BY {FILE}, split) - last AS shift"
+    shifts = materialize(splits.selectExpr(FILE, "split", shift), "export-splits")
     placed = lookup(scanned, shifts, (FILE, "split"), spread_by="place", how="inner")
     return placed.selectExpr(f"place + shift AS {POSITION}", FILE, "texto")

@@ -1,9 +1,13 @@
 """Listing and small metadata files on any file system that Spark can write to."""
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# A local rename overwrites, so threads must not check for a name and take it at the same time.
+_CLAIMING_A_NAME = threading.Lock()
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
@@ -43,7 +47,9 @@ class FileSystem:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(final) or not self._fs.rename(pending, final):
+        with _CLAIMING_A_NAME:
+            claimed = not self._fs.exists(final) and self._fs.rename(pending, final)
+        if not claimed:
             self._fs.delete(pending, False)
             raise FileExistsError(path)
 

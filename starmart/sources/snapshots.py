@@ -12,10 +12,11 @@ import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model import Table
+from starmart.model import MART_TABLES, Table
 from starmart.sources.filesystem import FileSystem
 from starmart.workspace import new_folder
 
@@ -59,6 +60,13 @@ class Snapshot:
         added = [folder for folder in self.folders.get(table.name, ()) if folder not in known]
         return _scan(self.spark, table, added)
 
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its own name."""
+        declared = {table.name: table for table in MART_TABLES}
+        for name in self.folders:
+            rows = self.read(declared[name]) if name in declared else self.read_as_stored(name)
+            rows.createOrReplaceTempView(f"`{name}`")
+
     def folders_of(self, name: str) -> Sequence[str]:
         if name not in self.folders:
             raise MissingTableError(f"There is no table {name} at {self.root}")
@@ -85,21 +93,22 @@ class Draft:
         self.folders[table.name] = []
         return self.append(table, rows)
 
-    def replace_parts(self, table: Table, rows: DataFrame, column: str, parts: Iterable) -> None:
+    def replace_parts(
+        self, table: Table, rows: DataFrame, column: str, parts: Iterable[str]
+    ) -> DataFrame:
         """Swap the named parts of a table for ``rows``, and leave its other files alone.
 
         ``column`` is an extra column of ``rows`` that gives each row's part in letters and digits.
-        A part that is named but has no rows ends up empty.
+        A part that is named but has no rows ends up empty. Returns the rows as written.
         """
         folder = self._unused_folder(table)
         rows.select(*table.columns, column).write.partitionBy(column).parquet(folder)
+        names = FileSystem(self.base.spark, folder).names(folder)
+        written = [f"{folder}/{name}" for name in names if is_part(name)]
         replaced = {f"{column}={part}" for part in parts}
-        stored = self.folders.get(table.name, ())
-        written = FileSystem(self.base.spark, folder).names(folder)
-        self.folders[table.name] = [
-            *(kept for kept in stored if kept.rpartition("/")[2] not in replaced),
-            *(f"{folder}/{name}" for name in written if name.startswith(f"{column}=")),
-        ]
+        kept = [old for old in self.folders.get(table.name, ()) if basename(old) not in replaced]
+        self.folders[table.name] = [*kept, *written]
+        return _scan(self.base.spark, table, written)
 
     def publish(self) -> Snapshot:
         """Make every change visible at once, as the next version."""
@@ -155,6 +164,11 @@ def working_copy(source: Snapshot, tables: Iterable[Table], target: str | None =
     return draft.publish()
 
 
+def is_part(folder: str) -> bool:
+    """Whether a folder holds one separately replaceable part of its table."""
+    return "=" in basename(folder)
+
+
 def _version_file(root: str, version: int) -> str:
     return f"{root}/{VERSIONS}/{version:010d}.json"
 

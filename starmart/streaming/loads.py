@@ -1,10 +1,14 @@
 """Continuous loads. Each batch is resolved against the dimensions as they are at that moment."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.functions.labels import day_of_key
 from starmart.model import (
+    CALENDAR,
     CUSTOMERS,
+    FACTS,
     MEMBER_TABLES,
     PRICED_SALES,
     RAW_CUSTOMERS,
@@ -12,18 +16,30 @@ from starmart.model import (
     RAW_SALES,
 )
 from starmart.operators.merge import new_members
+from starmart.plans.load.facts import last_fact_key, new_dates, record_fact_keys
 from starmart.plans.transform.dimensions import clean_customers
 from starmart.plans.transform.facts import key_maps, price_sales, stored_members
 from starmart.sources.snapshots import Draft, Snapshot, open_snapshot, working_copy
 from starmart.streaming.ingestion import arriving_records, caught_up, start_stream
 
+STREAMED_FACTS = FACTS.extended(ordem="bigint")
 
-def start_fact_load(sales: DataFrame, mart: Snapshot, interval: str | None = None) -> StreamingQuery:
-    """Append the facts of arriving sales to ``mart``, which also holds the product register."""
+
+def start_fact_load(
+    sales: DataFrame, mart: Snapshot, interval: str | None = None
+) -> StreamingQuery:
+    """Append the facts of arriving sales to ``mart``, which also holds the product register.
+
+    Keys rise from batch to batch but have gaps, which spares each batch a shuffle.
+    """
 
     def append_facts(draft: Draft, batch: DataFrame) -> None:
         maps = key_maps(stored_members(draft.base), draft.base.read(RAW_PRODUCTS))
-        draft.append(PRICED_SALES, price_sales(batch, maps))
+        key = last_fact_key(draft) + 1 + F.monotonically_increasing_id()
+        written = draft.append(STREAMED_FACTS, price_sales(batch, maps).withColumn(FACTS.key, key))
+        record_fact_keys(draft, written)
+        days = written.select("sk_tempo").distinct().select(day_of_key("sk_tempo"))
+        draft.append(CALENDAR, new_dates(draft.base, days))
 
     return start_stream(sales, mart, "fact-load", append_facts, interval=interval)
 
@@ -45,10 +61,10 @@ def start_customer_inserts(
 
 
 def stream_fact_load(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Stream the extracted sales into a fact table at ``target``, and return that table."""
+    """Stream the extracted sales into the fact table at ``target``, and return that table."""
     mart = working_copy(open_snapshot(spark, location), [*MEMBER_TABLES, RAW_PRODUCTS], target)
     query = start_fact_load(arriving_records(spark, location, RAW_SALES), mart)
-    return caught_up(query, mart).read_or_empty(PRICED_SALES)
+    return caught_up(query, mart).read_or_empty(STREAMED_FACTS).select(PRICED_SALES.columns)
 
 
 def stream_customer_inserts(
