@@ -44,7 +44,8 @@ def to_quantity(column: str) -> Column:
     cell = _text(column)
     # A very long run of nines is shortened so that it cannot carry into the units.
     shortened = f"regexp_replace({_number_in(cell)}, '(?<=[9.]{{13}})9', '0')"
-    units = f"try_cast({_decimal('number', 'decimal(38,27)')} AS int)"
+    # Casting a decimal straight to int goes through a double, which can round up.
+    units = f"try_cast({_decimal('number', 'decimal(38,27)')} DIV 1 AS int)"
     return F.expr(rf"""
         CASE WHEN octet_length({cell}) = 1 AND {cell} BETWEEN '0' AND '9'
                OR {cell} RLIKE r'^[ \t]*+[+-]?+\d{{1,9}}+ *+\z' THEN CAST({cell} AS int)
