@@ -3,7 +3,8 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,10 @@ from starmart import plans, streaming
 type Job = Callable[..., DataFrame]
 
 
+class JobOptionError(ValueError):
+    """A job was given an option that it does not have, or a value of the wrong type."""
+
+
 def all_jobs() -> dict[str, Job]:
     """The public functions that need only a session and a path, and return a DataFrame."""
     modules = (
@@ -31,6 +36,26 @@ def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
+def options_of(job: Job) -> dict[str, type]:
+    """The optional parameters of a job that can be given as text, with their types."""
+    hints = {p.name: p.annotation for p in list(inspect.signature(job).parameters.values())[2:]}
+    types = {name: str if hint == str | None else hint for name, hint in hints.items()}
+    return {name: kind for name, kind in types.items() if kind in (str, int, float, Fraction)}
+
+
+def typed_options(job: Job, settings: Iterable[str]) -> dict[str, object]:
+    """Keyword arguments for ``job`` from texts such as ``size=20``."""
+    known, values = options_of(job), {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        try:
+            values[name] = known[name](text)
+        except (KeyError, ValueError) as error:
+            usage = ", ".join(f"{name}=<{kind.__name__}>" for name, kind in known.items())
+            raise JobOptionError(f"{job.__name__} takes {usage or 'no options'}") from error
+    return values
+
+
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     required = [p.annotation for p in signature.parameters.values() if p.default is p.empty]

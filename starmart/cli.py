@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.catalog import all_jobs, summary
+from starmart.catalog import JobOptionError, all_jobs, options_of, summary, typed_options
 from starmart.model import MART_TABLES, RAW_CUSTOMERS, RAW_PRODUCTS, RAW_SALES
 from starmart.operators.constraints import ConstraintError
 from starmart.plans.extract.scans import extract_exports
@@ -42,6 +42,7 @@ log = logging.getLogger("starmart")
 USER_ERRORS = (
     ConcurrentWriteError,
     ConstraintError,
+    JobOptionError,
     MissingExportError,
     MissingTableError,
     TableExistsError,
@@ -105,7 +106,8 @@ def validate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run any report, check or model by name."""
-    _deliver(all_jobs()[options.job](spark, options.location), options)
+    job = all_jobs()[options.job]
+    _deliver(job(spark, options.location, **typed_options(job, options.set)), options)
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -133,8 +135,9 @@ def maintain(spark: SparkSession, options: argparse.Namespace) -> None:
     mart = open_snapshot(spark, options.mart)
     for table in MART_TABLES:
         mart = upgrade_layout(mart, table)
-        if options.compact:
-            mart = compact(mart, table)
+    if options.compact:
+        for name in list(mart.folders):
+            mart = compact(mart, name)
     for folder in unused_folders(mart):
         print(folder)
 
@@ -173,10 +176,13 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--strict", action="store_true", help="exit with 1 if a check fails")
 
     jobs = all_jobs()
-    listing = "\n".join(f"{name}\n    {summary(job)}" for name, job in jobs.items())
+    listing = "\n".join(
+        f"{name} [{', '.join(options_of(job))}]\n    {summary(job)}" for name, job in jobs.items()
+    )
     own = add(run, parents=output, epilog=listing, formatter_class=argparse.RawTextHelpFormatter)
     own.add_argument("job", choices=jobs, metavar="job")
     own.add_argument("location", help="a mart, extracted records or CSV exports, as the job needs")
+    own.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
     own = add(sql, "mart", "query", parents=output)
     own.add_argument("--version", type=int, help="query an earlier version of the mart")
 

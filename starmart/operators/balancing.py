@@ -1,6 +1,7 @@
 """Row and column factors that reproduce the margins of a table with unobserved cells."""
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -16,7 +17,7 @@ REMEMBERED_SWEEPS = 60
 def fit_margins(cells: DataFrame, row: str, column: str, count: str, name: str) -> DataFrame:
     """Add ``name``: a row factor times a column factor, with the same margins as ``count``.
 
-    Counts must be positive. ``column`` is an integer with few values, such as the months of a
+    Counts must be positive. ``column`` must have few values, such as the months of a
     calendar; there may be any number of rows. This is iterative proportional fitting in which each
     sweep is one aggregate over the rows, and only the column factors pass between sweeps.
     """
@@ -25,7 +26,8 @@ def fit_margins(cells: DataFrame, row: str, column: str, count: str, name: str)
     if not margins:
         return cells.withColumn(name, F.lit(None).cast("double"))
     labels, totals = zip(*margins)
-    indexed = cells.withColumn("_at", F.expr(f"int(array_position({_array(labels)}, {column}) - 1)"))
+    index = F.array_position(F.lit(list(labels)), F.col(column)).cast("int") - 1
+    indexed = cells.withColumn("_at", index)
     # Rows that have the same columns act as one.
     patterns = (
         indexed.groupBy(row)
@@ -33,22 +35,8 @@ def fit_margins(cells: DataFrame, row: str, column: str, count: str, name: str)
         .groupBy("columns")
         .agg(F.sum("total").alias("total"))
     )
-    patterns = materialize(patterns, "patterns")
-
-    def sweep(log_factors: np.ndarray) -> tuple[np.ndarray, float]:
-        factors = _array(f"{factor!r}D" for factor in np.exp(log_factors).tolist())
-        sums = (
-            patterns.selectExpr("*", f"aggregate(columns, 0D, (s, at) -> s + {factors}[at]) AS mass")
-            .selectExpr("*", "explode(columns) AS at")
-            .groupBy("at")
-            .agg(F.expr("sum(total / mass)"), F.expr("sum(total * ln(mass) / size(columns))"))
-        )
-        _, row_factors, losses = np.array(sorted(sums.collect())).T
-        loss = (losses.sum() - np.dot(totals, log_factors)) / sum(totals)
-        return np.log(totals / row_factors), loss
-
-    factors = np.exp(accelerated_fixed_point(sweep, np.zeros(len(labels)))).tolist()
-    factor = F.expr(f"{_array(f'{factor!r}D' for factor in factors)}[_at]")
+    sweep = partial(_sweep, materialize(patterns, "patterns"), np.array(totals, dtype=float))
+    factor = F.expr(f"{_factors_sql(accelerated_fixed_point(sweep, np.zeros(len(labels))))}[_at]")
     whole_row = Window.partitionBy(row)
     fitted = F.sum(count).over(whole_row) * factor / F.sum(factor).over(whole_row)
     return indexed.withColumn(name, fitted).drop("_at")
@@ -82,5 +70,21 @@ def accelerated_fixed_point(
     raise ArithmeticError(f"The margins did not balance within {MAX_SWEEPS} sweeps")
 
 
-def _array(values) -> str:
-    return f"array({', '.join(map(str, values))})"
+def _sweep(
+    patterns: DataFrame, column_totals: np.ndarray, log_factors: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Fit the rows to the given column factors, and then the columns to those rows."""
+    mass = f"aggregate(columns, 0D, (so_far, at) -> so_far + {_factors_sql(log_factors)}[at])"
+    sums = (
+        patterns.selectExpr("*", f"{mass} AS mass")
+        .selectExpr("*", "explode(columns) AS at")
+        .groupBy("at")
+        .agg(F.expr("sum(total / mass)"), F.expr("sum(total * ln(mass) / size(columns))"))
+    )
+    _, row_factors, losses = np.array(sorted(sums.collect())).T
+    loss = (losses.sum() - column_totals @ log_factors) / column_totals.sum()
+    return np.log(column_totals / row_factors), loss
+
+
+def _factors_sql(log_factors: np.ndarray) -> str:
+    return f"array({', '.join(f'{factor!r}D' for factor in np.exp(log_factors).tolist())})"

@@ -1,29 +1,30 @@
 """Exact co-occurrence in baskets, some of which may be enormous.
 
 A catch-all customer can put the whole catalogue in one basket, whose pairs would swamp any cluster.
-So only *ordinary* baskets, of bounded size, are enumerated. *Wide* baskets stay as rows and mostly
-just confirm candidates. They propose new ones only where a bound shows that these could still
-qualify (prefix filtering; Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007).
+So only *ordinary* baskets, of bounded size, are enumerated, which is linear in the lines. What the
+*wide* ones add is worked out exactly, and without enumerating them, in ``wide_baskets``.
 
-Throughout, an ``anchor`` is an item or a set of items, and ``shared`` counts the baskets that hold
-it together with ``item``.
+An ``anchor`` is an item or a set of items; ``shared`` counts the baskets that hold it and ``item``.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import lookup
-from starmart.operators.ordering import top_per_group
 from starmart.operators.shaping import stack
+from starmart.operators.wide_baskets import add_hits, best_per_anchor, contenders, extension_hits
 from starmart.workspace import materialize
 
 ORDINARY_LINES = 256
 
 
 class Baskets:
-    """The baskets of ``lines``, which has the columns ``key``, an ``item`` and a unique ``line``."""
+    """The baskets of ``lines``, which has the ``key`` columns, an ``item`` and a unique ``line``.
+
+    ``count`` is their number. A basket is wide if it has more than ``ordinary_lines`` lines.
+    """
 
     def __init__(self, lines: DataFrame, key: Sequence[str], ordinary_lines: int = ORDINARY_LINES):
         self._key = tuple(key)
@@ -40,13 +41,14 @@ class Baskets:
         Also returns their ``rank``, and each side's own ``anchor_baskets`` and ``item_baskets``.
         """
         ordinary, wide = self._contents(min_shared)
-        held = ordinary.selectExpr("explode(items) AS anchor", "items")
-        pairs = _counted(held.selectExpr("anchor", "explode(items) AS item").where("anchor != item"))
+        held = _next_items(ordinary).withColumnRenamed("item", "anchor")
+        both_ways = "stack(2, anchor, item, item, anchor) AS (anchor, item)"
+        pairs = _counted(_next_items(held)).selectExpr(both_ways, "shared")
         if wide is not None:
-            pairs = _contenders(materialize(pairs, "pairs"), wide, size, min_shared)
+            pairs = contenders(materialize(pairs, "pairs"), wide, size, min_shared)
             held = stack([held, wide.selectExpr("item AS anchor")])
-        best = _best(pairs.where(F.col("shared") >= min_shared), size)
         totals = materialize(held.groupBy("anchor").count(), "item-baskets")
+        best = best_per_anchor(pairs.where(F.col("shared") >= min_shared), size)
         best = best.join(totals.toDF("anchor", "anchor_baskets"), "anchor")
         return lookup(best, totals.toDF("item", "item_baskets"), "item", spread_by="anchor")
 
@@ -56,25 +58,21 @@ class Baskets:
         Sets grow an item at a time, and only those that proved frequent grow further.
         """
         ordinary, wide = self._contents(min_shared)
-        later = "slice(items, at + 2, size(items)) AS items"
-        growing = ordinary.selectExpr("*", "posexplode(items) AS (at, item)").selectExpr(
-            "basket", "array(item) AS anchor", later
-        )
-        anchors = wide and wide.selectExpr("array(item) AS anchor", "basket", "width")
-        extended = F.array_append("anchor", F.col("item"))
+        in_ordinary = _as_sets(_next_items(ordinary))
+        in_wide = None if wide is None else _as_sets(wide)
         levels = []
         for _ in range(max_size - 1):
-            grown = growing.selectExpr("*", "posexplode(items) AS (at, item)")
+            grown = _next_items(in_ordinary)
             counts = _counted(grown)
             if wide is not None:
-                hits = materialize(_wide_extensions(counts, anchors, wide, min_shared), "hits")
-                counts = _plus(counts, hits)
+                hits = extension_hits(counts, in_wide, wide, min_shared)
+                counts = add_hits(counts, hits)
             frequent = materialize(counts.where(F.col("shared") >= min_shared), "frequent-sets")
-            levels.append(frequent.select(extended.alias("items"), "shared"))
-            growing = _among(grown, frequent).select("basket", extended.alias("anchor"), F.expr(later))
+            levels.append(_extended(frequent))
+            in_ordinary = _extended(_among(grown, frequent))
             if wide is not None:
-                anchors = _among(hits, frequent).select(extended.alias("anchor"), "basket", "width")
-        return stack(levels)
+                in_wide = _extended(_among(hits, frequent))
+        return stack(levels).withColumnRenamed("anchor", "items")
 
     def _contents(self, min_lines: int) -> tuple[DataFrame, DataFrame | None]:
         """Ordinary baskets as sorted arrays and wide ones as rows, without the too rare items."""
@@ -91,97 +89,23 @@ class Baskets:
         return materialize(ordinary.drop(*self._key), "ordinary-baskets"), wide
 
 
-def _counted(occurrences: DataFrame) -> DataFrame:
-    return occurrences.groupBy("anchor", "item").agg(F.count("*").alias("shared"))
+def _next_items(baskets: DataFrame) -> DataFrame:
+    """A row for each ``item`` of the sorted ``items``, which keep only those that follow it."""
+    each = baskets.selectExpr("*", "posexplode(items) AS (at, item)")
+    return each.withColumn("items", F.expr("slice(items, at + 2, size(items))")).drop("at")
 
 
-def _plus(counts: DataFrame, hits: DataFrame) -> DataFrame:
-    both = stack([counts, hits.selectExpr("anchor", "item", "1L AS shared")])
-    return both.groupBy("anchor", "item").agg(F.sum("shared").alias("shared"))
+def _counted(occurrences: DataFrame) -> DataFrame:
+    return occurrences.groupBy("anchor", "item").agg(F.count("*").alias("shared"))
 
 
 def _among(occurrences: DataFrame, pairs: DataFrame) -> DataFrame:
     return lookup(occurrences, pairs, ("anchor", "item"), spread_by="basket", how="semi")
 
 
-def _best(pairs: DataFrame, size: int) -> DataFrame:
-    return top_per_group(pairs, ["anchor"], [F.desc("shared"), "item"], size, "rank")
-
-
-def _confirmed(candidates: DataFrame, anchors: DataFrame, wide: DataFrame) -> DataFrame:
-    """A row for each distinct candidate and wide basket that holds both its anchor and its item."""
-    pairs = candidates.select("anchor", "item")
-    places = lookup(pairs, anchors, "anchor", spread_by="item", how="inner")
-    return lookup(places, wide, ("basket", "item"), spread_by="anchor", how="semi")
+def _as_sets(occurrences: DataFrame) -> DataFrame:
+    return occurrences.withColumn("anchor", F.array("item")).drop("item")
 
 
-def _with_reach(anchors: DataFrame) -> DataFrame:
-    """Add ``reach``: the most wide baskets that an item first met here can share with the anchor.
-
-    An anchor's baskets are taken from narrow to wide, so the widest have the least reach.
-    """
-    widest_first = Window.partitionBy("anchor").orderBy(F.desc("width"), "basket")
-    return anchors.withColumn("reach", F.row_number().over(widest_first))
-
-
-def _wide_extensions(
-    counts: DataFrame, anchors: DataFrame, wide: DataFrame, min_shared: int
-) -> DataFrame:
-    """The occurrences in wide baskets of all extensions of ``anchors`` that may be frequent."""
-    anchors = materialize(_with_reach(anchors), "wide-anchors")
-    reach = anchors.groupBy("anchor").agg(F.max("reach").alias("reach"))
-    known = lookup(counts, reach, "anchor", spread_by="item", how="inner")
-    probes = anchors.where(F.col("reach") >= min_shared)
-    met = lookup(probes, wide.drop("width"), "basket", spread_by="anchor", how="inner")
-    candidates = stack(
-        [known.where(f"shared + reach >= {min_shared}"), met.where("item > array_max(anchor)")]
-    )
-    candidates = materialize(candidates.select("anchor", "item").distinct(), "candidates")
-    return _confirmed(candidates, anchors.drop("reach"), wide)
-
-
-def _contenders(pairs: DataFrame, wide: DataFrame, size: int, min_shared: int) -> DataFrame:
-    """Full counts for every pair that may be among its anchor's best, given the ordinary counts.
-
-    A few likely pairs are counted first. They set each anchor a bar, and after that only pairs
-    whose upper bound reaches the bar are counted.
-    """
-    anchors = wide.withColumnRenamed("item", "anchor")
-    items = wide.groupBy("item").agg(
-        F.expr("count(*) AS item_reach"),
-        F.expr("struct(bit_xor(xxhash64(basket)), bit_xor(xxhash64(basket, 1))) AS basket_set"),
-    )
-    items = materialize(items, "wide-reach")
-
-    def in_full(*candidates: DataFrame) -> DataFrame:
-        distinct = stack(candidates).where("anchor != item").groupBy("anchor", "item")
-        counts = materialize(distinct.agg(F.expr("nvl(max(shared), 0) AS shared")), "candidates")
-        return _plus(counts, _confirmed(counts, anchors, wide))
-
-    recurring = items.where(F.col("item_reach") >= min_shared)
-    favourites = {
-        row.item
-        for order in (F.desc("item_reach"), F.asc("item"))
-        for row in recurring.orderBy(order).take(size + 1)
-    }
-    guesses = F.explode(F.lit(sorted(favourites)).cast("array<bigint>")).alias("item")
-    likely = in_full(_best(pairs, size), items.select(F.col("item").alias("anchor"), guesses))
-    bars = _best(likely, size).where(f"rank = {size} AND shared >= {min_shared}")
-    bars = materialize(bars.selectExpr("anchor", "shared AS bar", "item AS bar_item"), "bars")
-
-    def reaches_bar(bound: str) -> str:
-        tie_wins = "coalesce(item <= bar_item, true)"
-        return f"{bound} + int({tie_wins}) > coalesce(bar, {min_shared})"
-
-    reach = items.selectExpr("item AS anchor", "item_reach AS reach")
-    for members, key, spread_by in [(bars, "anchor", "item"), (reach, "anchor", "item")]:
-        pairs = lookup(pairs, members, key, spread_by=spread_by)
-    pairs = lookup(pairs, items.drop("basket_set"), "item", spread_by="anchor")
-    known = pairs.where(reaches_bar("shared + least(nvl(reach, 0), nvl(item_reach, 0))"))
-    # Of the items that lie in the very same wide baskets, only the smallest few can win a tie.
-    leaders = top_per_group(items, ["basket_set"], ["item"], size + 1, "rank")
-    partners = wide.join(leaders, "item").select("basket", "item", "item_reach")
-    probes = _with_reach(anchors).join(bars, "anchor", "left")
-    probes = materialize(probes.where(f"reach >= coalesce(bar, {min_shared})"), "probes")
-    met = lookup(probes, materialize(partners, "partners"), "basket", spread_by="anchor", how="inner")
-    return in_full(known, met.where(reaches_bar("least(reach, item_reach)")))
+def _extended(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("anchor", F.expr("array_append(anchor, item)")).drop("item")

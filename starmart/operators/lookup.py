@@ -16,6 +16,8 @@ from starmart.operators.sizing import fits_broadcast, shuffle_partitions
 type Key = str | tuple[str, ...]
 
 _SALT = "_salt"
+# Several salts per partition even out the luck of hashing.
+_SALTS_PER_PARTITION = 4
 
 
 def lookup(
@@ -63,7 +65,8 @@ def _hot_hashes(
     named = {f"_{index}": key for index, key in enumerate(keys)}
     hashes = rows.select([_key_hash(rows, key).alias(name) for name, key in named.items()])
     hot = {key: [] for key in keys}
-    for found in frequent_values(hashes, list(named), max(0.5 / ways, LEAST_SHARE)).collect():
+    frequent = frequent_values(hashes, list(named), max(0.5 / ways, LEAST_SHARE))
+    for found in frequent.where(F.col("estimated_rows") > _SALTS_PER_PARTITION * ways).collect():
         hot[named[found.column_name]].append(found.value)
     return hot
 
@@ -77,8 +80,8 @@ def _salted_join(
     ways: int,
     how: str,
 ) -> DataFrame:
-    # Several salts per partition even out the luck of hashing.
-    salts = F.when(_key_hash(rows, key).isin(hot_hashes), 4 * ways).otherwise(1).cast("bigint")
+    is_hot = _key_hash(rows, key).isin(hot_hashes)
+    salts = F.when(is_hot, _SALTS_PER_PARTITION * ways).otherwise(1).cast("bigint")
     dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
     repeated = members.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*key, _SALT], how).drop(_SALT)

@@ -1,7 +1,8 @@
 -- uses: export_headers, export_data_lines
 WITH kinds(kind, required) AS (VALUES
     ('clientes', ['Id Cliente', 'Nome Completo', 'Genero', 'Data de Nacimento']),
-    ('produtos', ['Id Produto', 'Nome Produto', 'Categoria', 'Marca', 'Preço Unit.', 'Custo Unit.']),
+    ('produtos', ['Id Produto', 'Nome Produto', 'Categoria', 'Marca', 'Preço Unit.',
+                  'Custo Unit.']),
     ('lojas', ['Id Loja', 'Cidade']),
     ('vendas', ['Data Venda', 'Id Cliente', 'Id Produto', 'Id Loja', 'Qtd. Vendida',
                 'Qtd. Devolvida', 'Preco Unitario'])
@@ -21,7 +22,7 @@ WITH kinds(kind, required) AS (VALUES
 )
 SELECT arquivo, kind, coalesce(records, 0) AS records, coalesce(malformed, 0) AS malformed_lines,
        first_malformed,
-       coalesce(array_to_string([name FOR name IN required IF NOT list_contains(present, name)], '|'),
-                '') AS missing_columns,
+       coalesce(array_to_string([name FOR name IN required IF NOT list_contains(present, name)],
+                                '|'), '') AS missing_columns,
        missing_columns = '' AND malformed_lines = 0 AS passed
 FROM files LEFT JOIN counts USING (arquivo)

@@ -30,7 +30,7 @@ from starmart.plans.transform.facts import (
     with_revenue,
 )
 from starmart.sources.snapshots import Draft, Snapshot, open_snapshot, working_copy
-from starmart.workspace import materialize
+from starmart.workspace import materialize, scratch_scope
 
 FACTS_BY_FILE = FACTS.extended(arquivo="string")
 
@@ -47,6 +47,7 @@ STORE_MONTHS = Table(
 )
 
 
+@scratch_scope()
 def append_sales(mart: Snapshot, sales_records: DataFrame, product_records: DataFrame) -> Snapshot:
     """Append the facts of further sales, such as corrected rejects. Equal rows are all kept."""
     draft = Draft(mart)
@@ -55,6 +56,7 @@ def append_sales(mart: Snapshot, sales_records: DataFrame, product_records: Data
     return draft.publish()
 
 
+@scratch_scope()
 def load_sales_files(
     mart: Snapshot, sales_records: DataFrame, product_records: DataFrame
 ) -> Snapshot:

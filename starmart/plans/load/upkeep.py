@@ -40,18 +40,19 @@ def schema_upgrade(spark: SparkSession, location: str, target: str | None = None
     return insert_dates(mart, source.read(CALENDAR)).read(CALENDAR)
 
 
-def compact(mart: Snapshot, table: Table) -> Snapshot:
+def compact(mart: Snapshot, name: str) -> Snapshot:
     """Merge the many small folders that appends and streams leave into one of well-sized files.
 
     Facts that were loaded file by file stay where they are, so that they can still be replaced.
     """
-    folders = mart.folders_of(table.name)
+    folders = mart.folders_of(name)
     appended = [folder for folder in folders if not is_part(folder)]
     if len(appended) < 2:
         return mart
+    rows = replace(mart, folders={name: appended}).read_as_stored(name)
     draft = Draft(mart)
-    draft.folders[table.name] = list(filter(is_part, folders))
-    draft.append(table, replace(mart, folders={table.name: appended}).read(table).hint("rebalance"))
+    draft.folders[name] = list(filter(is_part, folders))
+    draft.append(Table(name, dict(rows.dtypes)), rows.hint("rebalance"))
     return draft.publish()
 
 

@@ -2,8 +2,8 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.model import CALENDAR
@@ -66,16 +66,8 @@ def customer_churn_model(spark: SparkSession, location: str, quiet_days: int = 1
     cutoff = (visits.agg(F.max("day")).first()[0] or 0) - quiet_days
     known_by_then = visits.where(F.col("day") <= cutoff)
     examples = materialize(_standing_on(known_by_then, cutoff - quiet_days), "churn-examples")
-    customers = _standing_on(visits, cutoff)
-    outcomes = examples.selectExpr("count_if(churned)", "count_if(NOT churned)").first()
-    if min(outcomes) < MIN_EXAMPLES:
-        probability = F.expr(f"(recency_days + 1) / (recency_days + 1 + {quiet_days})")
-    else:
-        learner = LogisticRegression(regParam=0.001, tol=1e-8)
-        model = learner.fit(_with_features(examples).withColumn("label", F.expr("int(churned)")))
-        customers = model.transform(_with_features(customers))
-        probability = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return customers.select("sk_cliente", "recency_days", "churned", probability.alias("probability"))
+    probability = _learn_churn(examples, quiet_days).alias("probability")
+    return _standing_on(visits, cutoff).select("sk_cliente", "recency_days", "churned", probability)
 
 
 def _standing_on(visits: DataFrame, day: int) -> DataFrame:
@@ -90,5 +82,17 @@ def _standing_on(visits: DataFrame, day: int) -> DataFrame:
     return histories.where("visits > 0")
 
 
-def _with_features(histories: DataFrame) -> DataFrame:
-    return histories.withColumn("features", array_to_vector(F.array(*map(F.expr, CHURN_FEATURES))))
+def _learn_churn(examples: DataFrame, quiet_days: int) -> Column:
+    """The probability of churn as an expression over a customer's standing."""
+    outcomes = examples.selectExpr("count_if(churned)", "count_if(NOT churned)").first()
+    if min(outcomes) < MIN_EXAMPLES:
+        return F.expr(f"(recency_days + 1) / (recency_days + 1 + {quiet_days})")
+    features = [F.expr(feature) for feature in CHURN_FEATURES]
+    labelled = examples.select(
+        array_to_vector(F.array(*features)).alias("features"), F.expr("int(churned) AS label")
+    )
+    model = LogisticRegression(regParam=0.001).fit(labelled)
+    # The last digits depend on the order of summation, and would differ from run to run.
+    weights = model.coefficients.toArray().round(4).tolist()
+    log_odds = round(model.intercept, 4) + sum(w * x for w, x in zip(weights, features))
+    return 1 / (1 + F.exp(-log_odds))

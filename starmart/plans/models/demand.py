@@ -12,7 +12,7 @@ from starmart.workspace import materialize
 
 # A month's seasonal index is pulled toward 1 as if this many average days had also been seen.
 SEASON_PRIOR_DAYS = 3
-# No day counts for more than twice a very busy one, so that a double load is not taken for a season.
+# No day counts for more than twice a very busy one, lest a double load be taken for a season.
 BUSY_DAY_QUANTILE = 0.99
 
 
@@ -65,7 +65,7 @@ def store_season_baseline(spark: SparkSession, location: str) -> DataFrame:
     months = facts.groupBy("sk_loja", "ano", "mes").agg(F.count("*").alias("total_pedidos"))
     cells = months.withColumn("month", F.expr("ano * 100L + mes"))
     fitted = fit_margins(cells, "sk_loja", "month", "total_pedidos", "expected_pedidos")
-    return fitted.drop("month").withColumn("performance", F.expr("total_pedidos / expected_pedidos"))
+    return fitted.drop("month").selectExpr("*", "total_pedidos / expected_pedidos AS performance")
 
 
 def price_elasticity(spark: SparkSession, location: str) -> DataFrame:

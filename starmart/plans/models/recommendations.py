@@ -57,12 +57,10 @@ def recommend(purchases: DataFrame, size: int) -> DataFrame:
     wanted = (
         lookup(readers, extents, "peers", spread_by="sk_cliente", how="inner")
         .withColumn("last", F.expr(f"least(last, first + bought + {size - 1})"))
-        .selectExpr("sk_cliente", "last", f"explode(sequence(first, last, {PLACES_PER_TASK})) start")
+        .withColumn("start", F.expr(f"explode(sequence(first, last, {PLACES_PER_TASK}))"))
         .repartition(shuffle_partitions(purchases.sparkSession), "sk_cliente", "start")
-        .selectExpr(
-            "sk_cliente",
-            f"explode(sequence(start, least(last, start + {PLACES_PER_TASK - 1}))) AS place",
-        )
+        .withColumn("stop", F.expr(f"least(last, start + {PLACES_PER_TASK - 1})"))
+        .selectExpr("sk_cliente", "explode(sequence(start, stop)) AS place")
     )
     offers = lookup(wanted, places.drop("peers"), "place", spread_by="sk_cliente", how="inner")
     # Purchases carry no score, so a null among a pair's scores marks it as bought.

@@ -1,21 +1,20 @@
 """Which sales are likely to come back."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.model import CALENDAR, FACTS, PRODUCTS
+from starmart.model import CALENDAR, FACTS, PRODUCTS, TableSource
 from starmart.operators.lookup import lookup, lookup_each
 from starmart.plans.star import facts_with
 from starmart.sources.snapshots import open_snapshot
 from starmart.workspace import materialize
 
-# What is known of a sale at the till, in the order in which the effects are learned.
+# What is known of a sale at the till, in the order in which the effects are learned. The price is
+# in tenths of the list price.
 TRAITS = {
     "category": "categoria",
     "store": "sk_loja",
-    "tenths_of_list_price": "least(greatest(round(try_divide(10 * preco_unitario, listed)), 0), 15)",
+    "price": "least(greatest(round(try_divide(10 * double(preco_unitario), list_price)), 0), 15)",
     "units": "least(greatest(qtd_vendida, -1), 8)",
 }
 # Each effect is pulled toward none as if this many sales had behaved just as expected.
@@ -29,45 +28,53 @@ def return_risk_model(spark: SparkSession, location: str) -> DataFrame:
     earlier ones left over, so a store is not blamed for selling shoes. Training reads counts per
     combination of traits, which do not grow with the number of sales.
     """
-    mart = open_snapshot(spark, location)
-    products = mart.read(PRODUCTS).selectExpr("sk_produto", "categoria", "preco_unitario AS listed")
-    facts = lookup(facts_with(mart, {CALENDAR: ["ano"]}), products, "sk_produto", spread_by=FACTS.key)
+    sales = _sales_with_traits(open_snapshot(spark, location))
+    counts = sales.groupBy("ano", *TRAITS).agg(
+        F.expr("count(*) AS sales"), F.expr("count_if(returned) AS returns")
+    )
+    counts = materialize(counts, "return-counts")
+    latest_year = F.lit(counts.agg(F.max("ano")).first()[0])
+    effects, log_odds = _learn(counts.where(F.col("ano") < latest_year))
+    scored = lookup_each(sales.where(F.col("ano") == latest_year), effects, spread_by=FACTS.key)
+    return scored.select(FACTS.key, "returned", _chance(log_odds).alias("probability"))
+
+
+def _sales_with_traits(mart: TableSource) -> DataFrame:
+    products = mart.read(PRODUCTS).selectExpr(
+        "sk_produto", "categoria", "double(preco_unitario) AS list_price"
+    )
+    facts = facts_with(mart, {CALENDAR: ["ano"]})
     # Hashing gives an unknown value a level of its own, which a null could not have in a join.
-    sales = facts.selectExpr(
+    return lookup(facts, products, "sk_produto", spread_by=FACTS.key).selectExpr(
         FACTS.key,
         "ano",
         "qtd_devolvida > 0 AS returned",
         *(f"xxhash64({value}) AS {trait}" for trait, value in TRAITS.items()),
     )
-    counts = sales.groupBy("ano", *TRAITS).agg(
-        F.expr("count(*) AS sales"), F.expr("count_if(returned) AS returns")
-    )
-    counts = materialize(counts, "return-counts")
-    *earlier, (latest, _, _) = sorted(counts.groupBy("ano").sum("sales", "returns").collect()) or [
-        (0, 0, 0)
-    ]
-    sold, returned = (sum(year[figure] for year in earlier) for figure in (1, 2))
-    log_odds = F.lit(math.log((returned + 0.5) / (sold - returned + 0.5)))
 
-    training, effects = counts.where(F.col("ano") < latest), {}
+
+def _learn(counts: DataFrame) -> tuple[dict[str, DataFrame], Column]:
+    """The table of effects for each trait, and the log odds of a row that is joined to them all."""
+    odds = "(coalesce(sum(returns), 0) + 0.5D) / (coalesce(sum(sales - returns), 0) + 0.5D)"
+    effects, log_odds = {}, F.lit(counts.selectExpr(f"ln({odds})").first()[0])
     for trait in TRAITS:
-        effects[trait] = materialize(_effect(training, trait, log_odds), f"{trait}-effect")
-        training = lookup(training, effects[trait], trait, spread_by=tuple(TRAITS))
+        effects[trait] = materialize(_effect(counts, trait, log_odds), f"{trait}-effect")
+        counts = lookup(counts, effects[trait], trait, spread_by=tuple(TRAITS))
         log_odds += F.coalesce(f"{trait}_effect", F.lit(0.0))
-    scored = lookup_each(sales.where(F.col("ano") == latest), effects, spread_by=FACTS.key)
-    return scored.select(FACTS.key, "returned", F.round(_chance(log_odds), 8).alias("probability"))
+    return effects, log_odds
 
 
-def _effect(training: DataFrame, trait: str, log_odds: Column) -> DataFrame:
+def _effect(counts: DataFrame, trait: str, log_odds: Column) -> DataFrame:
     """Per level of ``trait``, how far its observed log odds lie from the expected ones."""
-    levels = training.groupBy(trait).agg(
+    levels = counts.groupBy(trait).agg(
         F.sum("sales").alias("sales"),
         F.sum("returns").alias("returns"),
         (F.sum(F.col("sales") * _chance(log_odds)) / F.sum("sales")).alias("expected"),
     )
-    pull = f"""ln(1 + returns / ({PRIOR_SALES} * expected))
-             - ln(1 + (sales - returns) / ({PRIOR_SALES} * (1 - expected)))"""
-    return levels.selectExpr(trait, f"{pull} AS {trait}_effect")
+    effect = f"""ln(1 + returns / ({PRIOR_SALES} * expected))
+               - ln(1 + (sales - returns) / ({PRIOR_SALES} * (1 - expected)))"""
+    # The last digits depend on the order of summation, and would differ from run to run.
+    return levels.selectExpr(trait, f"round({effect}, 6) AS {trait}_effect")
 
 
 def _chance(log_odds: Column) -> Column:

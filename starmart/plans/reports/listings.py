@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.model import CALENDAR, FACTS, MEMBER_TABLES, TableSource
+from starmart.model import CALENDAR, CUSTOMERS, FACTS, MART_TABLES, MEMBER_TABLES, TableSource
 from starmart.operators.shaping import stack
 from starmart.plans.star import facts_with, totals_per_member
 from starmart.sources.snapshots import open_snapshot
@@ -16,6 +16,12 @@ def browse_fact(spark: SparkSession, location: str, size: int = 10) -> DataFrame
     return facts.drop(*details).orderBy(FACTS.key).limit(size)
 
 
+def browse_table(spark: SparkSession, location: str, name: str = CUSTOMERS.name) -> DataFrame:
+    """A whole table of the mart in key order, which for the calendar is date order."""
+    table = {table.name: table for table in MART_TABLES}[name]
+    return open_snapshot(spark, location).read(table).orderBy(table.key)
+
+
 def stored_key_scan(spark: SparkSession, location: str) -> DataFrame:
     """Every customer, product and store id with its surrogate key, for systems that need both."""
     return _members(open_snapshot(spark, location)).drop("dimension")

@@ -26,7 +26,7 @@ from starmart.operators.lookup import lookup
 from starmart.operators.ordering import top_per_group
 from starmart.operators.shaping import computed_once
 from starmart.operators.sizing import on_all_cores
-from starmart.sources.filesystem import FileSystem
+from starmart.sources.filesystem import FileSystem, escape_glob
 from starmart.workspace import materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -214,7 +214,8 @@ def read_lines(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> Dat
     """
     if not FileSystem(spark, folder).exists(folder):
         raise MissingExportError(f"There is no folder {folder}")
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"{{{','.join(prefixes)}}}*")
+    any_prefix = ",".join(map(escape_glob, prefixes))
+    text = spark.read.text(escape_glob(folder), lineSep="\n", pathGlobFilter=f"{{{any_prefix}}}*")
     scanned = text.selectExpr(
         f"url_decode(replace(_metadata.file_name, '+', '%2B')) AS {FILE}",
         "_metadata.file_block_start AS split",

@@ -1,5 +1,6 @@
 """Listing and small metadata files on any file system that Spark can write to."""
 
+import re
 import threading
 import uuid
 
@@ -9,6 +10,11 @@ from pyspark.sql import SparkSession
 _CLAIMING_A_NAME = threading.Lock()
 
 
+def escape_glob(text: str) -> str:
+    """A path pattern that matches only ``text`` itself."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", text)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
@@ -53,6 +59,10 @@ class FileSystem:
             self._fs.delete(pending, False)
             raise FileExistsError(path)
 
+    def remove(self, own_folder: str) -> None:
+        """Remove a folder that this run has made."""
+        self._fs.delete(self._path(own_folder), True)
+
     def remove_on_exit(self, own_folder: str) -> None:
-        """Remove a folder that this run has just made, once the application ends."""
+        """Remove a folder that this run has made, once the application ends."""
         self._fs.deleteOnExit(self._path(own_folder))

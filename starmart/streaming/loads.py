@@ -15,7 +15,7 @@ from starmart.model import (
     RAW_PRODUCTS,
     RAW_SALES,
 )
-from starmart.operators.merge import new_members
+from starmart.operators.merge import last_key, new_members
 from starmart.plans.load.facts import last_fact_key, new_dates, record_fact_keys
 from starmart.plans.transform.dimensions import clean_customers
 from starmart.plans.transform.facts import key_maps, price_sales, stored_members
@@ -39,7 +39,8 @@ def start_fact_load(
         written = draft.append(STREAMED_FACTS, price_sales(batch, maps).withColumn(FACTS.key, key))
         record_fact_keys(draft, written)
         days = written.select("sk_tempo").distinct().select(day_of_key("sk_tempo"))
-        draft.append(CALENDAR, new_dates(draft.base, days))
+        if not (dates := new_dates(draft.base, days)).isEmpty():
+            draft.append(CALENDAR, dates)
 
     return start_stream(sales, mart, "fact-load", append_facts, interval=interval)
 
@@ -74,4 +75,5 @@ def stream_customer_inserts(
     source = open_snapshot(spark, location)
     mart = working_copy(source, [CUSTOMERS], target)
     query = start_customer_inserts(arriving_records(spark, location, RAW_CUSTOMERS), mart)
-    return caught_up(query, mart).added_since(source, CUSTOMERS)
+    added = F.col(CUSTOMERS.key) > last_key(source.read(CUSTOMERS), CUSTOMERS.key)
+    return caught_up(query, mart).read(CUSTOMERS).where(added)

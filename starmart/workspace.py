@@ -3,8 +3,10 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,8 @@ from starmart.sources.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
@@ -39,20 +43,35 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to a new shared folder and read them back.
 
     This cuts the lineage, survives the loss of any executor, and lets later steps prune columns
-    and see the table's real size. The folder is removed when the application ends.
+    and see the table's real size. The new folder is removed when the enclosing ``scratch_scope``
+    ends or, outside of one, when the application does.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.parquet(folder)
-    FileSystem(spark, folder).remove_on_exit(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    own_folder = new_folder(spark, label)
+    rows.write.parquet(own_folder)
+    files = FileSystem(spark, own_folder)
+    if cleanup := _cleanup.get():
+        cleanup.callback(files.remove, own_folder)
+    else:
+        files.remove_on_exit(own_folder)
+    return spark.read.schema(rows.schema).parquet(own_folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what is materialized within a block, or a decorated function, as soon as it ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def side_by_side[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
     """Run one independent Spark action per item at once, so that small ones share the cluster."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return {item: future.result() for item, future in zip(items, futures)}
+    with ThreadPoolExecutor() as pool:
+        futures = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        }
+    return {item: future.result() for item, future in futures.items()}

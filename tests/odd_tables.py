@@ -21,15 +21,15 @@ from tests.support import OLDER_CALENDAR, calendar_row, days_from, fact
 
 BIG_ID = 7_000_000_000_001
 JUNK = [None, "", " ", "abc", "1,5", "1d", "nan", "inf", "#REF!", "\x017", "٣", "1e", ".", "--1"]
-NAMES = [None, "", " Ana ", "João", "João", 'a "b", c', "x" * 151, "😀" * 150, "NA"]
-PLACES = [None, "", " \t", "Recife", " Recife ", "recife", "Não Informado", "y" * 101]
+NAMES = [None, "", " Ana ", "Joa\u0303o", "João", 'a "b", c', "x" * 151, "😀" * 150, "NA"]
+PLACES = [None, "", " \t", "Recife", " Recife\u00a0", "recife", "Não Informado", "y" * 101]
 CATEGORIES = [None, "", "Telas", "telas", "Telas ", "Cabos"]
-GENDERS = [None, "M", " f\t", "feminino", "MASCULINO ", "X"]
+GENDERS = [None, "M", " f\t", "feminino", "MASCULINO\u00a0", "X"]
 QUANTITIES = ["1", "2", "3", "0", "-1", "2.9", "-1.6", ".5", "1e1", " 4 ", "2147483648", "+2."]
-AMOUNTS = ["10", "41.,9", "0.335", "-0.005", ".,5", "1e3", "7.", "3e15", "2.0000005", " 5.5\n"]
+AMOUNTS = ["10", "41.,9", "0.335", "-0.005", ".,5", "1e3", "7.", "3e15", "2.0000005", "\u20035.5\n"]
 DATES = [
     *("2021-03-01", "2022-01-02", "2022-01-09", "2022-02-28", "2024-02-29", "2023-12-31 23:59:59"),
-    *("1/2/2022", "02/28/2022", " 2022-03-05 ", "0001-01-01", "1582-10-10", "9999-12-31"),
+    *("1/2/2022", "02/28/2022", " 2022-03-05\u00a0", "0001-01-01", "1582-10-10", "9999-12-31"),
     *("2023-02-29", "0000-01-01", "13/2/2022", "2022-1-2", "2022-01-02 24:00:00", "2022-01", None),
 ]
 
@@ -42,9 +42,9 @@ def odd_tables(seed):
 
 def _stored_mart(chance):
     pick = chance.choice
-    days = sorted({date(2020, 2, 29), date(2021, 2, 28), date(2021, 3, 1)}.union(
-        chance.sample(days_from(date(2019, 1, 1), 1095), 60), days_from(date(2021, 12, 20), 9)
-    ))
+    birthdays = [date(2020, 2, 29), date(2021, 2, 28), date(2021, 3, 1)]
+    scattered = chance.sample(days_from(date(2019, 1, 1), 1095), 60)
+    days = sorted({*birthdays, *scattered, *days_from(date(2021, 12, 20), 9)})
     births = [None, date(2000, 2, 29), date(1900, 1, 1), date(2020, 6, 1), date(2011, 3, 1)]
     prices = [None, Decimal(0), Decimal("9.99"), Decimal(10), Decimal(40)]
     customers = [1] * 20 + [None, 999, *range(2, 26)]
@@ -54,7 +54,7 @@ def _stored_mart(chance):
         who, where = pick(customers), pick([1, 1, 1, 2, 3, 4, 5, 6, None, 999])
         when = pick([*days, None, date(1900, 1, 1)])
         for line in range(pick([1, 1, 2, 4, 7])):
-            figures = (pick([1, 1, 2, 5, 0, -1]), pick([0, 0, 0, 1, 3]), pick([10, 10, 1, 31, 0, -4]))
+            figures = map(pick, ([1, 1, 2, 5, 0, -1], [0, 0, 0, 1, 3], [10, 10, 1, 31, 0, -4]))
             facts.append(fact(visit * 100_000 + line, who, pick(products), where, when, *figures))
     facts += [(-key, *row[1:]) for key, row in enumerate(chance.sample(facts, 12), start=1)]
     facts += [
@@ -89,7 +89,7 @@ def _extracted_records(chance):
 
     def id_cell(limit):
         number = pick([1, 1, BIG_ID, *(chance.randrange(limit) for _ in range(6))])
-        return cell([f"{number}"] * 4 + [f"{number}.0", f" 00{number}", f"+{number}0e-1 "])
+        return cell([f"{number}"] * 4 + [f"{number}.0", f" 00{number}", f"+{number}0e-1\u00a0"])
 
     def table(count, cells):
         positions = chance.sample(range(-(2**40), 2**40, 2**13), count // 2)
@@ -102,7 +102,7 @@ def _extracted_records(chance):
         return file, pick(DATES), *ids, cell(QUANTITIES), cell(QUANTITIES), cell(AMOUNTS)
 
     def product():
-        return id_cell(24), pick(NAMES), pick(CATEGORIES), pick(PLACES), cell(AMOUNTS), cell(AMOUNTS)
+        return id_cell(24), *map(pick, (NAMES, CATEGORIES, PLACES)), cell(AMOUNTS), cell(AMOUNTS)
 
     return {
         RAW_CUSTOMERS: table(120, lambda: (id_cell(66), pick(NAMES), pick(GENDERS), pick(DATES))),
@@ -116,7 +116,7 @@ def _export_lines(chance, extracted):
     files = {
         "notas.txt": ["Id Cliente", "1"],
         "clientes_quebrado.csv": ['"Id Cliente,Genero', "1,F"],
-        "clientes_marca.csv": ["﻿  ", "﻿Id Cliente,Genero,Genero, ", "5,F,M", ",,M,x"],
+        "clientes_marca.csv": ["\ufeff  ", "\ufeffId Cliente,Genero,Genero, ", "5,F,M", ",,M,x"],
         "lojas_curto.csv": ["Cadastro", "", "Id Loja"],
         "produtos_vazio.csv": ["  "],
         "produtos_sem_nomes.csv": [",Unnamed: 1", "a,b"],
@@ -136,7 +136,7 @@ def _export_lines(chance, extracted):
                 if record is not names and chance.random() < 0.1:
                     damaged = ["", "  ", "\t", "7", '1,"a"b', '1,a"b', '"1', '"""', ",", '"NA",""']
                     lines.append(chance.choice([*damaged, f"{lines[-1]},"]))
-            files[f"{kind.prefix}_{9 - part}.csv"] = ["﻿" * part + lines[0], *lines[1:]]
+            files[f"{kind.prefix}_{9 - part}.csv"] = ["\ufeff" * part + lines[0], *lines[1:]]
     flat = [(name, line) for name, lines in files.items() for line in lines]
     return [(3 * position, name, line) for position, (name, line) in enumerate(flat)]
 

@@ -46,9 +46,10 @@ def test_sql_over_the_mart(mart, capsys):
 
 def test_run_writes_a_report(mart, tmp_path):
     output = tmp_path / "report"
-    assert main(["run", "top_products", mart, "--output", str(output), "--format", "csv"]) == 0
+    options = ["--set", "size=1", "--output", str(output), "--format", "csv"]
+    assert main(["run", "top_products", mart, *options]) == 0
     (file,) = output.glob("*.csv")
-    assert file.read_text().splitlines()[1] == "20,Monitor,Telas,1,2278.80,778.80"
+    assert file.read_text().splitlines()[1:] == ["20,Monitor,Telas,1,2278.80,778.80"]
 
 
 def test_reloading_twice_adds_the_files_once(spark, exports, copy):
@@ -78,6 +79,8 @@ def test_publish(spark, mart, capsys):
 def test_a_user_error_is_a_message_and_an_exit_code(spark, tmp_path, caplog):
     assert main(["run", "top_products", str(tmp_path)]) == 1
     assert "There is no table fato_vendas" in caplog.text
+    assert main(["run", "top_products", str(tmp_path), "--set", "size=many"]) == 1
+    assert "top_products takes size=<int>" in caplog.text
 
 
 def test_help_lists_every_job(capsys):

@@ -31,7 +31,9 @@ def brute_force_clusters(folder):
     people = [(key, "".join(name.lower().split()), born) for key, name, born in customers if born]
     people = [person for person in people if person[1] not in ("", "nãoinformado")]
     links = [
-        (a[0], b[0]) for a, b in combinations(people, 2) if a[2] == b[2] and within_one_edit(a[1], b[1])
+        (key, other_key)
+        for (key, name, born), (other_key, other_name, other_born) in combinations(people, 2)
+        if born == other_born and within_one_edit(name, other_name)
     ]
     groups = merged((key for key, *_ in customers), links)
     return sorted((key, min(group), len(group)) for key, group in groups.items())

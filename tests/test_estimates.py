@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from itertools import product
 from statistics import mean
 
 import pytest
@@ -48,7 +49,7 @@ def test_ticket_quantiles_lie_near_their_rank(spark, folder):
         )
     )
     rows = rows_of(approx_ticket_quantiles(spark, folder))
-    assert [row[:2] for row in rows] == in_order((c, p) for c in tickets for p in TICKET_PERCENTILES)
+    assert [row[:2] for row in rows] == in_order(product(tickets, TICKET_PERCENTILES))
     for category, percentile, count, ticket in rows:
         values, slack = tickets[category], 0.005 * count + 1
         first, last = bisect_left(values, ticket) + 1, bisect_right(values, ticket)

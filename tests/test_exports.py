@@ -28,8 +28,9 @@ def test_lines_keep_their_order_across_splits(spark, tmp_path, setting):
 
 
 def test_files_are_aligned_by_their_own_header(spark, tmp_path):
+    header = "\ufeffId Cliente,Nome Completo,Genero"
     files = {
-        "clientes_1.csv": '﻿Id Cliente,Nome Completo,Genero\n1," Ana, ""A""",NA\n\n2\n3,a,b,c\n',
+        "clientes_1.csv": f'{header}\n1," Ana, ""A""",NA\n\n2\n3,a,b,c\n',
         "clientes_2.csv": "Genero,Extra, Id Cliente\nF,x,4\n",
     }
     assert rows_of(csv_scan(spark, write_exports(tmp_path, files))) == [

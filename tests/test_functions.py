@@ -47,7 +47,8 @@ def test_ids_that_are_already_numbers(spark):
 
 
 def test_quantities(spark, any_ansi_mode):
-    cases = {"2": 2, "2.9": 2, "-2.7": -2, "1e1": 10, ".5": 0, "2." + "9" * 50: 2, "1e-999999999": 0}
+    cases = {"2": 2, "2.9": 2, "-2.7": -2, "1e1": 10, ".5": 0}
+    cases |= {"2." + "9" * 50: 2, "214748364.9999999999999991": 214748364, "1e-999999999": 0}
     cases |= {"2147483647.9": 2**31 - 1, "-2147483648.9": -(2**31), "2147483648": None, "-": None}
     cases |= dict.fromkeys(NOT_NUMBERS)
     assert evaluated(spark, to_quantity("cell"), cases) == cases
@@ -63,7 +64,8 @@ def test_amounts(spark, any_ansi_mode):
 
 def test_numbers_agree_with_exact_arithmetic(spark):
     chance, exact = random.Random(0), Context(prec=2000)
-    pieces = ["0", "00", "1", "5", "49", "9" * 15, "0" * 14, "214748364", ".", ".", "e1", "e-2", "-"]
+    digits = ["0", "00", "1", "5", "49", "9" * 15, "0" * 14, "214748364"]
+    pieces = [*digits, ".", ".", "e1", "e-2", "-"]
     cells = {"".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(4000)}
     typed = F.struct(to_id("cell"), to_quantity("cell"), to_amount("cell"))
     for cell, found in evaluated(spark, typed, cells).items():
@@ -96,7 +98,7 @@ def test_days(spark, any_ansi_mode):
 
 def test_trimming_removes_unicode_white_space_at_the_ends_only(spark):
     inner = "a" + " " * 50_000 + "b"
-    cases = {" \t a b\n　": "a b", " \t": "", inner: inner, "​a": "​a"}
+    cases = {" \t a b\n\u3000": "a b", " \t": "", inner: inner, "\u200ba": "\u200ba"}
     assert evaluated(spark, trimmed("cell"), cases) == cases
 
 
@@ -120,13 +122,14 @@ def test_calendar_columns(spark):
 
 
 def test_age_of_someone_born_on_a_leap_day(spark):
-    ages = {date(2021, 2, 28): 20, date(2021, 3, 1): 21, date(2020, 2, 29): 20, date(2000, 2, 1): None}
+    ages = {date(2021, 2, 28): 20, date(2021, 3, 1): 21, date(2020, 2, 29): 20}
+    ages[date(2000, 2, 1)] = None
     assert evaluated(spark, completed_years("DATE '2000-02-29'", "cell"), ages, "date") == ages
 
 
 def test_percentages_are_rounded_once(spark):
-    just_below_half = ("49999999999999999.99", "1e21")
-    cases = {("1", "800"): "0.13", ("1", "-800"): "-0.13", ("2", "3"): "66.67", just_below_half: "0"}
+    cases = {("1", "800"): "0.13", ("1", "-800"): "-0.13", ("2", "3"): "66.67"}
+    cases["49999999999999999.99", "1e21"] = "0"
     rows = [(Decimal(part), Decimal(whole)) for part, whole in [*cases, ("1", "0")]]
     frame = spark.createDataFrame([*rows, (None, Decimal(1))], f"part {TOTAL}, whole {TOTAL}")
     found = [row[0] for row in frame.select(percentage("part", "whole")).collect()]

@@ -89,7 +89,8 @@ def test_return_risk_is_calibrated_and_beats_the_category_rate(spark, sample_dat
         """
         SELECT sk_venda, returned,
                avg(returned::INT) FILTER (ano < 2021) OVER () AS overall,
-               coalesce(avg(returned::INT) FILTER (ano < 2021) OVER (PARTITION BY categoria), overall)
+               coalesce(avg(returned::INT) FILTER (ano < 2021) OVER (PARTITION BY categoria),
+                        overall)
         FROM (SELECT *, qtd_devolvida > 0 AS returned FROM fato_vendas)
         JOIN dim_tempo USING (sk_tempo) LEFT JOIN dim_produto USING (sk_produto)
         QUALIFY ano = 2021 ORDER BY sk_venda""",
@@ -199,7 +200,8 @@ def test_recommendations_equal_scoring_every_product(spark, no_broadcast):
     bought = {customer: set(chance.zipf(1.3, 4) % 40) for customer in range(1, 50)}
     bought[0] = set(range(38))
     purchases = [(c, int(p), int(p) % 3 + 1) for c, products in bought.items() for p in products]
-    favourite = {c: max((n, k) for k, n in Counter(p % 3 for p in ps).items())[1] for c, ps in bought.items()}
+    tastes = {c: Counter(product % 3 for product in products) for c, products in bought.items()}
+    favourite = {c: max(zip(taste.values(), taste))[1] for c, taste in tastes.items()}
 
     def share(customers, product):
         return sum(product in bought[customer] for customer in customers) / len(customers)
@@ -243,22 +245,25 @@ def test_suggested_categories_beat_the_commonest_label_of_the_brand(spark, sampl
 def test_suggested_category_without_clues_or_training(spark, tmp_path):
     unlabelled = [(1, 1, "", " "), (2, 10, "Cabo", "Cabos")]
     folder = write_tables(tmp_path / "untrained", {PRODUCTS: unlabelled})
-    assert rows_of(suggest_missing_category(spark, folder)) == [(1, None, None), (10, "cabos", None)]
+    suggestions = rows_of(suggest_missing_category(spark, folder))
+    assert suggestions == [(1, None, None), (10, "cabos", None)]
     trained = [*unlabelled, (3, 3, "Monitor", " TELAS\t", None, Decimal(0))]
     folder = write_tables(tmp_path / "trained", {PRODUCTS: trained})
-    assert rows_of(suggest_missing_category(spark, folder), "suggested_category") == [("telas",)] * 2
+    suggestions = rows_of(suggest_missing_category(spark, folder))
+    assert suggestions == [(1, None, "telas"), (10, "cabos", "telas")]
 
 
 def assert_balanced(rows):
     """The expected sales have the observed margins and are a product of two factors."""
-    cells = pd.DataFrame(rows, columns=["store", "year", "month", "seen", "expected", "performance"])
-    for margin in (["store"], ["year", "month"]):
+    cells = pd.DataFrame(rows, columns=["store", "year", "month", "seen", "expected", "rating"])
+    cells["period"] = cells.year * 12 + cells.month
+    for margin in ("store", "period"):
         sums = cells.groupby(margin).sum()
         assert np.allclose(sums.expected, sums.seen, rtol=1e-9, atol=0)
-    factors = pd.get_dummies(pd.DataFrame({"s": cells.store, "m": cells.year * 12 + cells.month}).astype(str))
+    factors = pd.get_dummies(cells[["store", "period"]].astype(str), dtype=float)
     logs = np.log(cells.expected)
-    fitted = factors.astype(float) @ np.linalg.lstsq(factors.astype(float), logs)[0]
-    assert np.allclose(fitted, logs) and np.allclose(cells.performance, cells.seen / cells.expected)
+    assert np.allclose(factors @ np.linalg.lstsq(factors, logs)[0], logs)
+    assert np.allclose(cells.rating, cells.seen / cells.expected)
 
 
 def test_store_season_baseline_on_odd_rows(spark, odd_data):
@@ -291,7 +296,7 @@ def test_price_elasticity_compares_each_product_with_itself(spark, tmp_path):
     sales = [(1, 4, 10), (1, 1, 20), (2, 40, 500), (2, 10, 1000), (3, 7, 5), (3, 9, 5)]
     tables = {
         PRODUCTS: [(key, key, "Cabo") for key in (1, 2, 3)],
-        FACTS: [fact(key, product=p, sold=n, price=price) for key, (p, n, price) in enumerate(sales)],
+        FACTS: [fact(key, product=p, sold=n, price=paid) for key, (p, n, paid) in enumerate(sales)],
     }
     rows = rows_of(price_elasticity(spark, write_tables(tmp_path, tables)))
     assert_same_rows(rows, [(None, 4, 2, -2.0)])

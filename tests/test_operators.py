@@ -55,7 +55,7 @@ def test_frequent_values_among_more_than_the_sketch_can_track(spark):
 
 
 def test_first_per_key_keeps_the_nulls_of_the_first_row(spark):
-    rows = spark.createDataFrame([(5, 1, "b"), (2, 1, None), (9, 2, "c")], "at int, key int, v string")
+    rows = spark.createDataFrame([(5, 1, "b"), (2, 1, None), (9, 2, "c")], ["at", "key", "value"])
     assert rows_of(first_per_key(rows, ["key"], "at")) == [(1, 2, None), (2, 9, "c")]
 
 
@@ -81,7 +81,7 @@ def test_running_totals_across_ranges_and_ties(spark, setting):
 @pytest.mark.parametrize("block_bits", [(), (3,), (2, 4)])
 def test_exact_quantiles(spark, block_bits):
     chance = random.Random(1)
-    groups = {size: sorted(chance.randrange(-300, 300) for _ in range(size)) for size in (1, 10, 999)}
+    groups = {n: sorted(chance.randrange(-300, 300) for _ in range(n)) for n in (1, 10, 999)}
     rows = spark.createDataFrame([(g, v) for g in groups for v in groups[g]], "g int, value int")
     shares = {"median": Fraction(1, 2), "upper": Fraction(9, 10)}
     histogram = rows.groupBy("g", "value").count()

@@ -27,7 +27,7 @@ def source(spark, odd_data):
     return open_snapshot(spark, odd_data)
 
 
-def test_a_load_that_dies_in_the_fact_write_can_just_be_restarted(spark, source, odd_data, tmp_path):
+def test_a_load_that_dies_in_the_fact_write_can_be_restarted(spark, source, odd_data, tmp_path):
     inputs, mart = file_listing(odd_data), working_copy(source, MART_TABLES, str(tmp_path))
     pending = prepare_load(mart, source)
     lost = F.expr("IF(ordem > 0, raise_error('disk lost'), qtd_vendida)")

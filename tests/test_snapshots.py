@@ -14,6 +14,7 @@ from starmart.plans.load.upkeep import (
     upgrade_layout,
     write_by_year,
 )
+from starmart.sources.filesystem import FileSystem
 from starmart.sources.snapshots import (
     ConcurrentWriteError,
     Draft,
@@ -21,7 +22,13 @@ from starmart.sources.snapshots import (
     open_snapshot,
     working_copy,
 )
-from starmart.workspace import CHECKPOINT_SETTING, shared_root
+from starmart.workspace import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_scope,
+    shared_root,
+    side_by_side,
+)
 from tests.support import ask, fact, final_plan, rows_of
 
 LEFT, RIGHT = Table("left", {"id": "bigint"}), Table("right", {"id": "bigint"})
@@ -75,7 +82,7 @@ def test_a_mart_can_be_moved(spark, tmp_path):
 def test_compacting_keeps_the_rows_and_the_replaceable_parts(spark, tmp_path):
     draft = Draft(appended(appended(open_snapshot(spark, tmp_path), LEFT, 2), LEFT, 2, 4))
     draft.replace_parts(LEFT, spark.sql("SELECT 9L AS id, 'a' AS part"), "part", ["a"])
-    compacted = compact(draft.publish(), LEFT)
+    compacted = compact(draft.publish(), "left")
     assert rows_of(compacted.read(LEFT)) == [(0,), (1,), (2,), (3,), (9,)]
     assert len(compacted.folders["left"]) == len(unused_folders(compacted)) == 2
     draft = Draft(compacted)
@@ -108,6 +115,16 @@ def test_the_yearly_layout_is_sorted_and_lets_readers_skip_years(spark, empty_da
     assert "PartitionFilters: [isnotnull(ano" in final_plan(table.where("ano = 2020"))
 
 
+def test_a_scope_frees_only_what_was_materialized_within_it(spark):
+    outer = materialize(spark.range(1), "outer")
+    with scratch_scope():
+        made = side_by_side(spark, lambda label: materialize(outer, label), ["inner"])
+        inner_file = made["inner"].inputFiles()[0]
+        assert made["inner"].count() == 1
+    assert not FileSystem(spark, inner_file).exists(inner_file)
+    assert outer.count() == 1
+
+
 def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
