@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.money import money_sum
+from starmart.functions.money import sum_totals
 from starmart.model import (
     CALENDAR,
     FACTS,
@@ -152,6 +152,6 @@ def _keyed_facts(draft: Draft, sales_records: DataFrame, product_records: DataFr
 def _summed(rows: DataFrame) -> DataFrame:
     return rows.groupBy("ano", "mes", "sk_loja").agg(
         F.sum("total_pedidos").alias("total_pedidos"),
-        money_sum("receita_liquida").alias("receita_liquida"),
+        sum_totals("receita_liquida").alias("receita_liquida"),
         F.sum("added_rows").alias("added_rows"),
     )

@@ -7,6 +7,7 @@ from posixpath import dirname
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.money import sum_money
 from starmart.model import CALENDAR, FACTS, Table
 from starmart.operators.shaping import conform
 from starmart.plans.load.dimensions import insert_dates
@@ -96,6 +97,6 @@ def fact_layout(spark: SparkSession, location: str, target: str | None = None) -
             F.count("*").alias("fact_rows"),
             F.min("sk_tempo").alias("first_sk_tempo"),
             F.max("sk_tempo").alias("last_sk_tempo"),
-            F.sum("receita_liquida").alias("receita_liquida"),
+            sum_money("receita_liquida").alias("receita_liquida"),
         )
     )

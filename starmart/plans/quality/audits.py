@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.cells import SPACE
 from starmart.functions.labels import NOT_INFORMED
-from starmart.model import CALENDAR, CUSTOMERS, FACTS, PRODUCTS, STORES, TOTAL
+from starmart.functions.money import cents_sql
+from starmart.model import CALENDAR, CUSTOMERS, FACTS, MONEY, PRODUCTS, STORES, TOTAL
 from starmart.operators.components import connected_components
 from starmart.operators.lookup import lookup
 from starmart.operators.near_matches import one_edit_links
@@ -16,28 +17,32 @@ from starmart.plans.star import facts_with, totals_per_member
 from starmart.sources.snapshots import open_snapshot
 from starmart.workspace import materialize
 
-_HALF_CENTS = "0.005 * (1 + abs(bigint({})))".format
-
-# Each stored measure with its formula, and the difference that rounding to cents can explain.
+# Each stored measure with its formula, and the difference in cents that rounding can explain.
 MEASURE_FORMULAS = {
-    "qtd_liquida": ("bigint(qtd_vendida) - qtd_devolvida", "0"),
-    "receita_bruta": ("qtd_vendida * preco_unitario", _HALF_CENTS("qtd_vendida")),
-    "valor_devolvido": ("qtd_devolvida * preco_unitario", _HALF_CENTS("qtd_devolvida")),
-    "receita_liquida": ("receita_bruta - valor_devolvido", "0.01"),
-    "custo_total": ("qtd_liquida * custo_unitario", _HALF_CENTS("qtd_liquida")),
-    "lucro_bruto": ("receita_liquida - custo_total", "0.01"),
+    "qtd_liquida": ("{qtd_vendida} - {qtd_devolvida}", "0"),
+    "receita_bruta": ("{qtd_vendida} * {preco_unitario}", "(1 + abs({qtd_vendida})) / 2"),
+    "valor_devolvido": ("{qtd_devolvida} * {preco_unitario}", "(1 + abs({qtd_devolvida})) / 2"),
+    "receita_liquida": ("{receita_bruta} - {valor_devolvido}", "1"),
+    "custo_total": ("{qtd_liquida} * {custo_unitario}", "(1 + abs({qtd_liquida})) / 2"),
+    "lucro_bruto": ("{receita_liquida} - {custo_total}", "1"),
 }
 
 
 def check_measure_formulas(spark: SparkSession, location: str) -> DataFrame:
-    """A row per fact and measure that is null or disagrees with the fact's other columns."""
+    """A row per fact and measure that is null or disagrees with the fact's other columns.
+
+    All facts are compared in whole cents. Slower decimal arithmetic is left for the few listed.
+    """
+    exact = {name: name if t == MONEY else f"bigint({name})" for name, t in FACTS.types.items()}
+    cents = exact | {name: cents_sql(name) for name, t in FACTS.types.items() if t == MONEY}
     wrong = {
-        name: f"coalesce(abs({name} - ({formula})) > {allowance}, true)"
+        name: f"coalesce(abs({cents[name]} - ({formula})) > {allowance}, true)".format_map(cents)
         for name, (formula, allowance) in MEASURE_FORMULAS.items()
     }
     comparisons = ", ".join(
-        f"""struct('{name}' AS measure, CAST({name} AS {TOTAL}) AS stored_value,
-                   CAST({formula} AS {TOTAL}) AS expected_value, {wrong[name]} AS wrong)"""
+        f"""struct('{name}' AS measure, {wrong[name]} AS wrong,
+                   CAST({name} AS {TOTAL}) AS stored_value,
+                   CAST({formula.format_map(exact)} AS {TOTAL}) AS expected_value)"""
         for name, (formula, _) in MEASURE_FORMULAS.items()
     )
     suspects = open_snapshot(spark, location).read(FACTS).where(" OR ".join(wrong.values()))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.labels import completed_years
-from starmart.functions.money import money_sum, percentage, ratio
+from starmart.functions.money import percentage, ratio, sum_money, sum_totals
 from starmart.model import CALENDAR, CUSTOMERS, PRODUCTS, TOTAL, TableSource
 from starmart.operators.ordering import exact_quantiles
 from starmart.plans.star import facts_with
@@ -38,7 +38,7 @@ def customer_histories(mart: TableSource) -> DataFrame:
         .agg(
             F.expr("max(data) AS last_day"),
             F.expr("count(DISTINCT data) AS purchase_days"),
-            F.expr("sum(receita_liquida) AS receita_liquida"),
+            sum_money("receita_liquida").alias("receita_liquida"),
         )
     )
     customers = materialize(of_known_customers(totals, mart), "customer-histories")
@@ -75,7 +75,7 @@ def customer_demographics(spark: SparkSession, location: str) -> DataFrame:
         .agg(
             F.expr("count(DISTINCT sk_cliente) AS clientes_unicos"),
             F.expr("count(*) AS total_pedidos"),
-            F.expr("sum(receita_liquida) AS receita_liquida"),
+            sum_money("receita_liquida").alias("receita_liquida"),
         )
         .withColumn("ticket_medio", ratio("receita_liquida", "total_pedidos"))
     )
@@ -85,14 +85,14 @@ def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     """For each month's first-time buyers, how many buy in each later month and what they spend."""
     mart = open_snapshot(spark, location)
     facts = facts_with(mart, {CALENDAR: ["trunc(data, 'month') AS month"]})
-    months = facts.groupBy("sk_cliente", "month").agg(F.sum("receita_liquida").alias("spent"))
+    months = facts.groupBy("sk_cliente", "month").agg(sum_money("receita_liquida").alias("spent"))
     first_month = F.min("month").over(Window.partitionBy("sk_cliente"))
     elapsed = "12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month)"
     cells = (
         of_known_customers(months, mart)
         .withColumn("cohort_month", first_month)
         .groupBy("cohort_month", F.expr(f"{elapsed} AS months_since"))
-        .agg(F.count("*").alias("active_customers"), money_sum("spent").alias("receita_liquida"))
+        .agg(F.count("*").alias("active_customers"), sum_totals("spent").alias("receita_liquida"))
     )
     # Everyone is active in the first month, so that is the cohort's greatest count.
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))

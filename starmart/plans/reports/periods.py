@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.money import growth, money_sum, percentage, ratio
+from starmart.functions.money import growth, percentage, ratio, sum_money, sum_totals
 from starmart.model import CALENDAR, PRODUCTS, TOTAL, Table
 from starmart.operators.shaping import grain_label
 from starmart.plans.star import facts_with, resummed, totals_by, totals_per_member
@@ -76,8 +76,8 @@ def monthly_growth_ytd(spark: SparkSession, location: str) -> DataFrame:
     months = facts.groupBy(*MONTH).agg(
         F.expr("count(*) AS total_pedidos"),
         F.expr("count(DISTINCT sk_cliente) AS clientes_unicos"),
-        F.expr("sum(receita_liquida) AS receita_mes"),
-        F.expr("sum(lucro_bruto) AS lucro_mes"),
+        sum_money("receita_liquida").alias("receita_mes"),
+        sum_money("lucro_bruto").alias("lucro_mes"),
     )
     year = Window.partitionBy("ano").orderBy("mes")
     return (
@@ -97,10 +97,10 @@ def year_over_year_growth(spark: SparkSession, location: str) -> DataFrame:
     mart = open_snapshot(spark, location)
     product_months = facts_with(mart, {CALENDAR: MONTH}).groupBy("sk_produto", *MONTH)
     months = (
-        product_months.agg(F.sum("receita_liquida").alias("receita_mes"))
+        product_months.agg(sum_money("receita_liquida").alias("receita_mes"))
         .join(mart.read(PRODUCTS), "sk_produto")
         .groupBy("categoria", *MONTH)
-        .agg(money_sum("receita_mes").alias("receita_mes"))
+        .agg(sum_totals("receita_mes").alias("receita_mes"))
     )
     year_before = Window.partitionBy("categoria", "mes").orderBy("ano").rangeBetween(-1, -1)
     compared = months.withColumn("receita_ano_anterior", F.max("receita_mes").over(year_before))
@@ -111,7 +111,7 @@ def calendar_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Sales, exact unique customers, revenue and profit at every grain of the calendar."""
     levels = ["ano", "semestre", "trimestre", "mes"]
     grains = {0b0: "month", 0b1: "quarter", 0b11: "semester", 0b111: "year", 0b1111: "total"}
-    amounts = [money_sum(name).alias(name) for name in ("receita_liquida", "lucro_bruto")]
+    amounts = [sum_totals(name).alias(name) for name in ("receita_liquida", "lucro_bruto")]
     # The rollup copies its input for each grain, so it starts from customer months and not facts.
     facts = facts_with(open_snapshot(spark, location), {CALENDAR: levels})
     customer_months = facts.groupBy(*levels, "sk_cliente").agg(F.count("*").alias("n"), *amounts)

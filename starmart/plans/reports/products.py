@@ -1,9 +1,9 @@
 """Reports by product, category and brand. Facts of unknown products are left out."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.money import percentage
+from starmart.functions.money import percentage, sum_money
 from starmart.model import CALENDAR, FACTS, PRODUCTS, STORES, TOTAL
 from starmart.operators.ordering import running_totals, top_per_group
 from starmart.operators.shaping import grain_label
@@ -92,7 +92,10 @@ def top_products_per_state(spark: SparkSession, location: str, size: int = 10) -
     totals = (
         facts_with(mart, {CALENDAR: ["ano"], STORES: ["estado"]})
         .groupBy("estado", "ano", "sk_produto")
-        .agg(F.expr("sum(qtd_liquida) AS qtd_total"), F.expr("sum(receita_liquida) receita_total"))
+        .agg(
+            F.sum("qtd_liquida").alias("qtd_total"),
+            sum_money("receita_liquida").alias("receita_total"),
+        )
         .join(mart.read(PRODUCTS), "sk_produto")
     )
     order = [F.desc("receita_total"), "id_produto", "sk_produto"]
@@ -112,15 +115,17 @@ def product_rolling_sales(spark: SparkSession, location: str) -> DataFrame:
     )
     # After the aggregate even the best seller has only one row per day.
     history = Window.partitionBy("sk_produto").orderBy("day_number")
+
+    def revenue_until(days_ago: int) -> Column:
+        frame = history.rangeBetween(Window.unboundedPreceding, -days_ago)
+        return F.zeroifnull(F.sum("receita_liquida").over(frame))
+
+    # A difference of running sums costs the same for any span, unlike a sliding sum.
     trailing = {
-        f"revenue_{span}d": F.sum("receita_liquida").over(history.rangeBetween(1 - span, 0))
-        for span in (7, 28)
+        f"revenue_{span}d": (revenue_until(0) - revenue_until(span)).cast(TOTAL) for span in (7, 28)
     }
-    return (
-        days.withColumn("day_number", F.unix_date("data"))
-        .withColumns({name: total.cast(TOTAL) for name, total in trailing.items()})
-        .drop("day_number")
-    )
+    numbered = days.withColumn("day_number", F.unix_date("data"))
+    return numbered.withColumns(trailing).drop("day_number")
 
 
 def returns_by_category_and_brand(spark: SparkSession, location: str) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model import DIMENSIONS, FACTS, MONEY, TOTAL, Table, TableSource
+from starmart.functions.money import sum_money, sum_totals
+from starmart.model import DIMENSIONS, FACTS, MONEY, Table, TableSource
 from starmart.operators.lookup import lookup_each
 
 # The SQL expressions, usually just column names, to take from each dimension.
@@ -40,7 +41,7 @@ def totals_per_member(
     Summing before the join leaves one row per key, so a hot key cannot skew it. With
     ``how="left"`` the rows without facts stay, with null totals.
     """
-    sums = (F.expr(f"sum({measure}) AS {measure}") for measure in measures)
+    sums = ((sum_money if _is_money(m) else F.sum)(m).alias(m) for m in measures)
     totals = mart.read(FACTS).groupBy(dimension.key).agg(F.expr("count(*) AS fact_rows"), *sums)
     return mart.read(dimension).join(totals, dimension.key, how)
 
@@ -52,9 +53,9 @@ def totals_by(mart: TableSource, dimension: Table, by: Sequence[str], *measures:
 
 def resummed(*measures: str) -> list[Column]:
     """The aggregates that take ``totals_per_member`` to a coarser grain."""
-    types = {measure: TOTAL if FACTS.types[measure] == MONEY else "bigint" for measure in measures}
-    return [
-        F.expr("count(*) AS members"),
-        F.expr("sum(fact_rows) AS fact_rows"),
-        *(F.expr(f"CAST(sum({name}) AS {sql_type}) AS {name}") for name, sql_type in types.items()),
-    ]
+    sums = ((sum_totals if _is_money(m) else F.sum)(m).alias(m) for m in measures)
+    return [F.expr("count(*) AS members"), F.expr("sum(fact_rows) AS fact_rows"), *sums]
+
+
+def _is_money(measure: str) -> bool:
+    return FACTS.types[measure] == MONEY

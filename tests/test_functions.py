@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.functions.cells import exceeds_money, to_amount, to_day, to_id, to_quantity, trimmed
 from starmart.functions.csv_text import column_names, split_cells
 from starmart.functions.labels import calendar_columns, completed_years, gender_label, place_label
-from starmart.functions.money import cast_or_fail, percentage
+from starmart.functions.money import cast_or_fail, percentage, sum_money
 from starmart.model import MONEY, TOTAL
 
 NOT_NUMBERS = [None, "", " ", "abc", "1,5", "1.234,56", "1d", "3f", "0x1p3", "nan", "inf", "\x017"]
@@ -136,6 +136,16 @@ def test_percentages_are_rounded_once(spark):
     assert found == [*map(Decimal, cases.values()), None, None]
 
 
+def test_sums_of_money_are_exact_beyond_the_range_of_a_long(spark):
+    chance = random.Random(0)
+    cents = [chance.randrange(-(10**digits) + 1, 10**digits) for digits in [*range(1, 16)] * 200]
+    rows = [*enumerate(cents), *[(-1, 10**15 - 1)] * 10_000]
+    amounts = [(-2, None), *((group, Decimal(value) / 100) for group, value in rows)]
+    groups = spark.createDataFrame(amounts, f"group int, amount {MONEY}").groupBy("group")
+    totals = groups.agg(sum_money("amount"), F.sum("amount")).collect()
+    assert all(fast == plain for _, fast, plain in totals)
+
+
 def test_overflow_fails_in_any_mode(spark, any_ansi_mode):
     assert evaluated(spark, cast_or_fail("cell", MONEY), [1, None], "long") == {1: 1, None: None}
     with pytest.raises(PySparkException, match="cell does not fit"):
