@@ -4,6 +4,7 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,13 +19,7 @@ from starmart.plans.load.upkeep import compact, unused_folders, upgrade_layout
 from starmart.plans.quality.validation import log_findings
 from starmart.session import build_session
 from starmart.sources.database import TableExistsError
-from starmart.sources.exports import (
-    EXPORT_KINDS,
-    ExportKind,
-    MissingExportError,
-    kinds_with_prefixes,
-    open_delivery,
-)
+from starmart.sources.exports import EXPORT_KINDS, ExportKind, MissingExportError, open_delivery
 from starmart.sources.snapshots import (
     ConcurrentWriteError,
     MissingTableError,
@@ -80,13 +75,14 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
         options.mart,
         append=options.append,
         delivery_id=options.delivery_id,
+        by_file=options.by_file,
         kinds=_kinds(options),
     )
     log.info("The mart is at version %d", mart.version)
 
 
 def reload(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load sales exports so that each file replaces what it gave on an earlier reload."""
+    """Load sales exports so that each replaces its facts from a reload or a load --by-file."""
     kinds = [kind for kind in _kinds(options) if kind.table in (RAW_SALES, RAW_PRODUCTS)]
     delivery = open_delivery(spark, options.exports, kinds).require_every_kind()
     mart = open_snapshot(spark, options.mart)
@@ -143,7 +139,10 @@ def maintain(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _kinds(options: argparse.Namespace) -> list[ExportKind]:
-    return kinds_with_prefixes({kind.name: getattr(options, kind.name) for kind in EXPORT_KINDS})
+    return [
+        replace(kind, prefix=getattr(options, kind.name), day_first=options.day_first)
+        for kind in EXPORT_KINDS
+    ]
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -166,12 +165,13 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(name)
         return own
 
-    naming, output = [_naming_options()], [_output_options()]
-    own = add(load, "exports", "mart", parents=naming)
+    reading, output = [_reading_options()], [_output_options()]
+    own = add(load, "exports", "mart", parents=reading)
     own.add_argument("--append", action="store_true", help="keep what the mart already holds")
     own.add_argument("--delivery-id", help="skip the append if this id was loaded before")
-    add(reload, "exports", "mart", parents=naming)
-    add(extract, "exports", "records", parents=naming)
+    own.add_argument("--by-file", action="store_true", help="let reload replace these sales files")
+    add(reload, "exports", "mart", parents=reading)
+    add(extract, "exports", "records", parents=reading)
     own = add(validate, "mart")
     own.add_argument("--strict", action="store_true", help="exit with 1 if a check fails")
 
@@ -199,12 +199,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _naming_options() -> argparse.ArgumentParser:
-    naming = argparse.ArgumentParser(add_help=False)
+def _reading_options() -> argparse.ArgumentParser:
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("--day-first", action="store_true", help="read 2/1/2022 as 2 January")
     for kind in EXPORT_KINDS:
         about = f"what the names of the {kind.name} files start with"
-        naming.add_argument(f"--{kind.name}", default=kind.prefix, metavar="PREFIX", help=about)
-    return naming
+        reading.add_argument(f"--{kind.name}", default=kind.prefix, metavar="PREFIX", help=about)
+    return reading
 
 
 def _output_options() -> argparse.ArgumentParser:

@@ -72,18 +72,22 @@ def is_number(column: str) -> Column:
     return F.expr(f"{_text(column)} RLIKE {_padded(_NUMBER)}")
 
 
-def to_day(column: str, *, day_first: bool = False) -> Column:
-    """The day of ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or ``M/d/yyyy`` (or ``d/M/yyyy``)."""
+def to_day(column: str) -> Column:
+    """The day of ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or month-first ``M/d/yyyy``."""
     cell = _text(column)
     iso, slashed = _padded(f"({_ISO_DAY})(?:{_TIME_OF_DAY})?"), _padded(_SLASHED_DAY)
-    reordered = "$3-$2-$1" if day_first else "$3-$1-$2"
     return F.expr(rf"""try_cast(
         CASE WHEN {cell} RLIKE r'^{_ISO_DAY}\z' THEN {cell}
              WHEN {cell} RLIKE {iso} THEN regexp_extract({cell}, {iso}, 1)
-             WHEN {cell} RLIKE {slashed} THEN regexp_replace({cell}, {slashed}, '{reordered}')
+             WHEN {cell} RLIKE {slashed} THEN regexp_replace({cell}, {slashed}, '$3-$1-$2')
         END AS date)""")
 
 
+def as_month_first(column: str) -> Column:
+    """The text of a day-first date ``d/M/yyyy`` as ``M/d/yyyy``; any other cell is unchanged."""
+    return F.expr(f"regexp_replace({_text(column)}, {_padded(_SLASHED_DAY)}, '$2/$1/$3')")
+
+
 def _text(column: str) -> str:
     return f"CAST(`{column.replace('`', '``')}` AS string)"
 

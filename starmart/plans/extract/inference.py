@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.cells import is_number, to_amount, to_day, to_id, trimmed
+from starmart.functions.cells import as_month_first, is_number, to_amount, to_day, to_id, trimmed
 from starmart.functions.csv_text import cell_value
 from starmart.model import FILE
 from starmart.sources.exports import Delivery, open_delivery
@@ -67,13 +67,13 @@ def _votes(delivery: Delivery) -> DataFrame:
     cells = delivery.records().selectExpr("header_at", "posexplode(cells) AS (place, cell)")
     # Cells repeat a great deal, so each distinct one is classified once.
     distinct = cells.where(cell_value("cell").isNotNull()).groupBy(*cells.columns).count()
-    classified = distinct.withColumns(
+    classified = distinct.withColumn("swapped", as_month_first("cell")).withColumns(
         {
             "whole": to_id("cell").isNotNull(),
             "numeric": is_number("cell"),
             "amount": to_amount("cell").isNotNull(),
             "month_first": to_day("cell").isNotNull(),
-            "day_first": to_day("cell", day_first=True).isNotNull(),
+            "day_first": to_day("swapped").isNotNull(),
             "truth": trimmed("cell").rlike(r"(?i)^(true|false)\z"),
         }
     )

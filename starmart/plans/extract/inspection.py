@@ -96,7 +96,8 @@ def drop_blank_structure(spark: SparkSession, folder: str, target: str | None =
         spark.read.schema(records.schema)
         .parquet(target)
         .groupBy(FILE)
-        .agg(F.expr("count_if(status = 'kept') kept"), F.expr("count_if(status = 'blank') blank"))
+        .pivot("status", ["kept", "blank"])
+        .count()
     )
     return files.join(counts, FILE, "left").selectExpr(
         FILE,

@@ -1,21 +1,59 @@
-"""Giving facts their key and adding them to the mart.
+"""The steps that every load of sales shares: preparing facts, keying them and adding them.
 
 The greatest ``sk_venda`` ever given is published with each load. The next load therefore does not
 have to search the stored facts for it, and the keys of replaced facts are never given again.
 """
 
+import hashlib
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model import CALENDAR, FACTS, POSITION
+from starmart.model import CALENDAR, FACTS, FILE, POSITION, PRICED_SALES, Table
 from starmart.operators.merge import unseen
 from starmart.operators.ordering import number_rows
+from starmart.operators.shaping import conform
 from starmart.plans.transform.dimensions import calendar_of
+from starmart.plans.transform.facts import FIGURES, resolve_sales, with_measures
 from starmart.sources.snapshots import Draft, Snapshot
+from starmart.workspace import materialize
 
+FACTS_BY_FILE = FACTS.extended(arquivo="string")
 LAST_KEY = f"last-key:{FACTS.name}"
 
 
+def prepare_sales(
+    mart: Snapshot, records: DataFrame, maps: Mapping[str, DataFrame], *, by_file: bool
+) -> dict[Table, DataFrame]:
+    """The dates that sales ``records`` add to the calendar, and their facts, not yet rounded.
+
+    The records are parsed and joined once; the calendar, the checks and the keys all read that.
+    With ``by_file`` the facts keep the name of their file, which makes them replaceable.
+    """
+    columns = ("data_venda", *FIGURES, *([FILE] if by_file else []))
+    sales = materialize(resolve_sales(records, maps, *columns), "resolved-sales")
+    return {CALENDAR: new_dates(mart, sales.select("data_venda")), FACTS: with_measures(sales)}
+
+
+def add_facts(draft: Draft, facts: DataFrame, replaced_files: Iterable[str] = ()) -> None:
+    """Write prepared facts, continuing ``sk_venda`` without gaps in order of position.
+
+    Facts that know their file go to a folder per file, and take the place of what was stored that
+    way for ``replaced_files``. File names can be anything, so the folders are named by a digest.
+    """
+    by_file = FILE in facts.columns
+    rounded = conform(facts, PRICED_SALES.extended(arquivo="string") if by_file else PRICED_SALES)
+    keyed = number_rows(rounded, POSITION, FACTS.key, after=last_fact_key(draft))
+    if by_file:
+        digests = [hashlib.sha256(file.encode()).hexdigest() for file in replaced_files]
+        keyed = keyed.withColumn("file_digest", F.sha2(FILE, 256))
+        written = draft.replace_parts(FACTS_BY_FILE, keyed, "file_digest", digests)
+    else:
+        written = draft.append(FACTS, keyed)
+    record_fact_keys(draft, written)
+
+
 def last_fact_key(draft: Draft) -> int:
     """The greatest key given so far. Only a mart that has no record of it is searched."""
     if LAST_KEY not in draft.marks:
@@ -24,11 +62,6 @@ def last_fact_key(draft: Draft) -> int:
     return draft.marks[LAST_KEY]
 
 
-def with_fact_keys(draft: Draft, facts: DataFrame) -> DataFrame:
-    """Continue ``sk_venda`` from the last key, without gaps, in order of position."""
-    return number_rows(facts, POSITION, FACTS.key, after=last_fact_key(draft))
-
-
 def record_fact_keys(draft: Draft, written: DataFrame) -> None:
     """Move the last key past the facts just written. Every writer of facts must call this."""
     draft.marks[LAST_KEY] = _greatest_key(written, default=last_fact_key(draft))

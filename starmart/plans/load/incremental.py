@@ -10,15 +10,14 @@ from starmart.model import (
     FILE,
     MART_TABLES,
     MEMBER_TABLES,
-    PRICED_SALES,
     RAW_PRODUCTS,
     RAW_SALES,
     STORES,
     TOTAL,
     Table,
 )
-from starmart.operators.shaping import conform, fingerprint, stack
-from starmart.plans.load.facts import new_dates, record_fact_keys, with_fact_keys
+from starmart.operators.shaping import fingerprint, stack
+from starmart.plans.load.facts import FACTS_BY_FILE, add_facts, prepare_sales
 from starmart.plans.star import facts_with
 from starmart.plans.transform.facts import (
     FIGURES,
@@ -26,13 +25,10 @@ from starmart.plans.transform.facts import (
     key_maps,
     resolve_sales,
     stored_members,
-    with_measures,
     with_revenue,
 )
 from starmart.sources.snapshots import Draft, Snapshot, open_snapshot, working_copy
-from starmart.workspace import materialize, scratch_scope
-
-FACTS_BY_FILE = FACTS.extended(arquivo="string")
+from starmart.workspace import scratch_scope
 
 STORE_MONTHS = Table(
     "resumo_mensal_loja",
@@ -47,30 +43,20 @@ STORE_MONTHS = Table(
 )
 
 
-@scratch_scope()
 def append_sales(mart: Snapshot, sales_records: DataFrame, product_records: DataFrame) -> Snapshot:
     """Append the facts of further sales, such as corrected rejects. Equal rows are all kept."""
-    draft = Draft(mart)
-    facts = _keyed_facts(draft, sales_records, product_records)
-    record_fact_keys(draft, draft.append(FACTS, facts))
-    return draft.publish()
+    return _load_sales(mart, sales_records, product_records, replaced_files=[])
 
 
-@scratch_scope()
 def load_sales_files(
     mart: Snapshot, sales_records: DataFrame, product_records: DataFrame
 ) -> Snapshot:
-    """Make each file in ``sales_records`` replace the facts that this function loaded from it.
+    """Make each file in ``sales_records`` replace the facts that were stored by file for it.
 
     Each file's facts have a folder of their own, so other files' facts are not touched.
     """
-    # File names can be anything, so folders are named by a digest.
-    digest = F.sha1(FILE).alias("file_digest")
-    files = sales_records.select(FILE).distinct().agg(F.collect_list(digest)).first()[0]
-    draft = Draft(mart)
-    facts = _keyed_facts(draft, sales_records, product_records).select("*", digest)
-    record_fact_keys(draft, draft.replace_parts(FACTS_BY_FILE, facts, "file_digest", files))
-    return draft.publish()
+    files = sales_records.select(FILE).distinct().agg(F.collect_list(FILE)).first()[0]
+    return _load_sales(mart, sales_records, product_records, replaced_files=files)
 
 
 def load_fact_append(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -100,8 +86,9 @@ def summarize_stored_facts(mart: Snapshot) -> Snapshot:
     if STORE_MONTHS.name in mart.folders:
         return mart
     facts = facts_with(mart, {CALENDAR: ["ano", "mes"], STORES: []})
+    counted = facts.selectExpr("*", "1 AS total_pedidos", "0 AS added_rows")
     draft = Draft(mart)
-    draft.replace(STORE_MONTHS, _summed(facts.selectExpr("*", "1 total_pedidos", "0 added_rows")))
+    draft.replace(STORE_MONTHS, _summed(counted))
     return draft.publish()
 
 
@@ -139,14 +126,16 @@ def monthly_summary_merge(
     return merge_into_summary(mart, source.read(RAW_SALES)).read(STORE_MONTHS)
 
 
-def _keyed_facts(draft: Draft, sales_records: DataFrame, product_records: DataFrame) -> DataFrame:
-    """The facts of the records, ready to write. Their dates are added to the draft's calendar."""
-    maps = key_maps(stored_members(draft.base), product_records)
-    resolved = resolve_sales(sales_records, maps, FILE, "data_venda", *FIGURES)
-    sales = materialize(resolved, "resolved-sales")
-    draft.append(CALENDAR, new_dates(draft.base, sales.select("data_venda")))
-    facts = conform(with_measures(sales), PRICED_SALES.extended(arquivo="string"))
-    return with_fact_keys(draft, facts)
+@scratch_scope()
+def _load_sales(
+    mart: Snapshot, sales_records: DataFrame, product_records: DataFrame, replaced_files: list[str]
+) -> Snapshot:
+    maps = key_maps(stored_members(mart), product_records)
+    pending = prepare_sales(mart, sales_records, maps, by_file=bool(replaced_files))
+    draft = Draft(mart)
+    draft.append(CALENDAR, pending[CALENDAR])
+    add_facts(draft, pending[FACTS], replaced_files)
+    return draft.publish()
 
 
 def _summed(rows: DataFrame) -> DataFrame:

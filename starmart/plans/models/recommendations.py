@@ -37,60 +37,74 @@ def product_recommendations(spark: SparkSession, location: str, size: int = 10)
 def recommend(purchases: DataFrame, size: int) -> DataFrame:
     """Lists from distinct ``sk_cliente`` and ``sk_produto`` pairs with a numeric ``category``.
 
-    A customer's peers are those with the same favourite category. A product's score blends the
-    share of the peers who bought it with the share of all customers who did.
+    A customer's peers are those with the same favourite category. A product's appeal blends the
+    share of the peers who bought it with the share of all customers who did. Its score is that
+    times ln(1 + n) for a customer who has bought n products, as keen buyers take more offers.
 
-    No customer is scored against the whole catalogue. Someone who has bought n products finds the
-    best ``size`` others within the first ``n + size`` places of two rankings: the peers' and,
-    for what no peer has bought, everyone's. The result is exact and linear in the purchases.
+    No customer is scored against the whole catalogue. The best ``size`` products not yet bought
+    lie within the first ``n + size`` places of two rankings: the peers' and, for what no peer has
+    bought, everyone's. The result is exact and the work linear in the purchases.
     """
     customers = (
         purchases.groupBy("sk_cliente", "category")
         .count()
         .groupBy("sk_cliente")
-        .agg(F.expr("max(struct(count, category)).category AS peers"), F.expr("sum(count) bought"))
+        .agg(
+            F.expr("max(struct(count, category)).category AS peers"),
+            F.expr("sum(count) AS bought"),
+        )
     )
     customers = materialize(customers, "peer-groups")
     places = materialize(_rankings(purchases, customers), "rankings")
-    extents = places.groupBy("peers").agg(F.expr("min(place) first"), F.expr("max(place) last"))
-    readers = customers.withColumn("peers", F.explode(F.array("peers", F.lit(EVERYONE))))
-    wanted = (
-        lookup(readers, extents, "peers", spread_by="sk_cliente", how="inner")
-        .withColumn("last", F.expr(f"least(last, first + bought + {size - 1})"))
-        .withColumn("start", F.expr(f"explode(sequence(first, last, {PLACES_PER_TASK}))"))
-        .repartition(shuffle_partitions(purchases.sparkSession), "sk_cliente", "start")
-        .withColumn("stop", F.expr(f"least(last, start + {PLACES_PER_TASK - 1})"))
-        .selectExpr("sk_cliente", "explode(sequence(start, stop)) AS place")
-    )
+    wanted = _places_to_read(customers, places, size)
     offers = lookup(wanted, places.drop("peers"), "place", spread_by="sk_cliente", how="inner")
-    # Purchases carry no score, so a null among a pair's scores marks it as bought.
+    # Purchases carry no appeal, so a null among a pair's rows marks it as already bought.
     candidates = (
         stack([offers, purchases])
         .groupBy("sk_cliente", "sk_produto")
-        .agg(F.expr("max(score) AS score"), F.expr("bool_or(score IS NULL) AS bought"))
-        .where("NOT bought")
+        .agg(
+            F.expr("max(appeal * ln(1 + bought)) AS score"),
+            F.expr("bool_and(appeal IS NOT NULL) AS is_new"),
+        )
+        .where("is_new")
     )
     best_first = [F.desc("score"), "sk_produto"]
     lists = top_per_group(candidates, ["sk_cliente"], best_first, size, "list_rank")
     return lists.select("sk_cliente", "list_rank", "sk_produto", "score")
 
 
+def _places_to_read(customers: DataFrame, places: DataFrame, size: int) -> DataFrame:
+    """A row for each customer and ``place`` at the head of one of the customer's two rankings."""
+    extents = places.groupBy("peers").agg(
+        F.min("place").alias("first"), F.max("place").alias("last")
+    )
+    readers = customers.withColumn("peers", F.explode(F.array("peers", F.lit(EVERYONE))))
+    return (
+        lookup(readers, extents, "peers", spread_by="sk_cliente", how="inner")
+        .withColumn("last", F.expr(f"least(last, first + bought + {size - 1})"))
+        .withColumn("start", F.expr(f"explode(sequence(first, last, {PLACES_PER_TASK}))"))
+        .repartition(shuffle_partitions(customers.sparkSession), "sk_cliente", "start")
+        .withColumn("stop", F.expr(f"least(last, start + {PLACES_PER_TASK - 1})"))
+        .selectExpr("sk_cliente", "bought", "explode(sequence(start, stop)) AS place")
+    )
+
+
 def _rankings(purchases: DataFrame, customers: DataFrame) -> DataFrame:
-    """All rankings laid end to end: ``place``, ``peers``, ``sk_produto`` and ``score``."""
-    sizes = customers.groupBy("peers").agg(F.count("*").alias("peer_count"))
+    """All rankings laid end to end: ``place``, ``peers``, ``sk_produto`` and ``appeal``."""
+    sizes = customers.groupBy("peers").agg(F.count("*").alias("members"))
     by_peers = (
         lookup(purchases, customers, "sk_cliente", spread_by="sk_produto", how="inner")
         .groupBy("peers", "sk_produto")
         .agg(F.count("*").alias("buyers"))
     )
     overall = purchases.groupBy("sk_produto").agg(
-        ((1 - PEER_WEIGHT) * F.count("*") / max(customers.count(), 1)).alias("score")
+        ((1 - PEER_WEIGHT) * F.count("*") / max(customers.count(), 1)).alias("appeal")
     )
     blended = (
         lookup(by_peers, sizes, "peers", spread_by="sk_produto", how="inner")
         .join(overall, "sk_produto")
-        .selectExpr("peers", "sk_produto", f"score + {PEER_WEIGHT}D * buyers / peer_count AS score")
+        .selectExpr("peers", "sk_produto", f"appeal + {PEER_WEIGHT}D * buyers / members AS appeal")
     )
-    scores = stack([blended, overall.withColumn("peers", F.lit(EVERYONE))])
-    ranked = running_totals(scores, ["peers", F.desc("score"), "sk_produto"], {"place": F.lit(1)})
-    return ranked.select("place", *scores.columns)
+    entries = stack([blended, overall.withColumn("peers", F.lit(EVERYONE))])
+    ranked = running_totals(entries, ["peers", F.desc("appeal"), "sk_produto"], {"place": F.lit(1)})
+    return ranked.select("place", *entries.columns)

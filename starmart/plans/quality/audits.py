@@ -109,7 +109,8 @@ def price_outliers(spark: SparkSession, location: str, factor: int = 3) -> DataF
     )
     medians = materialize(medians, "median-prices")
     direction = f"""CASE WHEN preco_unitario > {factor} * median_price THEN 'high'
-                         WHEN {factor} * preco_unitario < median_price THEN 'low' END direction"""
+                         WHEN {factor} * preco_unitario < median_price THEN 'low'
+                    END AS direction"""
     return (
         lookup(facts, medians, "sk_produto", spread_by=FACTS.key, how="inner")
         .selectExpr(FACTS.key, "sk_produto", "preco_unitario", "median_price", direction)

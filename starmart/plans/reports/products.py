@@ -43,7 +43,10 @@ def top_products_net_qty(spark: SparkSession, location: str, size: int = 10) ->
         totals_per_member(mart, PRODUCTS, "qtd_liquida", "receita_liquida")
         .orderBy(F.desc("receita_liquida"), "sk_produto")
         .selectExpr(
-            "nome_produto", "categoria", "qtd_liquida AS qtd_total", "receita_liquida receita_total"
+            "nome_produto",
+            "categoria",
+            "qtd_liquida AS qtd_total",
+            "receita_liquida AS receita_total",
         )
         .limit(size)
     )

@@ -6,11 +6,12 @@ opening lines ever meet in one task.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.cells import as_month_first
 from starmart.functions.csv_text import cell_value, column_names, split_cells
 from starmart.model import (
     EXPORT_LINES,
@@ -38,7 +39,11 @@ class MissingExportError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class ExportKind:
-    """How to recognise the files of one export, and the header name of each extracted column."""
+    """How to recognise the files of one export, and the header name of each extracted column.
+
+    With ``day_first``, slashed dates in the ``dates`` columns are turned around on reading, so
+    that extracted records are always month-first.
+    """
 
     name: str
     prefix: str
@@ -47,6 +52,8 @@ class ExportKind:
     stand_ins: Mapping[str, str] = field(default_factory=dict)
     optional: tuple[str, ...] = ()
     preamble_lines: int = 0
+    dates: tuple[str, ...] = ()
+    day_first: bool = False
 
     def place_of(self, header: str) -> Column:
         """The index of ``header`` in a file's ``names``, else that of its stand-in, else null."""
@@ -66,6 +73,7 @@ CUSTOMER_EXPORT = ExportKind(
         "genero": "Genero",
         "data_de_nacimento": "Data de Nacimento",
     },
+    dates=("data_de_nacimento",),
 )
 PRODUCT_EXPORT = ExportKind(
     name="produtos",
@@ -102,15 +110,11 @@ SALES_EXPORT = ExportKind(
         "qtd_devolvida": "Qtd. Devolvida",
         "preco_unitario": "Preco Unitario",
     },
+    dates=("data_venda",),
 )
 EXPORT_KINDS = (CUSTOMER_EXPORT, PRODUCT_EXPORT, STORE_EXPORT, SALES_EXPORT)
 
 
-def kinds_with_prefixes(prefixes: Mapping[str, str]) -> list[ExportKind]:
-    """The four kinds, for deliveries whose file names start with something else."""
-    return [replace(kind, prefix=prefixes.get(kind.name, kind.prefix)) for kind in EXPORT_KINDS]
-
-
 class Delivery:
     """The exports of the given kinds among ``lines`` (``ordem``, ``arquivo``, ``texto``).
 
@@ -136,11 +140,11 @@ class Delivery:
         (kind,) = (kind for kind in self.kinds if kind.table is table)
         places = {f"_{column}_at": kind.place_of(name) for column, name in kind.headers.items()}
         files = self.files.where(F.col("kind") == kind.name).withColumns(places)
-        return self.records(files, [kind]).select(
-            POSITION,
-            FILE,
-            *(cell_value(f"get(cells, _{column}_at)").alias(column) for column in kind.headers),
-        )
+        cells = (cell_value(f"get(cells, _{column}_at)").alias(column) for column in kind.headers)
+        records = self.records(files, [kind]).select(POSITION, FILE, *cells)
+        if kind.day_first:
+            records = records.withColumns({column: as_month_first(column) for column in kind.dates})
+        return records
 
     def data_lines(
         self, files: DataFrame | None = None, kinds: Sequence[ExportKind] = ()
@@ -223,7 +227,9 @@ def read_lines(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> Dat
         "IF(endswith(value, chr(13)), left(value, length(value) - 1), value) AS texto",
     )
     scanned = materialize(scanned, "export-lines")
-    splits = scanned.groupBy(FILE, "split").agg(F.expr("count(*) size"), F.expr("max(place) last"))
+    splits = scanned.groupBy(FILE, "split").agg(
+        F.count("*").alias("size"), F.max("place").alias("last")
+    )
     # This window has one row per input split.
     shift = f"sum(size) OVER (ORDER BY {FILE}, split) - last AS shift"
     shifts = materialize(splits.selectExpr(FILE, "split", shift), "export-splits")

@@ -5,10 +5,11 @@ import pytest
 from starmart.catalog import all_jobs, summary
 from starmart.cli import main
 from starmart.model import FACTS, MART_TABLES
+from starmart.plans.transform.dimensions import build_dim_calendar
 from starmart.sources.database import embedded_database
 from starmart.sources.snapshots import open_snapshot, working_copy
 from tests.hand_worked import EXPORTS, write_exports
-from tests.support import file_listing
+from tests.support import file_listing, rows_of
 
 RENAMED = ["--vendas", "Base de vendas"]
 
@@ -22,7 +23,7 @@ def exports(tmp_path_factory):
 @pytest.fixture(scope="module")
 def mart(spark, exports, tmp_path_factory):
     location = str(tmp_path_factory.mktemp("mart"))
-    assert main(["load", exports, location, *RENAMED]) == 0
+    assert main(["load", exports, location, "--by-file", *RENAMED]) == 0
     return location
 
 
@@ -52,10 +53,11 @@ def test_run_writes_a_report(mart, tmp_path):
     assert file.read_text().splitlines()[1:] == ["20,Monitor,Telas,1,2278.80,778.80"]
 
 
-def test_reloading_twice_adds_the_files_once(spark, exports, copy):
+def test_reloaded_files_replace_their_facts(spark, exports, copy):
     for _ in range(2):
         assert main(["reload", exports, copy, *RENAMED]) == 0
-    assert open_snapshot(spark, copy).read(FACTS).count() == 7 + 7
+    keys = rows_of(open_snapshot(spark, copy).read(FACTS), "sk_venda")
+    assert keys == [(key,) for key in range(15, 22)]
 
 
 def test_extract_stream_and_compact(spark, exports, copy, tmp_path, capsys):
@@ -70,6 +72,15 @@ def test_extract_stream_and_compact(spark, exports, copy, tmp_path, capsys):
     assert open_snapshot(spark, copy).read(FACTS).count() == 7 + 7
 
 
+def test_day_first_dates(spark, tmp_path):
+    files = {name: text for name, text in EXPORTS.items() if not name.startswith("vendas")}
+    files["vendas.csv"] = "Data Venda\n2/1/2022\n13/02/2022\n2/13/2022\n2022-03-04\n"
+    exports, records = write_exports(tmp_path / "exports", files), str(tmp_path / "records")
+    assert main(["extract", exports, records, "--day-first"]) == 0
+    days = rows_of(build_dim_calendar(spark, records), "sk_tempo")
+    assert days == [(20220102,), (20220213,), (20220304,)]
+
+
 def test_publish(spark, mart, capsys):
     with embedded_database(spark) as database:
         assert [main(["publish", mart, database.url]) for _ in range(2)] == [0, 1]

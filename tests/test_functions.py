@@ -9,7 +9,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starmart.functions.cells import exceeds_money, to_amount, to_day, to_id, to_quantity, trimmed
+from starmart.functions.cells import (
+    as_month_first,
+    exceeds_money,
+    to_amount,
+    to_day,
+    to_id,
+    to_quantity,
+    trimmed,
+)
 from starmart.functions.csv_text import column_names, split_cells
 from starmart.functions.labels import calendar_columns, completed_years, gender_label, place_label
 from starmart.functions.money import cast_or_fail, percentage, sum_money
@@ -92,8 +100,8 @@ def test_days(spark, any_ansi_mode):
     misspelled = ["2022-1-2", "2022-01", "2022-01-02T10:00:00", "1/2/22", "44927", "", None]
     cases = dict.fromkeys(spellings, date(2022, 1, 2)) | dict.fromkeys(impossible + misspelled)
     assert evaluated(spark, to_day("cell"), cases) == cases
-    day_first = {"13/02/2022": date(2022, 2, 13), "2/13/2022": None}
-    assert evaluated(spark, to_day("cell", day_first=True), day_first) == day_first
+    swapped = {" 13/02/2022": "02/13/2022", "2022-01-02": "2022-01-02", "1/2/3": "1/2/3"}
+    assert evaluated(spark, as_month_first("cell"), swapped) == swapped
 
 
 def test_trimming_removes_unicode_white_space_at_the_ends_only(spark):

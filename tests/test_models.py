@@ -213,7 +213,7 @@ def test_recommendations_equal_scoring_every_product(spark, no_broadcast):
             PEER_WEIGHT * share(peers, product) + (1 - PEER_WEIGHT) * share(bought, product)
             for product in set().union(*bought.values()) - bought[customer]
         ]
-        best = sorted(scores, reverse=True)[:5]
+        best = (np.log1p(len(bought[customer])) * np.sort(scores)[::-1][:5]).tolist()
         expected += [(customer, rank, score) for rank, score in enumerate(best, start=1)]
     frame = spark.createDataFrame(purchases, "sk_cliente long, sk_produto long, category long")
     actual = rows_of(recommend(frame, 5), "sk_cliente", "list_rank", "score")

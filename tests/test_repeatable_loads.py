@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from starmart.model import CUSTOMERS, FACTS, MART_TABLES, MEMBER_TABLES, RAW_PRODUCTS, RAW_SALES
 from starmart.plans.load.dimensions import load_calendar, load_customers, upsert_products
+from starmart.plans.load.facts import FACTS_BY_FILE
 from starmart.plans.load.incremental import (
-    FACTS_BY_FILE,
     STORE_MONTHS,
     load_sales_files,
     merge_into_summary,
