@@ -1,58 +1,84 @@
 """A category for the products that have none, so that category reports can cover them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.cells import trimmed
 from starmart.model import PRODUCTS
 from starmart.operators.lookup import lookup
+from starmart.operators.shaping import stack
 from starmart.sources.snapshots import open_snapshot
 from starmart.workspace import materialize
 
 # One labelled product in this many is kept out of training, to show how good the suggestions are.
 HOLD_OUT_ONE_IN = 5
 
-# A product's clues: the words of its name, its brand, and two overlapping bands of its price. All
-# products also share one clue, which stands for how common each category is.
-CLUES = r"""array_distinct(array_compact(concat(
-    coalesce(regexp_extract_all(lower(nome_produto), r'[\p{L}\p{M}]+', 0), array()),
-    array('any product',
-          'brand ' || lower(trim(marca)),
-          'price ' || floor(ln(preco_unitario)),
-          'price near ' || round(ln(preco_unitario))))))"""
+# Every product has this clue. It stands for the commonest category, and counts only if no other
+# clue of the product has been seen.
+LAST_RESORT = "any product"
+BRAND_CLUES = f"array_compact(array('{LAST_RESORT}', 'brand ' || marca))"
+# The brand, the words of the name, and two overlapping bands of the price.
+ALL_CLUES = rf"""array_distinct(array_compact(concat(
+    {BRAND_CLUES},
+    coalesce(regexp_extract_all(lower(nome_produto), r'[\p{{L}}\p{{M}}]+', 0), array()),
+    array('price ' || floor(ln(preco_unitario)), 'price near ' || round(ln(preco_unitario))))))"""
 
 
 def suggest_missing_category(spark: SparkSession, location: str) -> DataFrame:
     """A suggested category for each product without one, and for a held-out fifth of the others.
 
+    Names and prices are used only if cross-validation shows that they improve on the brand alone.
     Categories are compared trimmed and in lower case. Held-out products show their
     ``known_category``, from which the accuracy can be read off.
     """
     label = F.nullif(F.lower(trimmed("categoria")), F.lit(""))
     products = open_snapshot(spark, location).read(PRODUCTS).withColumn("known_category", label)
     trains = F.expr(f"known_category IS NOT NULL AND id_produto % {HOLD_OUT_ONE_IN} != 0")
-    evidence = materialize(_learn_evidence(products.where(trains)), "category-evidence")
+    clues = ALL_CLUES if _all_clues_beat_the_brand(products.where(trains)) else BRAND_CLUES
+    suggested = _suggest(products.where(trains), products.where(~trains), clues)
+    return suggested.select("id_produto", "known_category", "suggested_category")
+
+
+def _all_clues_beat_the_brand(training: DataFrame) -> bool:
+    """Whether they win by two standard errors when each half of the products labels the other."""
+    half = F.pmod(F.xxhash64("nome_produto", "marca", "preco_unitario", "custo_unitario"), 2)
+    trials = (
+        _suggest(training, training, clues, half).withColumn("side", F.lit(side))
+        for clues, side in ((ALL_CLUES, 1), (BRAND_CLUES, -1))
+    )
+    right = stack(trials).where("suggested_category = known_category")
+    margins = right.groupBy("sk_produto").agg(F.sum("side").alias("margin"))
+    return bool(margins.selectExpr("sum(margin) > 2 * sqrt(sum(abs(margin)))").first()[0])
+
+
+def _suggest(
+    training: DataFrame, asked: DataFrame, clues: str, half: Column | None = None
+) -> DataFrame:
+    """The category with the most evidence. Given each product's ``half``, from the other half."""
+    own, other = (F.lit(0), F.lit(0)) if half is None else (half, 1 - half)
+    clue = F.explode(F.expr(clues)).alias("clue")
+    seen = training.select(own.alias("half"), clue, F.col("known_category").alias("category"))
+    evidence = materialize(_weigh(seen), "category-evidence")
     product = ["sk_produto", "id_produto", "known_category"]
-    clues = products.where(~trains).selectExpr(*product, f"explode({CLUES}) AS clue")
+    questions = asked.select(*product, other.alias("half"), clue)
+    score = f"coalesce(sum(weight) FILTER (WHERE clue != '{LAST_RESORT}'), sum(weight) - 1)"
     return (
-        lookup(clues, evidence, "clue", spread_by="sk_produto")
+        lookup(questions, evidence, ("half", "clue"), spread_by="sk_produto")
         .groupBy(*product, "category")
-        .agg(F.expr("round(sum(weight), 9) AS score"))
+        .agg(F.expr(f"round({score}, 12) AS score"))
         .groupBy(*product)
         .agg(F.expr("min(struct(-score, category)) FILTER (WHERE score IS NOT NULL) AS best"))
-        .selectExpr("id_produto", "known_category", "best.category AS suggested_category")
+        .selectExpr(*product, "best.category AS suggested_category")
     )
 
 
-def _learn_evidence(training: DataFrame) -> DataFrame:
-    """The ``weight`` with which each ``clue`` speaks for each ``category`` it was seen with.
+def _weigh(seen: DataFrame) -> DataFrame:
+    """The ``weight``, below 1, with which each clue speaks for each category it was seen with.
 
     That is the category's share of the clue's products, times the chance that two of them have the
-    same category. A noun such as "boots" therefore outvotes any number of words such as "blue".
+    same category. A noun such as "boots" therefore outvotes several words such as "blue".
     """
-    seen = training.selectExpr("known_category AS category", f"explode({CLUES}) AS clue")
-    count, clue = F.col("count").cast("double"), Window.partitionBy("clue")
+    count, clue = F.col("count").cast("double"), Window.partitionBy("half", "clue")
     products = F.sum(count).over(clue)
     agreement = (F.sum(count * (count - 1)).over(clue) + 0.1) / (products * (products - 1) + 1)
-    weight = (count / products * agreement).alias("weight")
-    return seen.groupBy("clue", "category").count().select("clue", "category", weight)
+    return seen.groupBy(*seen.columns).count().withColumn("weight", count / products * agreement)

@@ -25,8 +25,11 @@ CHURN_FEATURES = (
     f"ln({VISIT_RATE})",
     f"ln(1 + recency_days * ({VISIT_RATE}))",
 )
-# With fewer past examples of either outcome, recency alone is the better guide.
+# The model is used only with this many past examples of each outcome, and only if its log odds
+# correlate this well with recency. It is meant to refine that signal; one that contradicts it has
+# learned an accident of the training period, such as a giveaway or a misdated load.
 MIN_EXAMPLES = 20
+MIN_AGREEMENT = 0.8
 
 
 def customer_segments(
@@ -58,6 +61,7 @@ def customer_churn_model(spark: SparkSession, location: str, quiet_days: int = 1
 
     The prediction uses only what was known when that period began. The model is a logistic
     regression trained one period earlier still, where the outcomes had become known by then.
+    Where it cannot be trusted, the probability follows from recency alone.
     """
     mart = open_snapshot(spark, location)
     facts = facts_with(mart, {CALENDAR: ["unix_date(data) AS day"]})
@@ -66,8 +70,12 @@ def customer_churn_model(spark: SparkSession, location: str, quiet_days: int = 1
     cutoff = (visits.agg(F.max("day")).first()[0] or 0) - quiet_days
     known_by_then = visits.where(F.col("day") <= cutoff)
     examples = materialize(_standing_on(known_by_then, cutoff - quiet_days), "churn-examples")
-    probability = _learn_churn(examples, quiet_days).alias("probability")
-    return _standing_on(visits, cutoff).select("sk_cliente", "recency_days", "churned", probability)
+    customers = _standing_on(visits, cutoff)
+    log_odds = _learn_log_odds(examples)
+    if log_odds is None or not _agrees_with_recency(customers, log_odds):
+        log_odds = F.expr(f"ln((recency_days + 1) / {quiet_days})")
+    probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
+    return customers.select("sk_cliente", "recency_days", "churned", probability)
 
 
 def _standing_on(visits: DataFrame, day: int) -> DataFrame:
@@ -82,11 +90,11 @@ def _standing_on(visits: DataFrame, day: int) -> DataFrame:
     return histories.where("visits > 0")
 
 
-def _learn_churn(examples: DataFrame, quiet_days: int) -> Column:
-    """The probability of churn as an expression over a customer's standing."""
+def _learn_log_odds(examples: DataFrame) -> Column | None:
+    """The log odds of churn as an expression over a customer's standing."""
     outcomes = examples.selectExpr("count_if(churned)", "count_if(NOT churned)").first()
     if min(outcomes) < MIN_EXAMPLES:
-        return F.expr(f"(recency_days + 1) / (recency_days + 1 + {quiet_days})")
+        return None
     features = [F.expr(feature) for feature in CHURN_FEATURES]
     labelled = examples.select(
         array_to_vector(F.array(*features)).alias("features"), F.expr("int(churned) AS label")
@@ -94,5 +102,10 @@ def _learn_churn(examples: DataFrame, quiet_days: int) -> Column:
     model = LogisticRegression(regParam=0.001).fit(labelled)
     # The last digits depend on the order of summation, and would differ from run to run.
     weights = model.coefficients.toArray().round(4).tolist()
-    log_odds = round(model.intercept, 4) + sum(w * x for w, x in zip(weights, features))
-    return 1 / (1 + F.exp(-log_odds))
+    return round(model.intercept, 4) + sum(w * x for w, x in zip(weights, features))
+
+
+def _agrees_with_recency(customers: DataFrame, log_odds: Column) -> bool:
+    scores = customers.select(log_odds.alias("model"), F.sqrt("recency_days").alias("recency"))
+    correlation = "try_divide(covar_pop(model, recency), stddev_pop(model) * stddev_pop(recency))"
+    return (scores.selectExpr(correlation).first()[0] or 0) >= MIN_AGREEMENT

@@ -14,14 +14,16 @@ from starmart.workspace import materialize
 SEASON_PRIOR_DAYS = 3
 # No day counts for more than twice a very busy one, lest a double load be taken for a season.
 BUSY_DAY_QUANTILE = 0.99
+# One year's growth is carried forward only within these limits.
+LEAST_GROWTH, MOST_GROWTH = 0.8, 1.25
 
 
 def demand_forecast(spark: SparkSession, location: str, horizon_days: int = 28) -> DataFrame:
     """Forecast and actual units per category on the calendar's last days, learned from the rest.
 
-    The chain's daily total is its level over the last year times a weekday index times a month
-    index. Each category gets its share of that, with recent sales weighing more. Pooling the
-    indexes keeps the forecasts of small categories steady.
+    The chain's daily total is its level over the last year times its yearly growth, a weekday
+    index and a month index. Each category gets its share of that, with recent sales weighing more.
+    Pooling the indexes keeps the forecasts of small categories steady.
     """
     mart = open_snapshot(spark, location)
     days = mart.read(CALENDAR).select("data").distinct()
@@ -101,18 +103,28 @@ def price_elasticity(spark: SparkSession, location: str) -> DataFrame:
 
 def _chain_forecast(days: DataFrame) -> DataFrame:
     """The expected ``chain_units`` of each test day. The input has one row per calendar day."""
+
+    def level_of(years_ago: int) -> str:
+        return f"avg(IF(years_ago = {years_ago}, seen, NULL)) OVER ()"
+
+    def month_total(column: str) -> str:
+        total = f"sum(IF(age >= 0, {column}, 0)) OVER (PARTITION BY month(data))"
+        return f"{total} + {SEASON_PRIOR_DAYS} * level"
+
     steps = {
         "units": "IF(age >= 0, units, NULL)",
         "ceiling": f"2 * percentile(nullif(units, 0), {BUSY_DAY_QUANTILE}) OVER ()",
         "seen": "IF(units > ceiling, ceiling, units)",
-        "level": "avg(seen) OVER (PARTITION BY greatest(age, 0) DIV 365)",
+        # A partial first year joins the next, or its season would be taken for its level.
+        "whole_years": "greatest((max(age) OVER () + 30) DIV 365, 1)",
+        "years_ago": "least(greatest(age, 0) DIV 365, whole_years - 1)",
+        "level": "avg(seen) OVER (PARTITION BY years_ago)",
+        "growth": f"coalesce(try_divide({level_of(0)}, {level_of(1)}), 1)",
         "weekday": "try_divide(avg(seen) OVER (PARTITION BY weekday(data)), avg(seen) OVER ())",
         "usual": "level * coalesce(weekday, 1)",
-        "season": f"""try_divide(
-            coalesce(sum(seen) OVER (PARTITION BY month(data)), 0) + {SEASON_PRIOR_DAYS} * level,
-            sum(IF(age >= 0, usual, 0)) OVER (PARTITION BY month(data))
-                + {SEASON_PRIOR_DAYS} * level)""",
+        "season": f"try_divide({month_total('seen')}, {month_total('usual')})",
+        "chain_units": f"usual * season * least(greatest(growth, {LEAST_GROWTH}), {MOST_GROWTH})",
     }
     for name, expression in steps.items():
         days = days.withColumn(name, F.expr(expression))
-    return days.where("age < 0").selectExpr("data", "usual * season AS chain_units")
+    return days.where("age < 0").select("data", "chain_units")

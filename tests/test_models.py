@@ -139,6 +139,13 @@ def test_churn_model_does_not_see_past_the_cutoff(spark, sample_data, tmp_path):
     assert_same_rows(after, before)
 
 
+def test_churn_model_is_not_misled_by_a_misdated_load(spark, sample_data, tmp_path):
+    sql = "SELECT * REPLACE (if(sk_venda % 3 = 0, 20210302, sk_tempo) AS sk_tempo) FROM fato_vendas"
+    rows = rows_of(customer_churn_model(spark, altered_copy(sample_data, tmp_path, FACTS, sql)))
+    _, recency, churned, probability = zip(*rows)
+    assert area_under_curve(probability, churned) >= area_under_curve(recency, churned)
+
+
 def test_churn_model_falls_back_on_recency_with_few_examples(spark, odd_data):
     rows = rows_of(customer_churn_model(spark, odd_data), "recency_days", "probability")
     chances = [probability for _, probability in rows]
@@ -220,9 +227,10 @@ def test_recommendations_equal_scoring_every_product(spark, no_broadcast):
     assert_same_rows(actual, in_order(expected))
 
 
-def test_suggested_categories_beat_the_commonest_label_of_the_brand(spark, sample_data):
+def right_categories(spark, folder):
+    """The held-out products that the model gets right, and those that the brand's label does."""
     products = ask(
-        sample_data,
+        folder,
         r"""SELECT id_produto, marca,
                    nullif(lower(regexp_replace(categoria, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), '')
             FROM dim_produto ORDER BY 1""",
@@ -234,12 +242,25 @@ def test_suggested_categories_beat_the_commonest_label_of_the_brand(spark, sampl
         else:
             for group in {brand, None}:
                 labels[group][label] += 1
-    rows = rows_of(suggest_missing_category(spark, sample_data))
+    rows = rows_of(suggest_missing_category(spark, folder))
     assert [row[:2] for row in rows] == [(product, label) for product, _, label in asked]
     assert {row[2] for row in rows} <= labels[None].keys()
     guesses = {group: min(seen, key=lambda x: (-seen[x], x)) for group, seen in labels.items()}
     baseline = sum(label == guesses.get(brand, guesses[None]) for _, brand, label in asked)
-    assert sum(known == suggested for _, known, suggested in rows) > baseline
+    return sum(known == suggested for _, known, suggested in rows), baseline
+
+
+def test_suggested_categories_beat_the_commonest_label_of_the_brand(spark, sample_data):
+    model, baseline = right_categories(spark, sample_data)
+    assert model > baseline
+
+
+def test_meaningless_names_and_prices_do_not_spoil_the_suggestions(spark, sample_data, tmp_path):
+    sql = """SELECT * REPLACE (md5(sk_produto::VARCHAR) AS nome_produto,
+                               (sk_produto * 7919 % 997)::DECIMAL(15, 2) AS preco_unitario)
+             FROM dim_produto"""
+    model, baseline = right_categories(spark, altered_copy(sample_data, tmp_path, PRODUCTS, sql))
+    assert model >= baseline
 
 
 def test_suggested_category_without_clues_or_training(spark, tmp_path):
