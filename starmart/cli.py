@@ -84,7 +84,7 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
 def reload(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load sales exports so that each replaces its facts from a reload or a load --by-file."""
     kinds = [kind for kind in _kinds(options) if kind.table in (RAW_SALES, RAW_PRODUCTS)]
-    delivery = open_delivery(spark, options.exports, kinds).require_every_kind()
+    delivery = open_delivery(spark, options.exports, kinds).require_every_kind().keep(RAW_PRODUCTS)
     mart = open_snapshot(spark, options.mart)
     log_findings(load_sales_files(mart, delivery.read(RAW_SALES), delivery.read(RAW_PRODUCTS)))
 

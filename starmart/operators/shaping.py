@@ -37,18 +37,14 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def counts_as_rows(
-    rows: DataFrame, labels: Sequence[str], name: str, counts: Mapping[tuple[str, ...], Column]
+    rows: DataFrame, labels: Sequence[str], name: str, counts: Mapping[tuple[str, ...], str]
 ) -> DataFrame:
-    """Evaluate many counts in one pass and return each as a row under its labels, 0 for none."""
-    totals = rows.agg(*(count.alias(f"_{index}") for index, count in enumerate(counts.values())))
-    entries = (
-        F.struct(
-            *(F.lit(value).alias(label) for label, value in zip(labels, values)),
-            F.expr(f"CAST(coalesce(_{index}, 0) AS bigint) AS {name}"),
-        )
-        for index, values in enumerate(counts)
+    """Evaluate many SQL aggregates in one pass; return each as a row under its labels, or 0."""
+    entries = ", ".join(
+        f"{', '.join(map(repr, values))}, bigint(coalesce({count}, 0))"
+        for values, count in counts.items()
     )
-    return totals.select(F.inline(F.array(*entries)))
+    return rows.selectExpr(f"stack({len(counts)}, {entries}) AS ({', '.join(labels)}, {name})")
 
 
 def grain_label(names: Mapping[int, str]) -> Column:

@@ -113,9 +113,10 @@ def duplicate_id_conflicts(spark: SparkSession, location: str) -> DataFrame:
 def check_constraints(spark: SparkSession, location: str) -> DataFrame:
     """Count the register records that, as delivered, would break a constraint of the mart."""
     delivery = open_snapshot(spark, location)
-    places = ("cidade", "estado", "pais")
+    places, prices = ("cidade", "estado", "pais"), ("preco_unit", "custo_unit")
     records = {register: delivery.read(register) for register in REGISTERS.values()}
     records[RAW_STORES] = records[RAW_STORES].withColumns({p: trimmed(p) for p in places})
+    records[RAW_PRODUCTS] = records[RAW_PRODUCTS].withColumns({p: exceeds_money(p) for p in prices})
     rules = {
         RAW_CUSTOMERS: {
             ("nome_completo", "not_null"): nulls("nome_completo"),
@@ -124,7 +125,7 @@ def check_constraints(spark: SparkSession, location: str) -> DataFrame:
         RAW_PRODUCTS: {
             ("nome_produto", "not_null"): nulls("nome_produto"),
             **length_rules(PRODUCTS.max_lengths),
-            **{(c, "range"): F.count_if(exceeds_money(c)) for c in ("preco_unit", "custo_unit")},
+            **{(price, "range"): f"count_if({price})" for price in prices},
         },
         RAW_STORES: length_rules({place: STORES.max_lengths[place] for place in places}),
     }

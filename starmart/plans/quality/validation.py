@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.model import DIMENSIONS, FACTS, MART_TABLES, TableSource
@@ -38,8 +38,8 @@ def mart_findings(mart: TableSource) -> DataFrame:
     per_key = stack([used, *held]).groupBy("dimension", "key")
     per_key = per_key.agg(*(F.sum(name).alias(name) for name in ("facts", "bad", "members")))
 
-    def total(column: str, dimension: int, condition: str = "true") -> Column:
-        return F.expr(f"sum({column}) FILTER (WHERE dimension = {dimension} AND ({condition}))")
+    def total(column: str, dimension: int, condition: str = "true") -> str:
+        return f"sum({column}) FILTER (WHERE dimension = {dimension} AND ({condition}))"
 
     sizes = {
         **{f"rows_{table.name}": total("members", number) for number, table in numbered},
@@ -78,7 +78,7 @@ def mart_acceptance_tests(
         "negative_price_or_quantity": "preco_unitario < 0 OR qtd_vendida < 0",
         "any_orphan": " OR ".join(map(missing_flag, DIMENSIONS)),
     }
-    counts = {(name,): F.expr(f"count_if({condition})") for name, condition in conditions.items()}
+    counts = {(name,): f"count_if({condition})" for name, condition in conditions.items()}
     facts = facts_with_flags(open_snapshot(spark, location), {})
     passed = F.expr(f"IF(check_name = 'fact_volume', observed >= {min_fact_rows}, observed = 0)")
     return counts_as_rows(facts, ["check_name"], "observed", counts).withColumn("passed", passed)

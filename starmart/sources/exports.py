@@ -28,7 +28,7 @@ from starmart.operators.ordering import top_per_group
 from starmart.operators.shaping import computed_once
 from starmart.operators.sizing import on_all_cores
 from starmart.sources.filesystem import FileSystem, escape_glob
-from starmart.workspace import materialize
+from starmart.workspace import materialize, side_by_side
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -125,6 +125,7 @@ class Delivery:
     def __init__(self, lines: DataFrame, kinds: Sequence[ExportKind] = EXPORT_KINDS):
         self.kinds = tuple(kinds)
         self._lines = lines
+        self._kept: dict[Table, DataFrame] = {}
         self.files = materialize(self._find_headers(), "export-headers")
 
     def require_every_kind(self) -> "Delivery":
@@ -135,8 +136,16 @@ class Delivery:
             raise MissingExportError(f"The delivery has no file named {' or '.join(missing)}")
         return self
 
+    def keep(self, *tables: Table) -> "Delivery":
+        """Parse these tables now, for a job that reads them repeatedly or needs their real size."""
+        spark = self._lines.sparkSession
+        self._kept |= side_by_side(spark, lambda t: materialize(self.read(t), t.name), tables)
+        return self
+
     def read(self, table: Table) -> DataFrame:
         """The records of all files that feed ``table``, aligned by header name, cells as text."""
+        if table in self._kept:
+            return self._kept[table]
         (kind,) = (kind for kind in self.kinds if kind.table is table)
         places = {f"_{column}_at": kind.place_of(name) for column, name in kind.headers.items()}
         files = self.files.where(F.col("kind") == kind.name).withColumns(places)
