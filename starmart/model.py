@@ -134,6 +134,9 @@ SALE_TYPES = {
 
 FACTS = Table("fato_vendas", {"sk_venda": "bigint", **SALE_TYPES})
 
+# The keys that the lines of one visit share.
+VISIT = ("sk_cliente", "sk_loja", "sk_tempo")
+
 # Facts that have no ``sk_venda`` and are known by the position of their record.
 PRICED_SALES = Table("vendas_calculadas", {POSITION: "bigint", **SALE_TYPES})
 

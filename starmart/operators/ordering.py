@@ -10,6 +10,7 @@ from starmart.workspace import materialize
 
 # Positions nest in blocks of 2^14, those in blocks of 2^25, and 2^25 of those span 64 bits.
 BLOCK_BITS = (14, 25)
+WIDEST_BLOCK_BITS = 22
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], position: str) -> DataFrame:
@@ -64,10 +65,16 @@ def total_before(
     )
 
 
-def number_rows(rows: DataFrame, position: str, name: str, after: Column | int = 0) -> DataFrame:
-    """Number the rows ``after + 1``, ``after + 2`` and so on by their unique ``position``."""
-    number = (F.col("before") + after + 1).alias(name)
-    return total_before(rows, position, "1L").select(*rows.columns, number)
+def number_rows(
+    rows: DataFrame, position: str, name: str, after: Column | int = 0, *, block_size: int = 0
+) -> DataFrame:
+    """Number the rows ``after + 1``, ``after + 2`` and so on by their unique ``position``.
+
+    A ``block_size`` of up to four million keeps that many neighbouring positions together.
+    """
+    bits = min(max(block_size.bit_length() - 1, BLOCK_BITS[0]), WIDEST_BLOCK_BITS)
+    counted = total_before(rows, position, "1L", block_bits=(bits, *BLOCK_BITS[1:]))
+    return counted.select(*rows.columns, (F.col("before") + after + 1).alias(name))
 
 
 def exact_quantiles(

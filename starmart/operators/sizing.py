@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Below this many bytes on disk, one core is done before a shuffle would be.
 TINY_BYTES = 500_000
+# Roughly what a row of numbers takes in Parquet.
+STORED_ROW_BYTES = 16
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -21,6 +23,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jconf.numShufflePartitions()
 
 
+def rows_per_partition(stored: DataFrame) -> int:
+    """About how many rows of a stored table each task of a shuffle would get."""
+    return estimated_bytes(stored) // (STORED_ROW_BYTES * shuffle_partitions(stored.sparkSession))
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Join up input splits, which bounds the number of sketches that one task has to merge."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def on_all_cores(rows: DataFrame, position: str) -> DataFrame:
     """Deal out a small input ahead of costly parsing; a large one is left as it is.
 

@@ -14,6 +14,7 @@ from starmart.model import CALENDAR, FACTS, FILE, POSITION, PRICED_SALES, Table
 from starmart.operators.merge import unseen
 from starmart.operators.ordering import number_rows
 from starmart.operators.shaping import conform
+from starmart.operators.sizing import rows_per_partition
 from starmart.plans.transform.dimensions import calendar_of
 from starmart.plans.transform.facts import FIGURES, resolve_sales, with_measures
 from starmart.sources.snapshots import Draft, Snapshot
@@ -44,7 +45,9 @@ def add_facts(draft: Draft, facts: DataFrame, replaced_files: Iterable[str] = ()
     """
     by_file = FILE in facts.columns
     rounded = conform(facts, PRICED_SALES.extended(arquivo="string") if by_file else PRICED_SALES)
-    keyed = number_rows(rounded, POSITION, FACTS.key, after=last_fact_key(draft))
+    # A few long runs per task keep the files few, and their key and date statistics narrow.
+    run = rows_per_partition(rounded) // 4
+    keyed = number_rows(rounded, POSITION, FACTS.key, last_fact_key(draft), block_size=run)
     if by_file:
         digests = [hashlib.sha256(file.encode()).hexdigest() for file in replaced_files]
         keyed = keyed.withColumn("file_digest", F.sha2(FILE, 256))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.cells import exceeds_money, to_id, trimmed
+from starmart.functions.money import sum_totals
 from starmart.model import (
     CUSTOMERS,
     FILE,
@@ -15,11 +16,13 @@ from starmart.model import (
     RAW_STORES,
     RAW_TABLES,
     STORES,
+    TOTAL,
     Table,
     TableSource,
 )
 from starmart.operators.constraints import count_violations, length_rules, nulls, repeats
 from starmart.operators.frequent import frequent_values
+from starmart.operators.merge import unseen
 from starmart.operators.profiling import profile_tables
 from starmart.operators.shaping import stack
 from starmart.plans.transform.dimensions import REGISTERS, identified
@@ -30,6 +33,7 @@ from starmart.plans.transform.facts import (
     key_maps,
     resolve_sales,
     type_sales,
+    with_revenue,
 )
 from starmart.sources.snapshots import open_snapshot
 from starmart.workspace import new_folder
@@ -86,6 +90,30 @@ def load_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def unregistered_ids(spark: SparkSession, location: str) -> DataFrame:
+    """The ids that sales use but no register lists, with the sales and revenue that each holds up.
+
+    This is the work list for whoever keeps the registers: one new entry can recover many sales.
+    """
+    delivery = open_snapshot(spark, location)
+    sales = type_sales(delivery.read(RAW_SALES), "data_venda", *IDS, *FIGURES)
+    uses = with_revenue(sales, "receita_liquida", sql_type=TOTAL).unpivot(
+        ["data_venda", "receita_liquida"], list(IDS), "column_name", "natural_id"
+    )
+    member = ("column_name", "natural_id")
+    used = uses.groupBy(*member).agg(
+        F.count("*").alias("records"),
+        F.min("data_venda").alias("first_sale"),
+        F.max("data_venda").alias("last_sale"),
+        sum_totals("receita_liquida").alias("receita_liquida"),
+    )
+    registered = stack(
+        ids.select(F.lit(column), column).toDF(*member)
+        for column, ids in key_maps(_registered_ids(delivery)).items()
+    )
+    return unseen(used.where("natural_id IS NOT NULL"), registered, *member)
+
+
 def duplicate_id_conflicts(spark: SparkSession, location: str) -> DataFrame:
     """The ids that a register lists more than once, and in how many different versions.
 

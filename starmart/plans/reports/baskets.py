@@ -5,12 +5,10 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model import FACTS, TableSource
+from starmart.model import FACTS, VISIT, TableSource
 from starmart.operators.baskets import Baskets
 from starmart.sources.snapshots import open_snapshot
 
-VISIT = ("sk_cliente", "sk_loja", "sk_tempo")
-
 
 def product_companions(
     spark: SparkSession, location: str, size: int = 5, min_baskets: int = 2

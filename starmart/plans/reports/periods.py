@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import growth, percentage, ratio, sum_money, sum_totals
-from starmart.model import CALENDAR, PRODUCTS, TOTAL, Table
+from starmart.model import CALENDAR, PRODUCTS, TOTAL, VISIT, Table
 from starmart.operators.shaping import grain_label
+from starmart.operators.sizing import for_sketching
 from starmart.plans.star import facts_with, resummed, totals_by, totals_per_member
 from starmart.sources.snapshots import Draft, open_snapshot
 from starmart.workspace import new_folder
@@ -92,6 +93,25 @@ def monthly_growth_ytd(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def monthly_visits(spark: SparkSession, location: str) -> DataFrame:
+    """Visits per month, with their average lines and net revenue.
+
+    The other reports count sold lines, as the exports have no order number. A visit, meaning one
+    customer in one store on one day, is the nearest thing to an order.
+    """
+    facts = facts_with(open_snapshot(spark, location), {CALENDAR: MONTH}).dropna(subset=VISIT)
+    months = facts.groupBy(*MONTH).agg(
+        F.count_distinct(*VISIT).alias("visits"),
+        F.count("*").alias("fact_rows"),
+        sum_money("receita_liquida").alias("receita_liquida"),
+    )
+    return months.select(
+        "*",
+        ratio("fact_rows", "visits").alias("lines_per_visit"),
+        ratio("receita_liquida", "visits").alias("revenue_per_visit"),
+    ).orderBy(*MONTH)
+
+
 def year_over_year_growth(spark: SparkSession, location: str) -> DataFrame:
     """Each category's monthly net revenue against the same month of the year before."""
     mart = open_snapshot(spark, location)
@@ -154,7 +174,7 @@ def approx_unique_customers(
 
     One HyperLogLog sketch per month is stored at ``target``, and all figures come from those.
     """
-    facts = facts_with(open_snapshot(spark, location), {CALENDAR: MONTH})
+    facts = for_sketching(facts_with(open_snapshot(spark, location), {CALENDAR: MONTH}))
     sketches = facts.groupBy(*MONTH).agg(
         F.count("*").alias("total_pedidos"),
         F.hll_sketch_agg("sk_cliente", SKETCH_BITS).alias("sketch"),

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.money import percentage, sum_money
+from starmart.functions.money import percentage, ratio, sum_money
 from starmart.model import CALENDAR, FACTS, PRODUCTS, STORES, TOTAL
 from starmart.operators.ordering import running_totals, top_per_group
 from starmart.operators.shaping import grain_label
+from starmart.operators.sizing import for_sketching
 from starmart.plans.star import facts_with, resummed, totals_by, totals_per_member
 from starmart.sources.snapshots import open_snapshot
 
@@ -179,9 +180,45 @@ def discount_from_list_price(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def revenue_bridge(spark: SparkSession, location: str) -> DataFrame:
+    """Why each category's net revenue changed from one year to the next, in parts that add up.
+
+    For products with net sales in both years, ``volume_effect`` values the change in units at last
+    year's price, and ``price_effect`` is the rest. All other products make up ``range_effect``.
+    """
+    mart = open_snapshot(spark, location)
+    product_years = (
+        facts_with(mart, {CALENDAR: ["ano"]})
+        .groupBy("sk_produto", "ano")
+        .agg(F.sum("qtd_liquida").alias("units"), sum_money("receita_liquida").alias("revenue"))
+    )
+    # Each year's totals serve once as that year's, and once as the next year's starting point.
+    both_roles = """stack(2, ano, units, revenue, NULL, NULL, ano + 1, NULL, NULL, units, revenue)
+                    AS (ano, units, revenue, old_units, old_revenue)"""
+    figures = ("units", "revenue", "old_units", "old_revenue")
+    compared = (
+        product_years.selectExpr("sk_produto", both_roles)
+        .groupBy("sk_produto", "ano")
+        .agg(*(F.max(name).alias(name) for name in figures))
+        .join(mart.read(PRODUCTS), "sk_produto")
+    )
+    continues = F.expr("coalesce(units > 0 AND old_units > 0, false)")
+    change = F.zeroifnull("revenue") - F.zeroifnull("old_revenue")
+    volume = ratio(F.expr("old_revenue * (units - old_units)"), "old_units")
+    parts = {
+        "previous_revenue": F.col("old_revenue"),
+        "volume_effect": F.when(continues, volume).otherwise(0),
+        "price_effect": F.when(continues, change - volume).otherwise(0),
+        "range_effect": F.when(continues, 0).otherwise(change),
+        "receita_liquida": F.col("revenue"),
+    }
+    sums = (F.sum(part).cast(TOTAL).alias(name) for name, part in parts.items())
+    return compared.groupBy("categoria", "ano").agg(*sums).dropna(subset=list(parts))
+
+
 def approx_ticket_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """The estimated quartiles and upper tail of net revenue per sold line in each category."""
-    facts = facts_with(open_snapshot(spark, location), {PRODUCTS: ["categoria"]})
+    facts = for_sketching(facts_with(open_snapshot(spark, location), {PRODUCTS: ["categoria"]}))
     shares = [percentile / 100 for percentile in TICKET_PERCENTILES]
     categories = facts.groupBy("categoria").agg(
         F.count("*").alias("fact_rows"),

@@ -103,10 +103,10 @@ def with_measures(resolved: DataFrame) -> DataFrame:
     )
 
 
-def with_revenue(sales: DataFrame, *amounts: str) -> DataFrame:
+def with_revenue(sales: DataFrame, *amounts: str, sql_type: str = MONEY) -> DataFrame:
     """Typed sales with the named revenue measures in cents, for totals that need no cost."""
     exact = _zeroed(sales, *FIGURES).withColumns(revenue_measures(*map(F.col, FIGURES)))
-    return exact.withColumns({amount: cast_or_fail(amount, MONEY) for amount in amounts})
+    return exact.withColumns({amount: cast_or_fail(amount, sql_type) for amount in amounts})
 
 
 def price_sales(records: DataFrame, maps: Mapping[str, DataFrame]) -> DataFrame:

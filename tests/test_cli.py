@@ -65,8 +65,8 @@ def test_extract_stream_and_compact(spark, exports, copy, tmp_path, capsys):
     assert main(["extract", exports, records, *RENAMED]) == 0
     for name in ("raw_vendas", "raw_produtos"):
         extracted = open_snapshot(spark, records).read_as_stored(name)
-        extracted.write.parquet(str(tmp_path / "landing" / f"{name}.parquet"))
-    assert main(["stream", "facts", str(tmp_path / "landing"), copy]) == 0
+        extracted.repartition(2).write.parquet(str(tmp_path / "landing" / f"{name}.parquet"))
+    assert main(["stream", "facts", str(tmp_path / "landing"), copy, "--files-per-batch=1"]) == 0
     assert main(["maintain", copy, "--compact"]) == 0
     assert f"{copy}/fato_vendas/" in capsys.readouterr().out
     assert open_snapshot(spark, copy).read(FACTS).count() == 7 + 7

@@ -2,12 +2,13 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from datetime import date
 from itertools import product
 from statistics import mean
 
 import pytest
 
-from starmart.model import FACTS, STORES
+from starmart.model import CALENDAR, FACTS, STORES
 from starmart.plans.quality.audits import audit_sample
 from starmart.plans.quality.deliveries import approx_heavy_ids
 from starmart.plans.reports.periods import (
@@ -17,7 +18,7 @@ from starmart.plans.reports.periods import (
 )
 from starmart.plans.reports.products import TICKET_PERCENTILES, approx_ticket_quantiles
 from starmart.sources.snapshots import open_snapshot
-from tests.support import DEFINITIONS, ask, fact, in_order, rows_of, write_tables
+from tests.support import DEFINITIONS, ask, calendar_row, fact, in_order, rows_of, write_tables
 
 
 @pytest.fixture(params=["sample_data", "odd_data"])
@@ -40,6 +41,12 @@ def test_unique_customers_are_within_five_percent(spark, folder, tmp_path):
     assert rows_of(unique_customers_from(sketches), "grain", "ano", "mes") == [r[:3] for r in rows]
 
 
+def test_a_month_without_known_customers_has_none(spark, tmp_path):
+    tables = {CALENDAR: [calendar_row(date(2021, 1, 4))], FACTS: [fact(1, customer=None)]}
+    estimates = approx_unique_customers(spark, write_tables(tmp_path, tables))
+    assert rows_of(estimates, "total_pedidos", "clientes_unicos") == [(1, 0)] * 3
+
+
 def test_ticket_quantiles_lie_near_their_rank(spark, folder):
     tickets = dict(
         ask(

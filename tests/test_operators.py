@@ -59,13 +59,14 @@ def test_first_per_key_keeps_the_nulls_of_the_first_row(spark):
     assert rows_of(first_per_key(rows, ["key"], "at")) == [(1, 2, None), (2, 9, "c")]
 
 
-def test_numbering_is_dense_over_any_positions(spark):
+@pytest.mark.parametrize("block_size", [0, 10**9])
+def test_numbering_is_dense_over_any_positions(spark, block_size):
     chance = random.Random(0)
     positions = {-(2**63), 2**63 - 1, *range(-20_000, 20_000, 7)}
     positions |= {chance.randrange(-(2**63), 2**63) for _ in range(500)}
     rows = spark.createDataFrame([(position,) for position in positions], "at long").repartition(5)
     expected = [(position, number) for number, position in enumerate(sorted(positions), start=11)]
-    assert rows_of(number_rows(rows, "at", "number", after=10)) == expected
+    assert rows_of(number_rows(rows, "at", "number", after=10, block_size=block_size)) == expected
 
 
 def test_running_totals_across_ranges_and_ties(spark, setting):
