@@ -139,10 +139,8 @@ def maintain(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _kinds(options: argparse.Namespace) -> list[ExportKind]:
-    return [
-        replace(kind, prefix=getattr(options, kind.name), day_first=options.day_first)
-        for kind in EXPORT_KINDS
-    ]
+    dialect = {"day_first": options.day_first, "multiline": options.multiline}
+    return [replace(kind, prefix=getattr(options, kind.name), **dialect) for kind in EXPORT_KINDS]
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -202,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
 def _reading_options() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--day-first", action="store_true", help="read 2/1/2022 as 2 January")
+    reading.add_argument("--multiline", action="store_true", help="let quoted cells span lines")
     for kind in EXPORT_KINDS:
         about = f"what the names of the {kind.name} files start with"
         reading.add_argument(f"--{kind.name}", default=kind.prefix, metavar="PREFIX", help=about)

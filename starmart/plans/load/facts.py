@@ -5,6 +5,7 @@ have to search the stored facts for it, and the keys of replaced facts are never
 """
 
 import hashlib
+import logging
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -16,10 +17,12 @@ from starmart.operators.ordering import number_rows
 from starmart.operators.shaping import conform
 from starmart.operators.sizing import rows_per_partition
 from starmart.plans.transform.dimensions import calendar_of
-from starmart.plans.transform.facts import FIGURES, resolve_sales, with_measures
+from starmart.plans.transform.facts import FIGURES, LOADABLE, resolve_sales, with_measures
 from starmart.sources.snapshots import Draft, Snapshot
 from starmart.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 FACTS_BY_FILE = FACTS.extended(arquivo="string")
 LAST_KEY = f"last-key:{FACTS.name}"
 
@@ -34,6 +37,9 @@ def prepare_sales(
     """
     columns = ("data_venda", *FIGURES, *([FILE] if by_file else []))
     sales = materialize(resolve_sales(records, maps, *columns), "resolved-sales")
+    if log.isEnabledFor(logging.INFO):
+        kept, delivered = sales.selectExpr(f"count_if({LOADABLE})", "count(*)").first()
+        log.info("%d of %d sales have a readable date and known ids", kept, delivered)
     return {CALENDAR: new_dates(mart, sales.select("data_venda")), FACTS: with_measures(sales)}
 
 

@@ -7,6 +7,8 @@ opening lines ever meet in one task.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +27,10 @@ from starmart.model import (
 )
 from starmart.operators.lookup import lookup
 from starmart.operators.ordering import top_per_group
-from starmart.operators.shaping import computed_once
+from starmart.operators.shaping import computed_once, stack
 from starmart.operators.sizing import on_all_cores
-from starmart.sources.filesystem import FileSystem, escape_glob
+from starmart.sources.filesystem import FileSystem
+from starmart.sources.text_lines import join_quoted_lines, read_lines
 from starmart.workspace import materialize, side_by_side
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -42,7 +45,7 @@ class ExportKind:
     """How to recognise the files of one export, and the header name of each extracted column.
 
     With ``day_first``, slashed dates in the ``dates`` columns are turned around on reading, so
-    that extracted records are always month-first.
+    that extracted records are always month-first. With ``multiline``, a quoted cell may span lines.
     """
 
     name: str
@@ -54,6 +57,7 @@ class ExportKind:
     preamble_lines: int = 0
     dates: tuple[str, ...] = ()
     day_first: bool = False
+    multiline: bool = False
 
     def place_of(self, header: str) -> Column:
         """The index of ``header`` in a file's ``names``, else that of its stand-in, else null."""
@@ -160,7 +164,7 @@ class Delivery:
     ) -> DataFrame:
         """The lines that count after each header, with the columns of their row in ``files``."""
         files = (self.files if files is None else files).withColumn("width", F.array_size("names"))
-        lines = self._lines_of(kinds or self.kinds).where("trim(texto) != ''")
+        lines = self._lines.where(_is_of(kinds or self.kinds)).where("trim(texto) != ''")
         lines = on_all_cores(lines, POSITION)
         joined = lookup(lines, files.drop("names", "kind"), FILE, spread_by=POSITION, how="inner")
         return joined.where(f"{POSITION} > header_at")
@@ -177,21 +181,10 @@ class Delivery:
         fits = F.array_size(split_cells("texto")) <= F.col("width")
         return self.data_lines().where(~fits.eqNullSafe(True)).select(EXPORT_LINES.columns)
 
-    def _lines_of(self, kinds: Sequence[ExportKind]) -> DataFrame:
-        wanted = F.lit(False)
-        for kind in kinds:
-            wanted |= F.col(FILE).startswith(kind.prefix)
-        return self._lines.where(wanted)
-
-    def _per_kind(self, attribute: str) -> Column:
-        return F.coalesce(
-            *(F.when(F.col(FILE).startswith(k.prefix), getattr(k, attribute)) for k in self.kinds)
-        )
-
     def _find_headers(self) -> DataFrame:
         # Blank lines are ranked apart so that a file's very first line is among those kept: only
         # there is a byte order mark not content, and removing it may leave one more blank line.
-        lines = self._lines_of(self.kinds).withColumn("blank", F.expr("trim(texto) = ''"))
+        lines = self._lines.where(_is_of(self.kinds)).selectExpr("*", "trim(texto) = '' AS blank")
         depth = max(kind.preamble_lines for kind in self.kinds) + 2
         opening = top_per_group(lines, [FILE, "blank"], [POSITION], depth, "rank")
         unmarked = f"""transform(lines, (line, index) -> struct(
@@ -199,12 +192,13 @@ class Delivery:
             IF(index = 0, regexp_replace(line.texto, '^{BYTE_ORDER_MARK}', ''), line.texto) AS text
         ))"""
         counting = F.expr(f"filter({unmarked}, line -> trim(line.text) != '')")
+        preamble = F.coalesce(*(F.when(_is_of([k]), k.preamble_lines) for k in self.kinds))
         return (
             opening.groupBy(FILE)
             .agg(F.expr(f"sort_array(collect_list(struct({POSITION}, texto))) AS lines"))
-            .withColumn("header", F.get(counting, self._per_kind("preamble_lines")))
+            .withColumn("header", F.get(counting, preamble))
             .withColumn("names", column_names(split_cells("header.text")))
-            .withColumn("kind", self._per_kind("name"))
+            .withColumn("kind", F.coalesce(*(F.when(_is_of([k]), k.name) for k in self.kinds)))
             .selectExpr(FILE, "kind", "nvl2(names, header.at, NULL) AS header_at", "names")
         )
 
@@ -213,34 +207,18 @@ def open_delivery(
     spark: SparkSession, folder: str, kinds: Sequence[ExportKind] = EXPORT_KINDS
 ) -> Delivery:
     """The exports in ``folder``: CSV files, or the same packed as ``export_lines.parquet``."""
-    packed = f"{folder}/{EXPORT_LINES.name}.parquet"
-    if FileSystem(spark, packed).exists(packed):
-        return Delivery(spark.read.schema(EXPORT_LINES.ddl).parquet(packed), kinds)
-    return Delivery(read_lines(spark, str(folder), [kind.prefix for kind in kinds]), kinds)
-
+    files, packed = FileSystem(spark, str(folder)), f"{folder}/{EXPORT_LINES.name}.parquet"
+    if files.exists(packed):
+        lines = spark.read.schema(EXPORT_LINES.ddl).parquet(packed)
+    elif files.exists(str(folder)):
+        lines = read_lines(spark, str(folder), [kind.prefix for kind in kinds])
+    else:
+        raise MissingExportError(f"There is no folder {folder}")
+    if spanning := [kind for kind in kinds if kind.multiline]:
+        may_span = _is_of(spanning)
+        lines = stack([lines.where(~may_span), join_quoted_lines(lines.where(may_span))])
+    return Delivery(lines, kinds)
 
-def read_lines(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> DataFrame:
-    """The lines of the UTF-8 files in ``folder``, numbered from 1 over the files in name order.
 
-    Large files are read in splits. The scan is written down once, so that each line's place in
-    its split is fixed; its position then follows from the sizes of the splits before it.
-    """
-    if not FileSystem(spark, folder).exists(folder):
-        raise MissingExportError(f"There is no folder {folder}")
-    any_prefix = ",".join(map(escape_glob, prefixes))
-    text = spark.read.text(escape_glob(folder), lineSep="\n", pathGlobFilter=f"{{{any_prefix}}}*")
-    scanned = text.selectExpr(
-        f"url_decode(replace(_metadata.file_name, '+', '%2B')) AS {FILE}",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS place",
-        "IF(endswith(value, chr(13)), left(value, length(value) - 1), value) AS texto",
-    )
-    scanned = materialize(scanned, "export-lines")
-    splits = scanned.groupBy(FILE, "split").agg(
-        F.count("*").alias("size"), F.max("place").alias("last")
-    )
-    # This window has one row per input split.
-    shift = f"sum(size) OVER (ORDER BY {FILE}, split) - last AS shift"
-    shifts = materialize(splits.selectExpr(FILE, "split", shift), "export-splits")
-    placed = lookup(scanned, shifts, (FILE, "split"), spread_by="place", how="inner")
-    return placed.selectExpr(f"place + shift AS {POSITION}", FILE, "texto")
+def _is_of(kinds: Sequence[ExportKind]) -> Column:
+    return reduce(or_, (F.col(FILE).startswith(kind.prefix) for kind in kinds))

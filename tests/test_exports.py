@@ -1,13 +1,17 @@
 """Reading real CSV files. The damaged lines are made up for the tests."""
 
+import csv
 import gzip
+import random
+from dataclasses import replace
 
 import pytest
 
 from starmart.plans.extract.inference import infer_export_schema
 from starmart.plans.extract.inspection import check_export_files, drop_blank_structure
 from starmart.plans.extract.scans import csv_scan, csv_scan_header_offset
-from starmart.sources.exports import MissingExportError, read_lines
+from starmart.sources.exports import CUSTOMER_EXPORT, MissingExportError, open_delivery
+from starmart.sources.text_lines import read_lines
 from tests.hand_worked import write_exports
 from tests.support import rows_of
 
@@ -17,6 +21,7 @@ def test_lines_keep_their_order_across_splits(spark, tmp_path, setting):
     long_file = [f"{number},ação\r{'x' * (number % 9)}." for number in range(3000)]
     files = {"vendas b+c%.csv": "\r\n".join(long_file), "vendas a.csv": "1\n\n2\n", "other": "3"}
     write_exports(tmp_path, files)
+    write_exports(tmp_path / "vendas antigas", {"vendas.csv": "not part of the delivery"})
     (tmp_path / "vendas d.csv.gz").write_bytes(gzip.compress(b"4\n"))
     expected = [
         *(("vendas a.csv", line) for line in ("1", "", "2")),
@@ -40,6 +45,20 @@ def test_files_are_aligned_by_their_own_header(spark, tmp_path):
     ]
 
 
+def test_cells_with_line_breaks_survive_a_round_trip(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "3000")
+    chance = random.Random(0)
+    records = [
+        tuple("".join(chance.choices('ab,"\n ', k=chance.randint(1, 5))) for _ in range(4))
+        for _ in range(500)
+    ]
+    with open(tmp_path / "clientes.csv", "w", newline="") as file:
+        csv.writer(file).writerows([CUSTOMER_EXPORT.headers.values(), *records])
+    kind = replace(CUSTOMER_EXPORT, multiline=True)
+    found = rows_of(open_delivery(spark, tmp_path, [kind]).read(kind.table))
+    assert [row[2:] for row in found] == records
+
+
 def test_the_city_column_wins_over_its_stand_in_even_where_it_is_null(spark, tmp_path):
     files = {
         "lojas_1.csv": "a\n\n,\nb\nId Loja,Localidade,Cidade\n1,Grande Recife,\n",
