@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.sizing import shuffle_partitions
+
 
 def one_edit_links(rows: DataFrame, node: str, text: str, *, within: Sequence[str]) -> DataFrame:
     """Links ``(node, other)`` that connect the rows of a group whose texts are one edit apart.
@@ -15,7 +17,8 @@ def one_edit_links(rows: DataFrame, node: str, text: str, *, within: Sequence[st
     least of them. That keeps every connection with work linear in the rows, and the alphabet
     bounds how many texts can share a cut.
     """
-    cuts = _with_a_shared_half(rows, node, text, within).selectExpr(
+    likely = _with_a_shared_half(rows, node, text, within)
+    cuts = likely.repartition(shuffle_partitions(rows.sparkSession), node).selectExpr(
         *within, node, text, f"explode(sequence(0, 2 * length({text}))) AS step"
     )
     # Even steps cut between code points and odd steps hide one. The digest keeps long texts small.

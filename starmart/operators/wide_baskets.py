@@ -5,7 +5,7 @@ by joins. They propose new ones only where an upper bound shows that these could
 nothing is lost (prefix filtering; Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007).
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import lookup
@@ -14,6 +14,11 @@ from starmart.operators.shaping import stack
 from starmart.operators.sizing import shuffle_partitions
 from starmart.workspace import materialize
 
+# The count that a pair needs to match its anchor's bar: one more if it would lose the tie.
+NEEDED = "(bar + IF(item > bar_item, 1, 0))"
+# Searching baskets multiplies the rows, so it is cut into more tasks than other steps.
+SEARCH_TASKS_PER_PARTITION = 8
+
 
 def best_per_anchor(counts: DataFrame, size: int) -> DataFrame:
     return top_per_group(counts, ["anchor"], [F.desc("shared"), "item"], size, "rank")
@@ -57,15 +62,29 @@ def contenders(counts: DataFrame, wide: DataFrame, size: int, min_shared: int) -
 
     known = lookup(counts, bars, "anchor", spread_by="item")
     known = lookup(known, items.drop("basket_set"), "item", spread_by="anchor")
-    at_most = F.expr("shared + least(anchor_reach, coalesce(item_reach, 0))")
-    known = known.where(F.isnull("anchor_reach") | _reaches_bar(at_most))
+    at_most = "shared + least(anchor_reach, coalesce(item_reach, 0))"
+    known = known.where(f"anchor_reach IS NULL OR {at_most} >= {NEEDED}")
+    return _in_full(stack([known, _strangers(wide, items, bars, size)]), wide)
+
 
+def _strangers(wide: DataFrame, items: DataFrame, bars: DataFrame, size: int) -> DataFrame:
+    """The pairs that could reach their anchor's bar in wide baskets alone.
+
+    Such a pair still meets when the anchor's ``bar - 1`` widest baskets are skipped. Skipping a
+    quarter fewer makes it meet several times, which rules out most chance meetings.
+    """
     # Of the items that lie in the very same wide baskets, only the smallest few can win a tie.
     leaders = top_per_group(items, ["basket_set"], ["item"], size + 1, "rank")
     partners = wide.join(leaders, "item").select("basket", "item", "item_reach")
     anchors = _with_reach(wide.withColumnRenamed("item", "anchor")).join(bars, "anchor")
-    met = _meetings(anchors.where("reach >= bar"), materialize(partners, "partners"))
-    return _in_full(stack([known, met.where(_reaches_bar(F.least("reach", "item_reach")))]), wide)
+    searched = anchors.withColumn("skipped", F.expr("bar - 1 - bar DIV 4")).where("reach > skipped")
+    return (
+        _meetings(searched, materialize(partners, "partners"))
+        .where(f"least(anchor_reach, item_reach) >= {NEEDED}")
+        .groupBy("anchor", "item")
+        .agg(F.expr(f"count(*) >= max({NEEDED} - skipped) AS may_qualify"))
+        .where("may_qualify")
+    )
 
 
 def _bars(
@@ -88,11 +107,6 @@ def _bars(
     )
 
 
-def _reaches_bar(at_most: Column) -> Column:
-    wins_a_tie = F.expr("bar_item IS NULL OR item <= bar_item")
-    return (at_most > F.col("bar")) | ((at_most == F.col("bar")) & wins_a_tie)
-
-
 def _with_reach(anchors: DataFrame) -> DataFrame:
     """Add ``reach``: the most wide baskets that an item first met here can share with the anchor.
 
@@ -104,7 +118,8 @@ def _with_reach(anchors: DataFrame) -> DataFrame:
 
 def _meetings(anchors: DataFrame, partners: DataFrame) -> DataFrame:
     """The partners in the given baskets of each anchor, with the anchors dealt over all tasks."""
-    dealt = anchors.repartition(shuffle_partitions(anchors.sparkSession), "anchor", "basket")
+    tasks = SEARCH_TASKS_PER_PARTITION * shuffle_partitions(anchors.sparkSession)
+    dealt = anchors.repartition(tasks, "anchor")
     return lookup(dealt, partners, "basket", spread_by="anchor", how="inner")
 
 
