@@ -4,9 +4,8 @@ The greatest ``sk_venda`` ever given is published with each load. The next load
 have to search the stored facts for it, and the keys of replaced facts are never given again.
 """
 
-import hashlib
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +23,8 @@ from starmart.workspace import materialize
 log = logging.getLogger(__name__)
 
 FACTS_BY_FILE = FACTS.extended(arquivo="string")
+# File names can be anything, so the folder of a file's facts is named by a hash.
+FILE_PART = f"xxhash64({FILE})"
 LAST_KEY = f"last-key:{FACTS.name}"
 
 
@@ -43,11 +44,11 @@ def prepare_sales(
     return {CALENDAR: new_dates(mart, sales.select("data_venda")), FACTS: with_measures(sales)}
 
 
-def add_facts(draft: Draft, facts: DataFrame, replaced_files: Iterable[str] = ()) -> None:
+def add_facts(draft: Draft, facts: DataFrame, replacing: DataFrame | None = None) -> None:
     """Write prepared facts, continuing ``sk_venda`` without gaps in order of position.
 
-    Facts that know their file go to a folder per file, and take the place of what was stored that
-    way for ``replaced_files``. File names can be anything, so the folders are named by a digest.
+    Facts that know their file go to a folder per file. They then take the place of what was stored
+    that way for the files that the records in ``replacing`` came in.
     """
     by_file = FILE in facts.columns
     rounded = conform(facts, PRICED_SALES.extended(arquivo="string") if by_file else PRICED_SALES)
@@ -55,9 +56,9 @@ def add_facts(draft: Draft, facts: DataFrame, replaced_files: Iterable[str] = ()
     run = rows_per_partition(rounded) // 4
     keyed = number_rows(rounded, POSITION, FACTS.key, last_fact_key(draft), block_size=run)
     if by_file:
-        digests = [hashlib.sha256(file.encode()).hexdigest() for file in replaced_files]
-        keyed = keyed.withColumn("file_digest", F.sha2(FILE, 256))
-        written = draft.replace_parts(FACTS_BY_FILE, keyed, "file_digest", digests)
+        replaced = [] if replacing is None else _file_parts(replacing)
+        keyed = keyed.withColumn("file", F.expr(FILE_PART))
+        written = draft.replace_parts(FACTS_BY_FILE, keyed, "file", replaced)
     else:
         written = draft.append(FACTS, keyed)
     record_fact_keys(draft, written)
@@ -81,5 +82,9 @@ def new_dates(mart: Snapshot, days: DataFrame) -> DataFrame:
     return unseen(calendar_of(days), mart.read_or_empty(CALENDAR), CALENDAR.key)
 
 
+def _file_parts(records: DataFrame) -> list[int]:
+    return records.select(FILE).distinct().selectExpr(f"collect_list({FILE_PART})").first()[0]
+
+
 def _greatest_key(facts: DataFrame, default: int) -> int:
     return facts.agg(F.coalesce(F.max(FACTS.key), F.lit(default))).first()[0]

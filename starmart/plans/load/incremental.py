@@ -45,7 +45,7 @@ STORE_MONTHS = Table(
 
 def append_sales(mart: Snapshot, sales_records: DataFrame, product_records: DataFrame) -> Snapshot:
     """Append the facts of further sales, such as corrected rejects. Equal rows are all kept."""
-    return _load_sales(mart, sales_records, product_records, replaced_files=[])
+    return _load_sales(mart, sales_records, product_records, by_file=False)
 
 
 def load_sales_files(
@@ -55,8 +55,7 @@ def load_sales_files(
 
     Each file's facts have a folder of their own, so other files' facts are not touched.
     """
-    files = sales_records.select(FILE).distinct().agg(F.collect_list(FILE)).first()[0]
-    return _load_sales(mart, sales_records, product_records, replaced_files=files)
+    return _load_sales(mart, sales_records, product_records, by_file=True)
 
 
 def load_fact_append(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -128,13 +127,13 @@ def monthly_summary_merge(
 
 @scratch_scope()
 def _load_sales(
-    mart: Snapshot, sales_records: DataFrame, product_records: DataFrame, replaced_files: list[str]
+    mart: Snapshot, sales_records: DataFrame, product_records: DataFrame, *, by_file: bool
 ) -> Snapshot:
     maps = key_maps(stored_members(mart), product_records)
-    pending = prepare_sales(mart, sales_records, maps, by_file=bool(replaced_files))
+    pending = prepare_sales(mart, sales_records, maps, by_file=by_file)
     draft = Draft(mart)
     draft.append(CALENDAR, pending[CALENDAR])
-    add_facts(draft, pending[FACTS], replaced_files)
+    add_facts(draft, pending[FACTS], replacing=sales_records)
     return draft.publish()
 
 

@@ -94,11 +94,11 @@ class Draft:
         return self.append(table, rows)
 
     def replace_parts(
-        self, table: Table, rows: DataFrame, column: str, parts: Iterable[str]
+        self, table: Table, rows: DataFrame, column: str, parts: Iterable[str | int]
     ) -> DataFrame:
         """Swap the named parts of a table for ``rows``, and leave its other files alone.
 
-        ``column`` is an extra column of ``rows`` that gives each row's part in letters and digits.
+        ``column`` is an extra column of ``rows`` that gives each row's part as a number or a word.
         A part that is named but has no rows ends up empty. Returns the rows as written.
         """
         folder = self._unused_folder(table)
