@@ -45,12 +45,15 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Make a new file appear whole. Raises ``FileExistsError`` if the name is taken."""
         final = self._path(path)
         pending = self._path(final.getParent(), f".pending-{uuid.uuid4().hex}")
         stream = self._fs.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         with _CLAIMING_A_NAME:
