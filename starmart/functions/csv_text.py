@@ -48,6 +48,11 @@ def split_cells(line: str) -> Column:
         END""")
 
 
+def ends_inside_quotes(line: str) -> Column:
+    """Whether a line is whole cells followed by a quoted one that is still open."""
+    return F.expr(line).rlike(rf'^\uFEFF?+(?:(?>{_CELL}),)*+"(?:[^"]++|"")*+\z')
+
+
 def cell_value(cell: str) -> Column:
     """The text of the cell that the SQL expression ``cell`` gives, or null for a null token."""
     return F.expr(cell_value_sql(cell))

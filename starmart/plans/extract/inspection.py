@@ -1,11 +1,11 @@
 """What a delivery holds and what is wrong with it, found out before anything is loaded."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.csv_text import cell_value, cell_value_sql
 from starmart.model import EXPORT_LINES, FILE, POSITION
-from starmart.sources.exports import ExportKind, open_delivery
+from starmart.sources.exports import open_delivery
 from starmart.workspace import new_folder
 
 
@@ -53,7 +53,8 @@ def check_export_files(
         delivery.files.join(lines, FILE, "left")
         .join(malformed, FILE, "left")
         .fillna(0, ["lines", "malformed_lines"])
-        .withColumn("missing_columns", F.coalesce(*map(_missing_columns, delivery.kinds)))
+        .join(delivery.missing_columns(), FILE)
+        .withColumn("missing_columns", F.array_join("missing", "|"))
         .selectExpr(
             FILE,
             "kind",
@@ -106,10 +107,3 @@ def drop_blank_structure(spark: SparkSession, folder: str, target: str | None =
         "coalesce(kept, 0) AS kept_records",
         "coalesce(blank, 0) AS blank_records",
     )
-
-
-def _missing_columns(kind: ExportKind) -> Column:
-    """For the files of ``kind``, the required header names that they lack; null for others."""
-    required = (name for name in kind.headers.values() if name not in kind.optional)
-    missing = (F.when(kind.place_of(name).isNull(), name) for name in required)
-    return F.when(F.col("kind") == kind.name, F.concat_ws("|", *missing))

@@ -30,7 +30,8 @@ from starmart.operators.ordering import top_per_group
 from starmart.operators.shaping import computed_once, stack
 from starmart.operators.sizing import on_all_cores
 from starmart.sources.filesystem import FileSystem
-from starmart.sources.text_lines import join_quoted_lines, read_lines
+from starmart.sources.quoted_lines import join_quoted_lines
+from starmart.sources.text_lines import read_lines
 from starmart.workspace import materialize, side_by_side
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -40,6 +41,16 @@ class MissingExportError(FileNotFoundError):
     """A delivery has no file of a kind that the job needs."""
 
 
+class IncompleteDeliveryError(MissingExportError):
+    """Files of a delivery lack required ``columns``, or it has no file of some ``kinds``."""
+
+    def __init__(self, columns: Mapping[str, Sequence[str]], kinds: Sequence[str]):
+        self.columns, self.kinds = columns, kinds
+        faults = [f"{file} lacks {', '.join(names)}" for file, names in columns.items()]
+        faults += [f"there is no {kind} file" for kind in kinds]
+        super().__init__(f"The delivery was refused: {'; '.join(faults)}")
+
+
 @dataclass(frozen=True)
 class ExportKind:
     """How to recognise the files of one export, and the header name of each extracted column.
@@ -65,6 +76,12 @@ class ExportKind:
         found = (F.nullifzero(F.array_position("names", name)) for name in dict.fromkeys(accepted))
         return F.coalesce(*found).cast("int") - 1
 
+    def missing_headers(self) -> Column:
+        """The required names that a file's ``names`` lack; null for a file of another ``kind``."""
+        required = (name for name in self.headers.values() if name not in self.optional)
+        missing = (F.when(self.place_of(name).isNull(), name) for name in required)
+        return F.when(F.col("kind") == self.name, F.array_compact(F.array(*missing)))
+
 
 # The header names are spelled exactly as the spreadsheets spell them.
 CUSTOMER_EXPORT = ExportKind(
@@ -123,7 +140,7 @@ class Delivery:
     """The exports of the given kinds among ``lines`` (``ordem``, ``arquivo``, ``texto``).
 
     ``files`` has a row per export: ``arquivo``, ``kind``, the position ``header_at`` of its header
-    and its column ``names``. The last two are null for a file without a readable header.
+    and its column ``names``, which are null for a file without a readable header.
     """
 
     def __init__(self, lines: DataFrame, kinds: Sequence[ExportKind] = EXPORT_KINDS):
@@ -134,12 +151,25 @@ class Delivery:
 
     def require_every_kind(self) -> "Delivery":
         """Raise ``MissingExportError`` unless there is a file of each kind."""
-        present = self.files.agg(F.collect_set("kind")).first()[0]
-        missing = [f"{kind.prefix}*" for kind in self.kinds if kind.name not in present]
-        if missing:
+        if missing := [f"{kind.prefix}*" for kind in self._absent_kinds()]:
             raise MissingExportError(f"The delivery has no file named {' or '.join(missing)}")
         return self
 
+    def require(self, every_column: bool) -> "Delivery":
+        """Require every kind, and perhaps that no file lacks a column that is not optional."""
+        if not every_column:
+            return self.require_every_kind()
+        columns = dict(self.missing_columns().where("size(missing) > 0").orderBy(FILE).collect())
+        kinds = [kind.name for kind in self._absent_kinds()]
+        if columns or kinds:
+            raise IncompleteDeliveryError(columns, kinds)
+        return self
+
+    def missing_columns(self) -> DataFrame:
+        """Each file with the required header names that are ``missing`` from it."""
+        missing = F.coalesce(*(kind.missing_headers() for kind in self.kinds))
+        return self.files.select(FILE, missing.alias("missing"))
+
     def keep(self, *tables: Table) -> "Delivery":
         """Parse these tables now, for a job that reads them repeatedly or needs their real size."""
         spark = self._lines.sparkSession
@@ -167,7 +197,7 @@ class Delivery:
         lines = self._lines.where(_is_of(kinds or self.kinds)).where("trim(texto) != ''")
         lines = on_all_cores(lines, POSITION)
         joined = lookup(lines, files.drop("names", "kind"), FILE, spread_by=POSITION, how="inner")
-        return joined.where(f"{POSITION} > header_at")
+        return joined.where(f"{POSITION} > header_at AND width IS NOT NULL")
 
     def records(
         self, files: DataFrame | None = None, kinds: Sequence[ExportKind] = ()
@@ -181,6 +211,10 @@ class Delivery:
         fits = F.array_size(split_cells("texto")) <= F.col("width")
         return self.data_lines().where(~fits.eqNullSafe(True)).select(EXPORT_LINES.columns)
 
+    def _absent_kinds(self) -> list[ExportKind]:
+        present = self.files.agg(F.collect_set("kind")).first()[0]
+        return [kind for kind in self.kinds if kind.name not in present]
+
     def _find_headers(self) -> DataFrame:
         # Blank lines are ranked apart so that a file's very first line is among those kept: only
         # there is a byte order mark not content, and removing it may leave one more blank line.
@@ -199,7 +233,7 @@ class Delivery:
             .withColumn("header", F.get(counting, preamble))
             .withColumn("names", column_names(split_cells("header.text")))
             .withColumn("kind", F.coalesce(*(F.when(_is_of([k]), k.name) for k in self.kinds)))
-            .selectExpr(FILE, "kind", "nvl2(names, header.at, NULL) AS header_at", "names")
+            .selectExpr(FILE, "kind", "header.at AS header_at", "names")
         )
 
 

@@ -7,14 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.model import FILE, POSITION
 from starmart.operators.lookup import lookup
-from starmart.operators.ordering import total_before
-from starmart.operators.shaping import stack
 from starmart.sources.filesystem import escape_glob
 from starmart.workspace import materialize
 
-# A quote that is not closed within this many lines is a stray one, and joins no lines.
-LONGEST_RECORD_LINES = 1000
-
 
 def read_lines(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> DataFrame:
     """The lines of the UTF-8 files in ``folder``, numbered from 1 over the files in name order.
@@ -39,28 +34,3 @@ def read_lines(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> Dat
     shifts = materialize(splits.selectExpr(FILE, "split", shift), "export-splits")
     placed = lookup(scanned, shifts, (FILE, "split"), spread_by="place", how="inner")
     return placed.selectExpr(f"place + shift AS {POSITION}", FILE, "texto")
-
-
-def join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Make one line of each record that a line break inside a quoted cell has split.
-
-    Where every cell with a quote is itself quoted, as spreadsheets write them, such a record runs
-    from one line with an odd number of quotes to the next. Only those few lines are numbered.
-    """
-    odd = lines.where("""(length(texto) - length(replace(texto, '"'))) % 2 = 1""")
-    odd = materialize(odd.select(FILE, POSITION), "odd-quotes")
-    spans = (
-        total_before(odd, POSITION, "1L", by=[FILE])
-        .groupBy(FILE, F.expr("before DIV 2"))
-        .agg(F.min(POSITION).alias("opens"), F.max(POSITION).alias("closes"))
-        .where(f"closes - opens < {LONGEST_RECORD_LINES}")
-    )
-    parts = spans.selectExpr("opens", f"explode(sequence(opens, closes)) AS {POSITION}")
-    parts = materialize(parts, "split-records")
-    in_order = f"sort_array(collect_list(struct({POSITION}, texto))).texto"
-    joined = (
-        lines.join(parts, POSITION)
-        .groupBy(FILE, "opens")
-        .agg(F.expr(f"array_join({in_order}, chr(10)) AS texto"))
-    )
-    return stack([lines.join(parts, POSITION, "anti"), joined.withColumnRenamed("opens", POSITION)])

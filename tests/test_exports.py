@@ -7,10 +7,12 @@ from dataclasses import replace
 
 import pytest
 
+from starmart.model import EXPORT_LINES
 from starmart.plans.extract.inference import infer_export_schema
 from starmart.plans.extract.inspection import check_export_files, drop_blank_structure
 from starmart.plans.extract.scans import csv_scan, csv_scan_header_offset
 from starmart.sources.exports import CUSTOMER_EXPORT, MissingExportError, open_delivery
+from starmart.sources.quoted_lines import UnclosedQuoteError, join_quoted_lines
 from starmart.sources.text_lines import read_lines
 from tests.hand_worked import write_exports
 from tests.support import rows_of
@@ -59,6 +61,42 @@ def test_cells_with_line_breaks_survive_a_round_trip(spark, tmp_path, setting):
     assert [row[2:] for row in found] == records
 
 
+def multiline_names(spark, folder, lines):
+    write_exports(folder, {"clientes.csv": "\n".join(["Id Cliente,Nome Completo", *lines])})
+    kind = replace(CUSTOMER_EXPORT, multiline=True)
+    return [row[3] for row in rows_of(open_delivery(spark, folder, [kind]).read(kind.table))]
+
+
+def test_a_quote_inside_an_unquoted_cell_joins_no_lines(spark, tmp_path):
+    names = ['Monitor 24"' if number in (50, 441) else "Cabo" for number in range(500)]
+    assert multiline_names(spark, tmp_path, [f"1,{name}" for name in names]) == names
+
+
+def test_a_cell_may_have_any_number_of_lines(spark, tmp_path):
+    cell = "\n".join(['2,a "b"'] * 20_000)
+    quoted = cell.replace('"', '""')
+    assert multiline_names(spark, tmp_path, [f'1,"{quoted}"', "3,Bia"]) == [cell, "Bia"]
+
+
+@pytest.mark.parametrize("rest", [["3,Bia"], ["3,Bia", '4,"Davi"']])
+def test_a_quote_that_is_never_closed_is_an_error(spark, tmp_path, rest):
+    with pytest.raises(UnclosedQuoteError, match="Line 3 of clientes.csv"):
+        multiline_names(spark, tmp_path, ["1,Ana", '2,"Eva', *rest])
+
+
+def test_quoted_lines_join_across_blocks_and_not_across_files(spark):
+    chance, lines, expected = random.Random(1), [], []
+    cells = ["a", 'b"', '"c"', '"\n"', '"d\n""e"",\n,"', '""', '"""\n\n"""']
+    for file, start in (("a", -700), ("b", 2**14 - 700), ("c", 2**39 - 700)):
+        for _ in range(400):
+            record = ",".join(chance.choices(cells, k=3))
+            expected.append((start, file, record))
+            lines += [(at, file, line) for at, line in enumerate(record.split("\n"), start)]
+            start = lines[-1][0] + 1
+    joined = join_quoted_lines(spark.createDataFrame(lines, EXPORT_LINES.ddl))
+    assert rows_of(joined, *EXPORT_LINES.columns) == expected
+
+
 def test_the_city_column_wins_over_its_stand_in_even_where_it_is_null(spark, tmp_path):
     files = {
         "lojas_1.csv": "a\n\n,\nb\nId Loja,Localidade,Cidade\n1,Grande Recife,\n",
