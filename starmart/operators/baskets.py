@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from starmart.operators.lookup import lookup
 from starmart.operators.shaping import stack
-from starmart.operators.wide_baskets import add_hits, best_per_anchor, contenders, extension_hits
+from starmart.operators.wide_baskets import (
+    add_hits,
+    best_per_anchor,
+    contenders,
+    extension_hits,
+    with_chunks,
+)
 from starmart.workspace import materialize
 
 ORDINARY_LINES = 256
@@ -33,7 +39,8 @@ class Baskets:
         self.count, widest = sizes.agg(F.count("*"), F.max("width")).first()
         self._wide = None
         if self.count and widest > ordinary_lines:
-            self._wide = materialize(sizes.where(F.col("width") > ordinary_lines), "wide-baskets")
+            wide = materialize(sizes.where(F.col("width") > ordinary_lines), "wide-baskets")
+            self._wide = materialize(with_chunks(wide), "chunks")
 
     def top_companions(self, size: int, min_shared: int) -> DataFrame:
         """Each ``anchor``'s items with the most ``shared`` baskets, ties to the smaller item.
@@ -44,10 +51,11 @@ class Baskets:
         held = _next_items(ordinary).withColumnRenamed("item", "anchor")
         both_ways = "stack(2, anchor, item, item, anchor) AS (anchor, item)"
         pairs = _counted(_next_items(held)).selectExpr(both_ways, "shared")
+        held = held.selectExpr("anchor", "1 AS baskets")
         if wide is not None:
             pairs = contenders(materialize(pairs, "pairs"), wide, size, min_shared)
-            held = stack([held, wide.selectExpr("item AS anchor")])
-        totals = materialize(held.groupBy("anchor").count(), "item-baskets")
+            held = stack([held, wide.selectExpr("item AS anchor", "bit_count(bits) AS baskets")])
+        totals = materialize(held.groupBy("anchor").sum("baskets"), "item-baskets")
         best = best_per_anchor(pairs.where(F.col("shared") >= min_shared), size)
         best = best.join(totals.toDF("anchor", "anchor_baskets"), "anchor")
         return lookup(best, totals.toDF("item", "item_baskets"), "item", spread_by="anchor")
@@ -69,20 +77,21 @@ class Baskets:
                 counts = add_hits(counts, hits)
             frequent = materialize(counts.where(F.col("shared") >= min_shared), "frequent-sets")
             levels.append(_extended(frequent))
-            in_ordinary = _extended(_among(grown, frequent))
+            in_ordinary = _extended(_among(grown, frequent, "basket"))
             if wide is not None:
-                in_wide = _extended(_among(hits, frequent))
+                in_wide = _extended(_among(hits, frequent, "chunk"))
         return stack(levels).withColumnRenamed("anchor", "items")
 
     def _contents(self, min_lines: int) -> tuple[DataFrame, DataFrame | None]:
-        """Ordinary baskets as sorted arrays and wide ones as rows, without the too rare items."""
+        """Ordinary baskets as sorted arrays and wide ones as bits, without the too rare items."""
         common = self._lines.groupBy("item").count().where(F.col("count") >= min_lines)
         common = materialize(common.select("item"), "common-items")
         lines, wide = lookup(self._lines, common, "item", spread_by="line", how="semi"), None
         if self._wide is not None:
             lines = lookup(lines, self._wide, self._key, spread_by="line")
-            members = lines.where("basket IS NOT NULL").select("basket", "width", "item").distinct()
-            lines, wide = lines.where("basket IS NULL"), materialize(members, "wide-items")
+            members = lines.where("chunk IS NOT NULL").groupBy("chunk", "item")
+            wide = materialize(members.agg(F.bit_or("bits").alias("bits")), "wide-items")
+            lines = lines.where("chunk IS NULL")
         ordinary = lines.groupBy(*self._key).agg(
             F.expr("min(line) AS basket"), F.expr("sort_array(collect_set(item)) AS items")
         )
@@ -99,8 +108,8 @@ def _counted(occurrences: DataFrame) -> DataFrame:
     return occurrences.groupBy("anchor", "item").agg(F.count("*").alias("shared"))
 
 
-def _among(occurrences: DataFrame, pairs: DataFrame) -> DataFrame:
-    return lookup(occurrences, pairs, ("anchor", "item"), spread_by="basket", how="semi")
+def _among(occurrences: DataFrame, pairs: DataFrame, place: str) -> DataFrame:
+    return lookup(occurrences, pairs, ("anchor", "item"), spread_by=place, how="semi")
 
 
 def _as_sets(occurrences: DataFrame) -> DataFrame:

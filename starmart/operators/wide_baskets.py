@@ -1,15 +1,18 @@
 """What baskets that are too wide to enumerate add to the counts of the ordinary ones.
 
-Wide baskets are rows of ``basket``, ``width`` and ``item``. Mostly they just confirm candidates,
-by joins. They propose new ones only where an upper bound shows that these could still qualify, so
-nothing is lost (prefix filtering; Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007).
+Wide baskets of similar width are put in chunks of 64. An item, or a set of items, has a row per
+``chunk`` with the ``bits`` of its baskets there, so one AND counts a pair in 64 baskets at once.
+
+Mostly they just confirm candidates. They propose new ones only where an upper bound shows that
+these could still qualify, so nothing is lost (prefix filtering; Bayardo et al., "Scaling Up All
+Pairs Similarity Search", 2007).
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import lookup
-from starmart.operators.ordering import top_per_group
+from starmart.operators.ordering import top_per_group, total_before
 from starmart.operators.shaping import stack
 from starmart.operators.sizing import shuffle_partitions
 from starmart.workspace import materialize
@@ -18,6 +21,18 @@ from starmart.workspace import materialize
 NEEDED = "(bar + IF(item > bar_item, 1, 0))"
 # Searching baskets multiplies the rows, so it is cut into more tasks than other steps.
 SEARCH_TASKS_PER_PARTITION = 8
+# The high bits of a chunk's number are its baskets' class, the binary logarithm of their width.
+CLASS_SHIFT = 48
+
+
+def with_chunks(baskets: DataFrame) -> DataFrame:
+    """Replace each unique ``basket`` number and its ``width`` by a ``chunk`` and ``bits``."""
+    classed = baskets.withColumn("class", F.floor(F.log2("width")))
+    return total_before(classed, "basket", "1L", by=["class"]).selectExpr(
+        "* EXCEPT (basket, width, class, before, overall)",
+        f"shiftleft(class, {CLASS_SHIFT}) + before DIV 64 AS chunk",
+        "shiftleft(1L, int(before % 64)) AS bits",
+    )
 
 
 def best_per_anchor(counts: DataFrame, size: int) -> DataFrame:
@@ -25,8 +40,8 @@ def best_per_anchor(counts: DataFrame, size: int) -> DataFrame:
 
 
 def add_hits(counts: DataFrame, hits: DataFrame) -> DataFrame:
-    """Raise each pair's count by one for each of its rows in ``hits``."""
-    both = stack([counts, hits.selectExpr("anchor", "item", "1L AS shared")])
+    """Raise each pair's count by the baskets in the ``bits`` of its rows in ``hits``."""
+    both = stack([counts, hits.selectExpr("anchor", "item", "bit_count(bits) AS shared")])
     return both.groupBy("anchor", "item").agg(F.sum("shared").alias("shared"))
 
 
@@ -35,16 +50,16 @@ def extension_hits(
 ) -> DataFrame:
     """The wide baskets of each set that adds a greater item to an anchor and may be frequent.
 
-    ``counts`` are those of the ordinary baskets, and ``anchors`` lists each anchor's wide baskets.
+    ``counts`` are those of the ordinary baskets, and ``anchors`` has each anchor's wide baskets.
     """
-    anchors = materialize(_with_reach(anchors), "wide-anchors")
-    reach = anchors.groupBy("anchor").agg(F.max("reach").alias("reach"))
+    anchors = materialize(anchors, "wide-anchors")
+    reach = anchors.groupBy("anchor").agg(F.expr("sum(bit_count(bits)) AS reach"))
     known = lookup(counts, reach, "anchor", spread_by="item", how="inner")
     known = known.where(F.col("shared") + F.col("reach") >= min_shared)
-    met = _meetings(anchors.where(F.col("reach") >= min_shared), wide.drop("width"))
-    candidates = stack([known, met.where("item > array_max(anchor)")]).select("anchor", "item")
-    hits = _confirmed(materialize(candidates.distinct(), "candidates"), anchors.drop("reach"), wide)
-    return materialize(hits, "wide-hits")
+    barred = anchors.selectExpr("*", f"{min_shared} AS bar", "bigint(NULL) AS bar_item")
+    met = _meetings(barred, wide, "item > array_max(anchor)")
+    candidates = materialize(stack([known, met]).select("anchor", "item").distinct(), "candidates")
+    return materialize(_confirmed(candidates, anchors, wide), "wide-hits")
 
 
 def contenders(counts: DataFrame, wide: DataFrame, size: int, min_shared: int) -> DataFrame:
@@ -53,9 +68,9 @@ def contenders(counts: DataFrame, wide: DataFrame, size: int, min_shared: int) -
     A few likely pairs are counted first. They set each anchor a bar, and after that only the pairs
     whose upper bound reaches the bar are counted.
     """
+    digests = ", ".join(f"bit_xor(xxhash64({seed}, chunk, bits))" for seed in range(2))
     items = wide.groupBy("item").agg(
-        F.expr("count(*) AS item_reach"),
-        F.expr("struct(bit_xor(xxhash64(basket)), bit_xor(xxhash64(basket, 1))) AS basket_set"),
+        F.expr("sum(bit_count(bits)) AS item_reach"), F.expr(f"struct({digests}) AS basket_set")
     )
     items = materialize(items, "wide-reach")
     bars = materialize(_bars(counts, wide, items, size, min_shared), "bars")
@@ -68,23 +83,22 @@ def contenders(counts: DataFrame, wide: DataFrame, size: int, min_shared: int) -
 
 
 def _strangers(wide: DataFrame, items: DataFrame, bars: DataFrame, size: int) -> DataFrame:
-    """The pairs that could reach their anchor's bar in wide baskets alone.
+    """The pairs that could be among their anchor's best in wide baskets alone.
 
-    Such a pair still meets when the anchor's ``bar - 1`` widest baskets are skipped. Skipping a
-    quarter fewer makes it meet several times, which rules out most chance meetings.
+    What the search finds raises the bar, before any pair leaves its anchor's task.
     """
     # Of the items that lie in the very same wide baskets, only the smallest few can win a tie.
     leaders = top_per_group(items, ["basket_set"], ["item"], size + 1, "rank")
-    partners = wide.join(leaders, "item").select("basket", "item", "item_reach")
-    anchors = _with_reach(wide.withColumnRenamed("item", "anchor")).join(bars, "anchor")
-    searched = anchors.withColumn("skipped", F.expr("bar - 1 - bar DIV 4")).where("reach > skipped")
-    return (
-        _meetings(searched, materialize(partners, "partners"))
-        .where(f"least(anchor_reach, item_reach) >= {NEEDED}")
-        .groupBy("anchor", "item")
-        .agg(F.expr(f"count(*) >= max({NEEDED} - skipped) AS may_qualify"))
-        .where("may_qualify")
-    )
+    partners = wide.join(leaders, "item").select(*wide.columns, "item_reach")
+    anchors = wide.withColumnRenamed("item", "anchor").join(bars, "anchor")
+    can_win = f"item != anchor AND least(anchor_reach, item_reach) >= {NEEDED}"
+    met = _meetings(anchors, materialize(partners, "partners"), can_win)
+    best_first = Window.partitionBy("anchor").orderBy(F.desc("found"), "item")
+    raised = {
+        "bar": F.nth_value("found", size).over(best_first),
+        "bar_item": F.nth_value("item", size).over(best_first),
+    }
+    return met.withColumns(raised).where(f"bar IS NULL OR at_most >= {NEEDED}")
 
 
 def _bars(
@@ -107,27 +121,47 @@ def _bars(
     )
 
 
-def _with_reach(anchors: DataFrame) -> DataFrame:
-    """Add ``reach``: the most wide baskets that an item first met here can share with the anchor.
+def _searched(anchors: DataFrame) -> DataFrame:
+    """The chunks in which each anchor that can reach its ``bar`` looks for partners.
 
-    An anchor's baskets are taken from narrow to wide, so the widest have the least reach.
+    A pair that reaches the bar still meets if fewer baskets than that are ``skipped``. Skipping
+    loosens the bound on a pair, so it is kept for baskets much wider than the anchor's narrowest.
     """
-    widest_first = Window.partitionBy("anchor").orderBy(F.desc("width"), "basket")
-    return anchors.withColumn("reach", F.row_number().over(widest_first))
+    anchor, baskets = Window.partitionBy("anchor"), F.bit_count("bits")
+    width_class = F.shiftright("chunk", CLASS_SHIFT)
+    spare = F.sum(baskets).over(anchor.orderBy(F.desc("chunk"))) < F.col("bar")
+    return (
+        anchors.withColumn("skip", spare & (width_class > F.min(width_class).over(anchor) + 1))
+        .withColumn("reach", F.sum(baskets).over(anchor))
+        .withColumn("skipped", F.sum(baskets * F.col("skip").cast("int")).over(anchor))
+        .where("reach >= bar AND NOT skip")
+    )
 
 
-def _meetings(anchors: DataFrame, partners: DataFrame) -> DataFrame:
-    """The partners in the given baskets of each anchor, with the anchors dealt over all tasks."""
+def _meetings(anchors: DataFrame, partners: DataFrame, condition: str) -> DataFrame:
+    """The pairs that may reach their bar: the baskets ``found``, and their count ``at_most``."""
     tasks = SEARCH_TASKS_PER_PARTITION * shuffle_partitions(anchors.sparkSession)
-    dealt = anchors.repartition(tasks, "anchor")
-    return lookup(dealt, partners, "basket", spread_by="anchor", how="inner")
+    dealt = materialize(_searched(anchors), "searched").repartition(tasks, "anchor")
+    theirs = partners.withColumnRenamed("bits", "theirs")
+    return (
+        lookup(dealt, theirs, "chunk", spread_by="anchor", how="inner")
+        .where(f"(bits & theirs) != 0 AND {condition}")
+        .groupBy("anchor", "item")
+        .agg(
+            F.expr("sum(bit_count(bits & theirs)) AS found"),
+            F.expr("sum(bit_count(bits & theirs)) + max(skipped) AS at_most"),
+            F.expr(f"max({NEEDED}) AS needed"),
+        )
+        .where("at_most >= needed")
+    )
 
 
 def _confirmed(candidates: DataFrame, anchors: DataFrame, wide: DataFrame) -> DataFrame:
-    """A row for each of the distinct ``candidates`` and wide basket that holds all of it."""
-    pairs = candidates.select("anchor", "item")
+    """For each of the distinct ``candidates`` and chunk, the baskets that hold all of it."""
+    pairs, theirs = candidates.select("anchor", "item"), wide.withColumnRenamed("bits", "theirs")
     places = lookup(pairs, anchors, "anchor", spread_by="item", how="inner")
-    return lookup(places, wide, ("basket", "item"), spread_by="anchor", how="semi")
+    both = lookup(places, theirs, ("chunk", "item"), spread_by="anchor", how="inner")
+    return both.selectExpr("anchor", "item", "chunk", "bits & theirs AS bits").where("bits != 0")
 
 
 def _in_full(candidates: DataFrame, wide: DataFrame) -> DataFrame:

@@ -9,11 +9,14 @@ import pytest
 from starmart.operators.baskets import Baskets
 from tests.support import rows_of
 
+# The last case has several chunks of wide baskets of each width.
+CASES = [(1, 70, 100), (1, 70, 5), (2, 70, 2), (4, 500, 1)]
 
-def mixed_baskets(seed):
+
+def mixed_baskets(seed, small):
     """Many small baskets, some middling ones, and three that hold most of the catalogue."""
     chance = random.Random(seed)
-    sizes = [chance.choice([1, 1, 2, 3, 5]) for _ in range(70)] + [7, 8, 9, 12, 12]
+    sizes = [chance.choice([1, 1, 2, 3, 5]) for _ in range(small)] + [7, 8, 9, 12, 12]
     baskets = [[int(chance.paretovariate(0.5)) % 30 for _ in range(size)] for size in sizes]
     return [*baskets, list(range(34)), list(range(2, 34)), chance.sample(range(34), 14)]
 
@@ -25,9 +28,9 @@ def as_baskets(spark, baskets, ordinary_lines):
     return Baskets(frame, ["visit"], ordinary_lines)
 
 
-@pytest.mark.parametrize(("seed", "ordinary_lines"), [(1, 100), (1, 5), (2, 2), (3, 12)])
-def test_top_companions_equal_brute_force(spark, seed, ordinary_lines):
-    baskets = mixed_baskets(seed)
+@pytest.mark.parametrize(("seed", "small", "ordinary_lines"), [*CASES, (3, 70, 12)])
+def test_top_companions_equal_brute_force(spark, seed, small, ordinary_lines):
+    baskets = mixed_baskets(seed, small)
     held = Counter(item for items in baskets for item in set(items))
     shared = Counter(pair for items in baskets for pair in permutations(set(items), 2))
     expected = []
@@ -41,9 +44,9 @@ def test_top_companions_equal_brute_force(spark, seed, ordinary_lines):
     assert rows_of(found.top_companions(3, 2), *columns) == expected
 
 
-@pytest.mark.parametrize(("seed", "ordinary_lines"), [(1, 100), (1, 5), (2, 2)])
-def test_frequent_sets_equal_brute_force(spark, seed, ordinary_lines):
-    baskets = mixed_baskets(seed)
+@pytest.mark.parametrize(("seed", "small", "ordinary_lines"), CASES)
+def test_frequent_sets_equal_brute_force(spark, seed, small, ordinary_lines):
+    baskets = mixed_baskets(seed, small)
     sets = Counter(
         subset
         for items in baskets
