@@ -13,10 +13,7 @@ from starmart.workspace import materialize
 # One labelled product in this many is kept out of training, to show how good the suggestions are.
 HOLD_OUT_ONE_IN = 5
 
-# Every product has this clue. It stands for the commonest category, and counts only if no other
-# clue of the product has been seen.
-LAST_RESORT = "any product"
-BRAND_CLUES = f"array_compact(array('{LAST_RESORT}', 'brand ' || marca))"
+BRAND_CLUES = "array_compact(array('brand ' || marca))"
 # The brand, the words of the name, and two overlapping bands of the price.
 ALL_CLUES = rf"""array_distinct(array_compact(concat(
     {BRAND_CLUES},
@@ -54,21 +51,25 @@ def _all_clues_beat_the_brand(training: DataFrame) -> bool:
 def _suggest(
     training: DataFrame, asked: DataFrame, clues: str, half: Column | None = None
 ) -> DataFrame:
-    """The category with the most evidence. Given each product's ``half``, from the other half."""
+    """The category with the most evidence. Given each product's ``half``, from the other half.
+
+    A product none of whose clues has been seen gets the commonest category.
+    """
     own, other = (F.lit(0), F.lit(0)) if half is None else (half, 1 - half)
-    clue = F.explode(F.expr(clues)).alias("clue")
+    clue = F.explode_outer(F.expr(clues)).alias("clue")
     seen = training.select(own.alias("half"), clue, F.col("known_category").alias("category"))
-    evidence = materialize(_weigh(seen), "category-evidence")
+    evidence = materialize(_weigh(seen.where("clue IS NOT NULL")), "category-evidence")
+    sizes = training.groupBy("known_category").count()
+    (commonest,) = sizes.selectExpr("min(struct(-count, known_category)).known_category").first()
     product = ["sk_produto", "id_produto", "known_category"]
     questions = asked.select(*product, other.alias("half"), clue)
-    score = f"coalesce(sum(weight) FILTER (WHERE clue != '{LAST_RESORT}'), sum(weight) - 1)"
     return (
         lookup(questions, evidence, ("half", "clue"), spread_by="sk_produto")
         .groupBy(*product, "category")
-        .agg(F.expr(f"round({score}, 12) AS score"))
+        .agg(F.expr("round(sum(weight), 12) AS score"))
         .groupBy(*product)
         .agg(F.expr("min(struct(-score, category)) FILTER (WHERE score IS NOT NULL) AS best"))
-        .selectExpr(*product, "best.category AS suggested_category")
+        .select(*product, F.coalesce("best.category", F.lit(commonest)).alias("suggested_category"))
     )
 
 

@@ -1,6 +1,6 @@
 """Which customers are alike, and which are about to leave."""
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,21 +15,13 @@ from starmart.workspace import materialize
 # Visits and spending have long tails, so customers are compared on their logarithms.
 SEGMENT_AXES = ("recency_days", "ln(purchase_days)", "ln(1 + greatest(receita_liquida, 0))")
 
-# Visits per day while the customer was active; the added days steady it for short histories.
-VISIT_RATE = "visits / (tenure_days - recency_days + 90)"
-# The last feature counts the visits missed: the same silence means more from a regular customer.
-CHURN_FEATURES = (
-    "sqrt(recency_days)",
-    "ln(visits)",
-    "ln(tenure_days + 30)",
-    f"ln({VISIT_RATE})",
-    f"ln(1 + recency_days * ({VISIT_RATE}))",
-)
-# The model is used only with this many past examples of each outcome, and only if its log odds
-# correlate this well with recency. It is meant to refine that signal; one that contradicts it has
-# learned an accident of the training period, such as a giveaway or a misdated load.
-MIN_EXAMPLES = 20
-MIN_AGREEMENT = 0.8
+# Visits per quarter while the customer was active; the added days steady it for short histories.
+VISIT_RATE = "90 * visits / (tenure_days - recency_days + 90)"
+# The churn model's inputs, each with the weight that it is drawn toward: recency alone.
+CHURN_PRIOR = {"1D": -2.0, "sqrt(recency_days / {quiet_days})": 2.0, f"ln({VISIT_RATE})": 0.0}
+# The pull grows with the examples, because an accident of the training period, such as a giveaway
+# or a misdated load, does not average out over more customers.
+LEAST_PULL, PULL_PER_EXAMPLE = 5.0, 0.1
 
 
 def customer_segments(
@@ -60,8 +52,8 @@ def customer_churn_model(spark: SparkSession, location: str, quiet_days: int = 1
     """Each customer's probability of not buying in the last ``quiet_days``, and whether they did.
 
     The prediction uses only what was known when that period began. The model is a logistic
-    regression trained one period earlier still, where the outcomes had become known by then.
-    Where it cannot be trusted, the probability follows from recency alone.
+    regression on recency and visit rate, trained one period earlier still, where the outcomes had
+    become known by then, and shrunk toward recency alone.
     """
     mart = open_snapshot(spark, location)
     facts = facts_with(mart, {CALENDAR: ["unix_date(data) AS day"]})
@@ -70,12 +62,9 @@ def customer_churn_model(spark: SparkSession, location: str, quiet_days: int = 1
     cutoff = (visits.agg(F.max("day")).first()[0] or 0) - quiet_days
     known_by_then = visits.where(F.col("day") <= cutoff)
     examples = materialize(_standing_on(known_by_then, cutoff - quiet_days), "churn-examples")
-    customers = _standing_on(visits, cutoff)
-    log_odds = _learn_log_odds(examples)
-    if log_odds is None or not _agrees_with_recency(customers, log_odds):
-        log_odds = F.expr(f"ln((recency_days + 1) / {quiet_days})")
-    probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
-    return customers.select("sk_cliente", "recency_days", "churned", probability)
+    features = [F.expr(feature.format(quiet_days=quiet_days)) for feature in CHURN_PRIOR]
+    probability = _chance(features, _fit_weights(examples, features)).alias("probability")
+    return _standing_on(visits, cutoff).select("sk_cliente", "recency_days", "churned", probability)
 
 
 def _standing_on(visits: DataFrame, day: int) -> DataFrame:
@@ -90,22 +79,24 @@ def _standing_on(visits: DataFrame, day: int) -> DataFrame:
     return histories.where("visits > 0")
 
 
-def _learn_log_odds(examples: DataFrame) -> Column | None:
-    """The log odds of churn as an expression over a customer's standing."""
-    outcomes = examples.selectExpr("count_if(churned)", "count_if(NOT churned)").first()
-    if min(outcomes) < MIN_EXAMPLES:
-        return None
-    features = [F.expr(feature) for feature in CHURN_FEATURES]
-    labelled = examples.select(
-        array_to_vector(F.array(*features)).alias("features"), F.expr("int(churned) AS label")
-    )
-    model = LogisticRegression(regParam=0.001).fit(labelled)
+def _fit_weights(examples: DataFrame, features: list[Column]) -> np.ndarray:
+    """Damped Newton steps, each from one aggregate. The intercept is hardly pulled at all."""
+    prior = np.array(list(CHURN_PRIOR.values()))
+    pull = np.diag([1, *[LEAST_PULL + PULL_PER_EXAMPLE * examples.count()] * (len(prior) - 1)])
+    weights = prior
+    for _ in range(25):
+        chance = _chance(features, weights)
+        terms = [(F.col("churned").cast("int") - chance) * x for x in features]
+        terms += [chance * (1 - chance) * x * y for x in features for y in features]
+        sums = examples.agg(*(F.zeroifnull(F.sum(term)) for term in terms)).first()
+        slope, *curvature = np.reshape(sums, (-1, len(prior)))
+        step = np.linalg.solve(curvature + pull, slope - pull @ (weights - prior))
+        weights = weights + step / max(1, abs(step).max())
+        if abs(step).max() < 1e-3:
+            break
     # The last digits depend on the order of summation, and would differ from run to run.
-    weights = model.coefficients.toArray().round(4).tolist()
-    return round(model.intercept, 4) + sum(w * x for w, x in zip(weights, features))
+    return weights.round(4)
 
 
-def _agrees_with_recency(customers: DataFrame, log_odds: Column) -> bool:
-    scores = customers.select(log_odds.alias("model"), F.sqrt("recency_days").alias("recency"))
-    correlation = "try_divide(covar_pop(model, recency), stddev_pop(model) * stddev_pop(recency))"
-    return (scores.selectExpr(correlation).first()[0] or 0) >= MIN_AGREEMENT
+def _chance(features: list[Column], weights: np.ndarray) -> Column:
+    return 1 / (1 + F.exp(-sum(w * x for w, x in zip(weights.tolist(), features))))

@@ -1,58 +1,56 @@
 """How demand varies with the season, the store and the price."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.model import CALENDAR, FACTS, PRODUCTS, STORES
 from starmart.operators.balancing import fit_margins
+from starmart.operators.seasonality import corrections
 from starmart.operators.shaping import stack
 from starmart.plans.star import facts_with
 from starmart.sources.snapshots import open_snapshot
 from starmart.workspace import materialize
 
-# A month's seasonal index is pulled toward 1 as if this many average days had also been seen.
-SEASON_PRIOR_DAYS = 3
-# No day counts for more than twice a very busy one, lest a double load be taken for a season.
-BUSY_DAY_QUANTILE = 0.99
-# One year's growth is carried forward only within these limits.
-LEAST_GROWTH, MOST_GROWTH = 0.8, 1.25
-
 
 def demand_forecast(spark: SparkSession, location: str, horizon_days: int = 28) -> DataFrame:
     """Forecast and actual units per category on the calendar's last days, learned from the rest.
 
-    The chain's daily total is its level over the last year times its yearly growth, a weekday
-    index and a month index. Each category gets its share of that, with recent sales weighing more.
-    Pooling the indexes keeps the forecasts of small categories steady.
+    A forecast is the category's mean demand on that weekday, times a correction for the season and
+    the chain's current level. The correction goes only as far as backtests within the training
+    days support. It is learned from one number per calendar day, whatever the number of sales.
     """
     mart = open_snapshot(spark, location)
-    days = mart.read(CALENDAR).select("data").distinct()
-    latest = days.agg(F.max(F.unix_date("data"))).first()[0] or 0
-    # Training days have an age from 0 upward, and test days a negative one.
-    age = latest - horizon_days - F.unix_date("data")
-    sales = facts_with(mart, {CALENDAR: ["data"], PRODUCTS: ["categoria"]})
-    demand = sales.groupBy("categoria", "data").agg(F.sum("qtd_vendida").alias("units"))
-    demand = materialize(demand.withColumn("age", age), "daily-demand")
-    training = demand.where("age >= 0")
-
-    totals = stack([days.withColumn("age", age), training]).groupBy("data", "age")
-    outlook = _chain_forecast(totals.agg(F.expr("double(greatest(sum(units), 0)) AS units")))
-    test_days = outlook.select(F.collect_list(F.struct("data", "chain_units"))).scalar()
-    recent_units = "sum(greatest(units, 0) * pow(0.5, age / 365))"
+    calendar = mart.read(CALENDAR).selectExpr("sort_array(collect_set(unix_date(data)))")
+    days = np.array(calendar.first()[0], int)
+    cutoff = int(max(days, default=0)) - horizon_days
+    past, ahead = days[days <= cutoff], days[days > cutoff]
+    sales = facts_with(mart, {CALENDAR: ["unix_date(data) AS day"], PRODUCTS: ["categoria"]})
+    demand = sales.groupBy("categoria", "day").agg(F.sum("qtd_vendida").alias("units"))
+    demand = materialize(demand, "daily-demand")
+    training = demand.where(F.col("day") <= cutoff)
+
+    factors = corrections(past, _chain_series(training, past), ahead, horizon_days)
+    outlook = F.arrays_zip(
+        F.lit(ahead.tolist()).cast("array<int>").alias("day"),
+        F.lit(factors.tolist()).cast("array<double>").alias("factor"),
+    )
+    weekday = F.expr("pmod(day, 7)")
+    totals = F.array(*(F.sum(F.when(weekday == number, F.col("units"))) for number in range(7)))
+    seen = F.lit(np.bincount(past % 7, minlength=7).tolist())
     forecasts = (
         stack([mart.read(PRODUCTS).select("categoria"), training])
         .groupBy("categoria")
-        .agg(F.expr(f"{recent_units} AS recent"))
-        .withColumn("share", F.try_divide("recent", training.selectExpr(recent_units).scalar()))
-        .withColumn("test_days", test_days)
-        .selectExpr("categoria", "share", "inline(test_days)")
+        .agg(totals.alias("totals"))
+        .select("*", F.inline(outlook))
+        .withColumn("mean", F.try_divide(F.col("totals")[weekday], seen[weekday]))
     )
     return (
-        stack([forecasts, demand.where("age < 0")])
-        .groupBy("categoria", "data")
+        stack([forecasts, demand.where(F.col("day") > cutoff)])
+        .groupBy("categoria", F.date_from_unix_date("day").alias("data"))
         .agg(
             F.expr("coalesce(sum(units), 0) AS actual_units"),
-            F.expr("round(coalesce(max(share * chain_units), 0), 4) AS forecast_units"),
+            F.expr("greatest(max(mean * factor), 0) AS forecast_units"),
         )
     )
 
@@ -101,30 +99,9 @@ def price_elasticity(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _chain_forecast(days: DataFrame) -> DataFrame:
-    """The expected ``chain_units`` of each test day. The input has one row per calendar day."""
-
-    def level_of(years_ago: int) -> str:
-        return f"avg(IF(years_ago = {years_ago}, seen, NULL)) OVER ()"
-
-    def month_total(column: str) -> str:
-        total = f"sum(IF(age >= 0, {column}, 0)) OVER (PARTITION BY month(data))"
-        return f"{total} + {SEASON_PRIOR_DAYS} * level"
-
-    steps = {
-        "units": "IF(age >= 0, units, NULL)",
-        "ceiling": f"2 * percentile(nullif(units, 0), {BUSY_DAY_QUANTILE}) OVER ()",
-        "seen": "IF(units > ceiling, ceiling, units)",
-        # A partial first year joins the next, or its season would be taken for its level.
-        "whole_years": "greatest((max(age) OVER () + 30) DIV 365, 1)",
-        "years_ago": "least(greatest(age, 0) DIV 365, whole_years - 1)",
-        "level": "avg(seen) OVER (PARTITION BY years_ago)",
-        "growth": f"coalesce(try_divide({level_of(0)}, {level_of(1)}), 1)",
-        "weekday": "try_divide(avg(seen) OVER (PARTITION BY weekday(data)), avg(seen) OVER ())",
-        "usual": "level * coalesce(weekday, 1)",
-        "season": f"try_divide({month_total('seen')}, {month_total('usual')})",
-        "chain_units": f"usual * season * least(greatest(growth, {LEAST_GROWTH}), {MOST_GROWTH})",
-    }
-    for name, expression in steps.items():
-        days = days.withColumn(name, F.expr(expression))
-    return days.where("age < 0").select("data", "chain_units")
+def _chain_series(training: DataFrame, days: np.ndarray) -> np.ndarray:
+    """Demand on each day, with categories weighted by their size as a squared error weighs them."""
+    size = "CAST(greatest(sum(units) OVER (PARTITION BY categoria), 0) AS decimal(19,0))"
+    weighted = training.selectExpr("day", f"{size} * units AS demand").groupBy("day").sum("demand")
+    by_day = dict(weighted.collect())
+    return np.array([by_day.get(day, 0) for day in days], float).clip(min=0)

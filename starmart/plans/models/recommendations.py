@@ -38,12 +38,11 @@ def recommend(purchases: DataFrame, size: int) -> DataFrame:
     """Lists from distinct ``sk_cliente`` and ``sk_produto`` pairs with a numeric ``category``.
 
     A customer's peers are those with the same favourite category. A product's appeal blends the
-    share of the peers who bought it with the share of all customers who did. Its score is that
-    times ln(1 + n) for a customer who has bought n products, as keen buyers take more offers.
+    share of the peers who bought it with the share of all customers who did, and is its score.
 
-    No customer is scored against the whole catalogue. The best ``size`` products not yet bought
-    lie within the first ``n + size`` places of two rankings: the peers' and, for what no peer has
-    bought, everyone's. The result is exact and the work linear in the purchases.
+    No customer is scored against the whole catalogue. After ``n`` purchases, the best ``size``
+    other products lie within the first ``n + size`` places of two rankings: the peers' and, for
+    what no peer has bought, everyone's. The result is exact and the work linear in the purchases.
     """
     customers = (
         purchases.groupBy("sk_cliente", "category")
@@ -63,7 +62,7 @@ def recommend(purchases: DataFrame, size: int) -> DataFrame:
         stack([offers, purchases])
         .groupBy("sk_cliente", "sk_produto")
         .agg(
-            F.expr("max(appeal * ln(1 + bought)) AS score"),
+            F.expr("max(appeal) AS score"),
             F.expr("bool_and(appeal IS NOT NULL) AS is_new"),
         )
         .where("is_new")
@@ -85,7 +84,7 @@ def _places_to_read(customers: DataFrame, places: DataFrame, size: int) -> DataF
         .withColumn("start", F.expr(f"explode(sequence(first, last, {PLACES_PER_TASK}))"))
         .repartition(shuffle_partitions(customers.sparkSession), "sk_cliente", "start")
         .withColumn("stop", F.expr(f"least(last, start + {PLACES_PER_TASK - 1})"))
-        .selectExpr("sk_cliente", "bought", "explode(sequence(start, stop)) AS place")
+        .selectExpr("sk_cliente", "explode(sequence(start, stop)) AS place")
     )
 
 

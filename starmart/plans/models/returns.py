@@ -16,6 +16,7 @@ TRAITS = {
     "store": "sk_loja",
     "price": "least(greatest(round(try_divide(10 * double(preco_unitario), list_price)), 0), 15)",
     "units": "least(greatest(qtd_vendida, -1), 8)",
+    "month": "mes",
 }
 # Each effect is pulled toward none as if this many sales had behaved just as expected.
 PRIOR_SALES = 100
@@ -43,7 +44,7 @@ def _sales_with_traits(mart: TableSource) -> DataFrame:
     products = mart.read(PRODUCTS).selectExpr(
         "sk_produto", "categoria", "double(preco_unitario) AS list_price"
     )
-    facts = facts_with(mart, {CALENDAR: ["ano"]})
+    facts = facts_with(mart, {CALENDAR: ["ano", "mes"]})
     # Hashing gives an unknown value a level of its own, which a null could not have in a join.
     return lookup(facts, products, "sk_produto", spread_by=FACTS.key).selectExpr(
         FACTS.key,

@@ -46,14 +46,25 @@ def no_broadcast(setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+def _given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data():
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """The models, judged on held-out data against simple baselines."""
 
+import shutil
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
@@ -38,16 +39,16 @@ def area_under_curve(scores, outcomes):
 
 def altered_copy(folder, target, table, sql):
     """A copy of the tables in which one is replaced by the result of ``sql``."""
-    connection = duck(folder)
     for other in ALL_TABLES:
-        query = sql if other is table else f"FROM {other.name}"
-        connection.execute(f"COPY ({query}) TO '{target}/{other.name}.parquet'")
+        if other is not table:
+            shutil.copyfile(f"{folder}/{other.name}.parquet", f"{target}/{other.name}.parquet")
+    duck(folder).execute(f"COPY ({sql}) TO '{target}/{table.name}.parquet'")
     return str(target)
 
 
-def test_demand_forecast_beats_the_weekday_mean(spark, sample_data):
+def error_against_weekday_mean(spark, folder):
     expected = ask(
-        sample_data,
+        folder,
         """
         WITH demand AS (
             SELECT c.categoria, data, coalesce(sum(qtd_vendida), 0) AS units,
@@ -60,11 +61,31 @@ def test_demand_forecast_beats_the_weekday_mean(spark, sample_data):
                avg(units) FILTER (NOT test) OVER (PARTITION BY categoria, isodow(data))
         FROM demand QUALIFY test""",
     )
-    rows = rows_of(demand_forecast(spark, sample_data))
-    assert [row[:3] for row in rows] == [row[:3] for row in in_order(expected)]
+    rows = rows_of(demand_forecast(spark, folder))
+    expected = in_order(expected)
+    assert [row[:3] for row in rows] == [row[:3] for row in expected]
     assert min(forecast for *_, forecast in rows) >= 0
     errors = [sum((units - guess) ** 2 for *_, units, guess in table) for table in (rows, expected)]
-    assert errors[0] <= errors[1]
+    return errors[0] / errors[1]
+
+
+def test_demand_forecast_beats_the_weekday_mean(spark, sample_data):
+    assert error_against_weekday_mean(spark, sample_data) < 0.8
+
+
+@pytest.mark.parametrize("month", range(1, 13))
+def test_demand_forecast_is_no_worse_at_any_month_end(spark, large_data, tmp_path, month):
+    sql = f"FROM dim_tempo WHERE sk_tempo <= 2021{month:02}31"
+    folder = altered_copy(large_data, tmp_path, CALENDAR, sql)
+    assert error_against_weekday_mean(spark, folder) <= 1
+
+
+def test_demand_forecast_follows_a_chain_that_has_doubled(spark, tmp_path):
+    days = days_from(date(2019, 1, 1), 1096)
+    facts = [fact(key, day=day, sold=200 if key >= 703 else 100) for key, day in enumerate(days)]
+    tables = {CALENDAR: map(calendar_row, days), PRODUCTS: [(1, 1, "Cabo")], FACTS: facts}
+    forecasts = rows_of(demand_forecast(spark, write_tables(tmp_path, tables)), "forecast_units")
+    assert [units for (units,) in forecasts] == pytest.approx([200] * 28, rel=0.1)
 
 
 def test_demand_forecast_learns_a_clean_pattern_and_ignores_the_test_days(spark, tmp_path):
@@ -146,10 +167,11 @@ def test_churn_model_is_not_misled_by_a_misdated_load(spark, sample_data, tmp_pa
     assert area_under_curve(probability, churned) >= area_under_curve(recency, churned)
 
 
-def test_churn_model_falls_back_on_recency_with_few_examples(spark, odd_data):
+def test_churn_model_stays_close_to_recency_with_few_examples(spark, odd_data):
     rows = rows_of(customer_churn_model(spark, odd_data), "recency_days", "probability")
-    chances = [probability for _, probability in rows]
-    assert chances == sorted(chances) and 0 < chances[0] < chances[-1] < 1
+    recency, chances = zip(*rows)
+    assert 0 < chances[0] < chances[-1] < 1
+    assert np.corrcoef(np.sqrt(recency), chances)[0, 1] > 0.95
 
 
 def test_segments_are_tight_and_numbered_by_spending(spark, sample_data):
@@ -220,7 +242,7 @@ def test_recommendations_equal_scoring_every_product(spark, no_broadcast):
             PEER_WEIGHT * share(peers, product) + (1 - PEER_WEIGHT) * share(bought, product)
             for product in set().union(*bought.values()) - bought[customer]
         ]
-        best = (np.log1p(len(bought[customer])) * np.sort(scores)[::-1][:5]).tolist()
+        best = sorted(scores, reverse=True)[:5]
         expected += [(customer, rank, score) for rank, score in enumerate(best, start=1)]
     frame = spark.createDataFrame(purchases, "sk_cliente long, sk_produto long, category long")
     actual = rows_of(recommend(frame, 5), "sk_cliente", "list_rank", "score")
