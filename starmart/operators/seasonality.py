@@ -7,7 +7,8 @@ import numpy as np
 
 # The current level is taken over one of these spans of days, whichever did best in backtests.
 LEVEL_SPANS = (28, 91, 365)
-BACKTEST_DAYS, BACKTEST_STEP = 365, 7
+# Backtests start every week of the last year. The last quarter's count apart, if they are worse.
+BACKTEST_DAYS, BACKTEST_STEP, LATEST_TESTS = 365, 7, 13
 # A month's index is pulled toward 1 as if this many average days had also been seen.
 SEASON_PRIOR_DAYS = 2
 # A departure within this many typical backtest errors is taken for noise, and larger ones shrink.
@@ -29,7 +30,7 @@ def corrections(days: np.ndarray, values: np.ndarray, ahead: np.ndarray, span: i
             errors.append(abs(expected - values[tested].sum()) / usual.sum())
     if not errors:
         return np.ones(len(ahead))
-    typical = np.quantile(errors, 2 / 3, axis=0)
+    typical = np.maximum(*(np.quantile(e, 2 / 3, axis=0) for e in (errors, errors[:LATEST_TESTS])))
     departure = _factors(days, values, ahead)[typical.argmin()] - 1
     noise = _ratio((NOISE_ERRORS * typical.min()) ** 2, departure**2)
     return 1 + departure * np.maximum(1 - noise, 0)
