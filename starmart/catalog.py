@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Iterable
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from starmart import plans, streaming
 
 type Job = Callable[..., DataFrame]
 
+# The types that an option can have, each with the function that reads it from text.
+READERS = {str: str, int: int, float: float, Fraction: Fraction, date: date.fromisoformat}
+
 
 class JobOptionError(ValueError):
     """A job was given an option that it does not have, or a value of the wrong type."""
@@ -39,8 +43,7 @@ def summary(job: Job) -> str:
 def options_of(job: Job) -> dict[str, type]:
     """The optional parameters of a job that can be given as text, with their types."""
     hints = {p.name: p.annotation for p in list(inspect.signature(job).parameters.values())[2:]}
-    types = {name: str if hint == str | None else hint for name, hint in hints.items()}
-    return {name: kind for name, kind in types.items() if kind in (str, int, float, Fraction)}
+    return {name: t for name, hint in hints.items() for t in READERS if hint in (t, t | None)}
 
 
 def typed_options(job: Job, settings: Iterable[str]) -> dict[str, object]:
@@ -49,7 +52,7 @@ def typed_options(job: Job, settings: Iterable[str]) -> dict[str, object]:
     for setting in settings:
         name, _, text = setting.partition("=")
         try:
-            values[name] = known[name](text)
+            values[name] = READERS[known[name]](text)
         except (KeyError, ValueError) as error:
             usage = ", ".join(f"{name}=<{kind.__name__}>" for name, kind in known.items())
             raise JobOptionError(f"{job.__name__} takes {usage or 'no options'}") from error

@@ -12,14 +12,20 @@ from starmart.catalog import JobOptionError, all_jobs, options_of, summary, type
 from starmart.model import MART_TABLES, RAW_CUSTOMERS, RAW_PRODUCTS, RAW_SALES
 from starmart.operators.constraints import ConstraintError
 from starmart.plans.extract.scans import extract_exports
-from starmart.plans.load.incremental import load_sales_files
+from starmart.plans.load.database import (
+    append_to_database,
+    database_batch_load,
+    database_enforce_constraints,
+)
+from starmart.plans.load.incremental import AlreadyLoadedError, load_sales_files
 from starmart.plans.load.mart import load_exports
-from starmart.plans.load.publishing import database_batch_load
-from starmart.plans.load.upkeep import compact, unused_folders, upgrade_layout
+from starmart.plans.load.upkeep import compact, stored_by_year, unused_folders, upgrade_layout
 from starmart.plans.quality.validation import log_findings
+from starmart.plans.transform.dimensions import REGISTERS
 from starmart.session import build_session
-from starmart.sources.database import TableExistsError
+from starmart.sources.database import Database, TableExistsError
 from starmart.sources.exports import EXPORT_KINDS, ExportKind, MissingExportError, open_delivery
+from starmart.sources.quoted_lines import UnclosedQuoteError
 from starmart.sources.snapshots import (
     ConcurrentWriteError,
     MissingTableError,
@@ -35,12 +41,14 @@ log = logging.getLogger("starmart")
 
 # Failures that the user can put right, and that therefore need no stack trace.
 USER_ERRORS = (
+    AlreadyLoadedError,
     ConcurrentWriteError,
     ConstraintError,
     JobOptionError,
     MissingExportError,
     MissingTableError,
     TableExistsError,
+    UnclosedQuoteError,
 )
 
 # Each stream with the records that it follows, and other tables that it needs from their folder.
@@ -76,6 +84,7 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
         append=options.append,
         delivery_id=options.delivery_id,
         by_file=options.by_file,
+        strict=options.strict,
         kinds=_kinds(options),
     )
     log.info("The mart is at version %d", mart.version)
@@ -84,7 +93,8 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
 def reload(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load sales exports so that each replaces its facts from a reload or a load --by-file."""
     kinds = [kind for kind in _kinds(options) if kind.table in (RAW_SALES, RAW_PRODUCTS)]
-    delivery = open_delivery(spark, options.exports, kinds).require_every_kind().keep(RAW_PRODUCTS)
+    delivery = open_delivery(spark, options.exports, kinds)
+    delivery.require(options.strict).keep(RAW_PRODUCTS)
     mart = open_snapshot(spark, options.mart)
     log_findings(load_sales_files(mart, delivery.read(RAW_SALES), delivery.read(RAW_PRODUCTS)))
 
@@ -103,13 +113,13 @@ def validate(spark: SparkSession, options: argparse.Namespace) -> int:
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run any report, check or model by name."""
     job = all_jobs()[options.job]
-    _deliver(job(spark, options.location, **typed_options(job, options.set)), options)
+    _present(job(spark, options.location, **typed_options(job, options.set)), options)
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL query over the mart's tables."""
     open_snapshot(spark, options.mart, options.version).create_views()
-    _deliver(spark.sql(options.query), options)
+    _present(spark.sql(options.query), options)
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -122,8 +132,17 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the mart to a database; the login is in STARMART_DB_USER and STARMART_DB_PASSWORD."""
-    login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
-    database_batch_load(spark, options.mart, options.url, login, replace=options.replace).show()
+    arguments = (spark, options.mart, options.url, _login())
+    if options.quarantine:
+        database_enforce_constraints(*arguments, options.quarantine, replace=options.replace).show()
+    else:
+        database_batch_load(*arguments, replace=options.replace).show()
+
+
+def deliver(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add a folder of CSV exports to a mart that was published to a database."""
+    delivery = open_delivery(spark, options.exports, _kinds(options)).require(options.strict)
+    append_to_database(Database(spark, options.url, _login()), delivery.keep(*REGISTERS.values()))
 
 
 def maintain(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -131,6 +150,7 @@ def maintain(spark: SparkSession, options: argparse.Namespace) -> None:
     mart = open_snapshot(spark, options.mart)
     for table in MART_TABLES:
         mart = upgrade_layout(mart, table)
+    mart = stored_by_year(mart)
     if options.compact:
         for name in list(mart.folders):
             mart = compact(mart, name)
@@ -138,12 +158,16 @@ def maintain(spark: SparkSession, options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _login() -> dict[str, str]:
+    return {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
+
+
 def _kinds(options: argparse.Namespace) -> list[ExportKind]:
     dialect = {"day_first": options.day_first, "multiline": options.multiline}
     return [replace(kind, prefix=getattr(options, kind.name), **dialect) for kind in EXPORT_KINDS]
 
 
-def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+def _present(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.format(options.format).options(header=True, escape='"').save(options.output)
     else:
@@ -164,11 +188,12 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     reading, output = [_reading_options()], [_output_options()]
-    own = add(load, "exports", "mart", parents=reading)
+    loading = [*reading, _strict_option()]
+    own = add(load, "exports", "mart", parents=loading)
     own.add_argument("--append", action="store_true", help="keep what the mart already holds")
     own.add_argument("--delivery-id", help="skip the append if this id was loaded before")
     own.add_argument("--by-file", action="store_true", help="let reload replace these sales files")
-    add(reload, "exports", "mart", parents=reading)
+    add(reload, "exports", "mart", parents=loading)
     add(extract, "exports", "records", parents=reading)
     own = add(validate, "mart")
     own.add_argument("--strict", action="store_true", help="exit with 1 if a check fails")
@@ -192,6 +217,8 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--files-per-batch", type=int)
     own = add(publish, "mart", "url")
     own.add_argument("--replace", action="store_true", help="replace tables of the same name")
+    own.add_argument("--quarantine", help="enforce constraints, and put the refused rows here")
+    add(deliver, "exports", "url", parents=loading)
     own = add(maintain, "mart")
     own.add_argument("--compact", action="store_true", help="also merge each table's small files")
     return parser
@@ -207,6 +234,13 @@ def _reading_options() -> argparse.ArgumentParser:
     return reading
 
 
+def _strict_option() -> argparse.ArgumentParser:
+    strict = argparse.ArgumentParser(add_help=False)
+    about = "refuse the delivery if a file lacks a required column (the default)"
+    strict.add_argument("--strict", action=argparse.BooleanOptionalAction, default=True, help=about)
+    return strict
+
+
 def _output_options() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="write the whole result to this new folder")

@@ -60,11 +60,6 @@ def date_key(day: str) -> Column:
     return F.expr(f"year({day}) * 10000L + month({day}) * 100 + day({day})")
 
 
-def day_of_key(key: str) -> Column:
-    """The date that a number yyyyMMdd stands for."""
-    return F.expr(f"make_date(int({key} DIV 10000), int({key} DIV 100 % 100), int({key} % 100))")
-
-
 def calendar_columns(day: str) -> dict[str, Column]:
     """The key, parts and labels of the date in column ``day``; all null for a null date."""
     month, quarter = F.month(day), F.quarter(day)

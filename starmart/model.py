@@ -21,13 +21,18 @@ FILE = "arquivo"
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, column types and constraints. The first column is its key."""
+    """A table's name, column types and constraints. The first column is its key.
+
+    ``parts`` names the levels of folders that its rows are stored in, each with its SQL expression.
+    """
 
     name: str
     types: Mapping[str, str]
     natural_key: str | None = None
     optional: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
+    defaults: Mapping[str, int] = field(default_factory=dict)
+    parts: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -132,13 +137,22 @@ SALE_TYPES = {
     "lucro_bruto": MONEY,
 }
 
-FACTS = Table("fato_vendas", {"sk_venda": "bigint", **SALE_TYPES})
+SALE_DEFAULTS = {"qtd_devolvida": 0}
+
+FACTS = Table(
+    "fato_vendas",
+    {"sk_venda": "bigint", **SALE_TYPES},
+    defaults=SALE_DEFAULTS,
+    parts={"ano": "sk_tempo DIV 10000"},
+)
 
 # The keys that the lines of one visit share.
 VISIT = ("sk_cliente", "sk_loja", "sk_tempo")
 
 # Facts that have no ``sk_venda`` and are known by the position of their record.
-PRICED_SALES = Table("vendas_calculadas", {POSITION: "bigint", **SALE_TYPES})
+PRICED_SALES = Table(
+    "vendas_calculadas", {POSITION: "bigint", **SALE_TYPES}, defaults=SALE_DEFAULTS
+)
 
 MEMBER_TABLES = (CUSTOMERS, PRODUCTS, STORES)
 DIMENSIONS = (*MEMBER_TABLES, CALENDAR)

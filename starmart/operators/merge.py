@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart.model import POSITION, Table
 from starmart.operators.ordering import number_rows
 from starmart.operators.shaping import stack
+from starmart.operators.sizing import fits_broadcast
 
 
 def last_key(stored: DataFrame, key: str) -> Column:
@@ -13,19 +14,24 @@ def last_key(stored: DataFrame, key: str) -> Column:
     return stored.selectExpr(f"coalesce(max({key}), 0L)").scalar()
 
 
-def unseen(incoming: DataFrame, stored: DataFrame, *key: str) -> DataFrame:
+def unseen(incoming: DataFrame, stored: DataFrame, *key: str, few: bool = False) -> DataFrame:
     """The rows of ``incoming``, which has one per key, whose key is not stored.
 
     This is an outer join and not an anti join, which the optimizer would move below the aggregate
-    that made the keys unique, and so expose to a hot key.
+    that made the keys unique, and so expose to a hot key. If ``incoming`` is written down and has
+    ``few`` rows, ``stored`` is narrowed to its keys as it is read, and not shuffled whole.
     """
+    if few and fits_broadcast(keys := incoming.select(*key)):
+        stored = stored.join(F.broadcast(keys), list(key), "semi")
     marked = stored.selectExpr(*key, "true AS _stored")
     return incoming.join(marked, list(key), "left").where("_stored IS NULL").drop("_stored")
 
 
-def new_members(incoming: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+def new_members(
+    incoming: DataFrame, stored: DataFrame, table: Table, *, few: bool = False
+) -> DataFrame:
     """The unseen members, keyed from the stored maximum onward in order of position."""
-    members = unseen(incoming, stored, table.natural_key)
+    members = unseen(incoming, stored, table.natural_key, few=few)
     keyed = number_rows(members, POSITION, table.key, after=last_key(stored, table.key))
     return keyed.select(table.columns)
 

@@ -65,18 +65,25 @@ def total_before(
     )
 
 
-def number_rows(
-    rows: DataFrame, position: str, name: str, after: Column | int = 0, *, block_size: int = 0
-) -> DataFrame:
-    """Number the rows ``after + 1``, ``after + 2`` and so on by their unique ``position``.
-
-    A ``block_size`` of up to four million keeps that many neighbouring positions together.
-    """
-    bits = min(max(block_size.bit_length() - 1, BLOCK_BITS[0]), WIDEST_BLOCK_BITS)
-    counted = total_before(rows, position, "1L", block_bits=(bits, *BLOCK_BITS[1:]))
+def number_rows(rows: DataFrame, position: str, name: str, after: Column | int = 0) -> DataFrame:
+    """Number the rows ``after + 1``, ``after + 2`` and so on by their unique ``position``."""
+    counted = total_before(rows, position, "1L")
     return counted.select(*rows.columns, (F.col("before") + after + 1).alias(name))
 
 
+def block_of(position: str, size: int) -> Column:
+    """Puts about ``size`` neighbouring positions in one block, but never over four million."""
+    return F.shiftright(position, min(max(size.bit_length() - 1, BLOCK_BITS[0]), WIDEST_BLOCK_BITS))
+
+
+def number_in_blocks(rows: DataFrame, position: str, sizes: DataFrame, name: str) -> DataFrame:
+    """Number rows from 1 in a single pass, given each ``block`` with its ``size`` in ``sizes``."""
+    offsets = total_before(sizes, "block", "size", block_bits=BLOCK_BITS[1:])
+    within = F.row_number().over(Window.partitionBy("block").orderBy(position))
+    placed = rows.withColumn(name, within).join(offsets.select("block", "before"), "block", "left")
+    return placed.select(*rows.columns, (F.col("before") + F.col(name)).alias(name))
+
+
 def exact_quantiles(
     histogram: DataFrame,
     by: Sequence[str],

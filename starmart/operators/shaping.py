@@ -25,12 +25,15 @@ def computed_once(rows: DataFrame) -> DataFrame:
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
-    """Exactly the columns and types of ``table``. Absent columns are null; overflow fails."""
+    """Exactly the columns and types of ``table``; overflow fails.
+
+    An absent column takes its default, or null if it has none.
+    """
     present = dict(rows.dtypes)
 
     def typed(column: str, sql_type: str) -> Column | str:
         if column not in present:
-            return F.lit(None).cast(sql_type).alias(column)
+            return F.lit(table.defaults.get(column)).cast(sql_type).alias(column)
         return column if present[column] == sql_type else cast_or_fail(column, sql_type)
 
     return rows.select([typed(column, sql_type) for column, sql_type in table.types.items()])

@@ -6,85 +6,104 @@ have to search the stored facts for it, and the keys of replaced facts are never
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model import CALENDAR, FACTS, FILE, POSITION, PRICED_SALES, Table
+from starmart.operators.constraints import beyond_range, refuse_if_broken
 from starmart.operators.merge import unseen
-from starmart.operators.ordering import number_rows
-from starmart.operators.shaping import conform
+from starmart.operators.ordering import block_of, number_in_blocks
+from starmart.operators.shaping import conform, stack
 from starmart.operators.sizing import rows_per_partition
 from starmart.plans.transform.dimensions import calendar_of
-from starmart.plans.transform.facts import FIGURES, LOADABLE, resolve_sales, with_measures
+from starmart.plans.transform.facts import FIGURES, LOADABLE, measured, resolve_sales
 from starmart.sources.snapshots import Draft, Snapshot
 from starmart.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-FACTS_BY_FILE = FACTS.extended(arquivo="string")
 # File names can be anything, so the folder of a file's facts is named by a hash.
 FILE_PART = f"xxhash64({FILE})"
+FACTS_BY_FILE = replace(FACTS.extended(arquivo="string"), parts={"file": FILE_PART, **FACTS.parts})
+
+# The sales files whose facts the mart holds, and whether those are stored by file.
+LOADED_FILES = Table(
+    "arquivos_carregados",
+    {FILE: "string", "records": "bigint", "fact_rows": "bigint", "by_file": "boolean"},
+)
 LAST_KEY = f"last-key:{FACTS.name}"
 
 
 def prepare_sales(
-    mart: Snapshot, records: DataFrame, maps: Mapping[str, DataFrame], *, by_file: bool
+    records: DataFrame, maps: Mapping[str, DataFrame], calendar: DataFrame
 ) -> dict[Table, DataFrame]:
-    """The dates that sales ``records`` add to the calendar, and their facts, not yet rounded.
-
-    The records are parsed and joined once; the calendar, the checks and the keys all read that.
-    With ``by_file`` the facts keep the name of their file, which makes them replaceable.
-    """
-    columns = ("data_venda", *FIGURES, *([FILE] if by_file else []))
-    sales = materialize(resolve_sales(records, maps, *columns), "resolved-sales")
-    if log.isEnabledFor(logging.INFO):
-        kept, delivered = sales.selectExpr(f"count_if({LOADABLE})", "count(*)").first()
-        log.info("%d of %d sales have a readable date and known ids", kept, delivered)
-    return {CALENDAR: new_dates(mart, sales.select("data_venda")), FACTS: with_measures(sales)}
-
-
-def add_facts(draft: Draft, facts: DataFrame, replacing: DataFrame | None = None) -> None:
-    """Write prepared facts, continuing ``sk_venda`` without gaps in order of position.
+    """What sales ``records`` add: dates that ``calendar`` lacks, numbered facts, and their files.
 
-    Facts that know their file go to a folder per file. They then take the place of what was stored
-    that way for the files that the records in ``replacing`` came in.
+    The records are parsed and joined once. One pass over the result then gathers the dates, the
+    range checks and the counts from which the facts get their gapless ``number``.
     """
-    by_file = FILE in facts.columns
-    rounded = conform(facts, PRICED_SALES.extended(arquivo="string") if by_file else PRICED_SALES)
+    resolved = resolve_sales(records, maps, FILE, "data_venda", *FIGURES)
+    resolved = materialize(resolved, "resolved-sales")
     # A few long runs per task keep the files few, and their key and date statistics narrow.
-    run = rows_per_partition(rounded) // 4
-    keyed = number_rows(rounded, POSITION, FACTS.key, last_fact_key(draft), block_size=run)
-    if by_file:
-        replaced = [] if replacing is None else _file_parts(replacing)
-        keyed = keyed.withColumn("file", F.expr(FILE_PART))
-        written = draft.replace_parts(FACTS_BY_FILE, keyed, "file", replaced)
-    else:
-        written = draft.append(FACTS, keyed)
-    record_fact_keys(draft, written)
-
-
-def last_fact_key(draft: Draft) -> int:
-    """The greatest key given so far. Only a mart that has no record of it is searched."""
-    if LAST_KEY not in draft.marks:
-        stored = FACTS.name in draft.base.folders
-        draft.marks[LAST_KEY] = _greatest_key(draft.base.read(FACTS), default=0) if stored else 0
-    return draft.marks[LAST_KEY]
-
-
-def record_fact_keys(draft: Draft, written: DataFrame) -> None:
-    """Move the last key past the facts just written. Every writer of facts must call this."""
-    draft.marks[LAST_KEY] = _greatest_key(written, default=last_fact_key(draft))
+    sales = measured(resolved).withColumn(
+        "block", block_of(POSITION, rows_per_partition(resolved) // 4)
+    )
+    narrowed = [column for column, t in sales.dtypes if FACTS.types.get(column, t) != t]
+    summary = sales.groupBy("block", FILE, F.expr(LOADABLE).alias("loadable")).agg(
+        F.count("*").alias("records"),
+        F.collect_set("data_venda").alias("days"),
+        *(F.expr(beyond_range(column, FACTS.types[column])).alias(column) for column in narrowed),
+    )
+    summary = materialize(summary, "sales-summary")
+    kept = summary.where("loadable")
+    overflows = kept.agg(*map(F.sum, narrowed)).first()
+    refuse_if_broken((FACTS.name, column, "range", n) for column, n in zip(narrowed, overflows))
+
+    facts = conform(sales.where(LOADABLE), PRICED_SALES.extended(arquivo="string", block="bigint"))
+    sizes = kept.groupBy("block").agg(F.sum("records").alias("size"))
+    return {
+        CALENDAR: unseen(calendar_of(summary.select(F.explode("days"))), calendar, CALENDAR.key),
+        FACTS: number_in_blocks(facts, POSITION, sizes, "number"),
+        LOADED_FILES: summary.groupBy(FILE).agg(
+            F.expr("sum(records) AS records"), F.expr("sum(IF(loadable, records, 0)) AS fact_rows")
+        ),
+    }
+
+
+def add_facts(draft: Draft, pending: Mapping[Table, DataFrame], layout: Table = FACTS) -> None:
+    """Write prepared facts to the folders of their years, continuing ``sk_venda`` without gaps.
+
+    In the layout ``FACTS_BY_FILE`` each file has folders of its own, for ``withdraw_files``.
+    """
+    files = pending[LOADED_FILES].withColumn("by_file", F.lit(layout is FACTS_BY_FILE))
+    totals = (F.zeroifnull(F.sum(column)) for column in ("fact_rows", "records"))
+    added, delivered = draft.append(LOADED_FILES, files).agg(*totals).first()
+    log.info("%d of %d sales have a readable date and known ids", added, delivered)
+    last_key = _last_fact_key(draft)
+    draft.append(layout, pending[FACTS].withColumn(FACTS.key, F.col("number") + last_key))
+    draft.marks[LAST_KEY] = last_key + added
 
 
-def new_dates(mart: Snapshot, days: DataFrame) -> DataFrame:
-    """Calendar rows for the dates in the single column of ``days`` that the mart lacks."""
-    return unseen(calendar_of(days), mart.read_or_empty(CALENDAR), CALENDAR.key)
+def withdraw_files(draft: Draft, files: DataFrame) -> None:
+    """Take out the facts that are stored by file for the names in ``files``; no others are read."""
+    parts = files.selectExpr(f"collect_set({FILE_PART})").first()[0]
+    draft.drop_parts(FACTS, "file", parts)
+    if LOADED_FILES.name in draft.base.folders:
+        draft.replace(LOADED_FILES, draft.base.read(LOADED_FILES).join(files, FILE, "anti"))
 
 
-def _file_parts(records: DataFrame) -> list[int]:
-    return records.select(FILE).distinct().selectExpr(f"collect_list({FILE_PART})").first()[0]
+def facts_by_layout(mart: Snapshot) -> dict[Table, Snapshot]:
+    """The mart with only its facts that are stored by file, and with only the others."""
+    return {
+        FACTS_BY_FILE: mart.keeping(FACTS, lambda parts: "file" in parts),
+        FACTS: mart.keeping(FACTS, lambda parts: "file" not in parts),
+    }
 
 
-def _greatest_key(facts: DataFrame, default: int) -> int:
-    return facts.agg(F.coalesce(F.max(FACTS.key), F.lit(default))).first()[0]
+def _last_fact_key(draft: Draft) -> int:
+    """The greatest key given so far. Only a mart that has no record of it is searched."""
+    if LAST_KEY in draft.marks or FACTS.name not in draft.base.folders:
+        return draft.marks.get(LAST_KEY, 0)
+    return draft.base.read(FACTS).agg(F.zeroifnull(F.max(FACTS.key))).first()[0]

@@ -17,7 +17,13 @@ from starmart.model import (
     Table,
 )
 from starmart.operators.shaping import fingerprint, stack
-from starmart.plans.load.facts import FACTS_BY_FILE, add_facts, prepare_sales
+from starmart.plans.load.facts import (
+    FACTS_BY_FILE,
+    LOADED_FILES,
+    add_facts,
+    prepare_sales,
+    withdraw_files,
+)
 from starmart.plans.star import facts_with
 from starmart.plans.transform.facts import (
     FIGURES,
@@ -43,6 +49,10 @@ STORE_MONTHS = Table(
 )
 
 
+class AlreadyLoadedError(RuntimeError):
+    """A sales file is in the mart already, and its facts cannot be replaced."""
+
+
 def append_sales(mart: Snapshot, sales_records: DataFrame, product_records: DataFrame) -> Snapshot:
     """Append the facts of further sales, such as corrected rejects. Equal rows are all kept."""
     return _load_sales(mart, sales_records, product_records, by_file=False)
@@ -53,7 +63,8 @@ def load_sales_files(
 ) -> Snapshot:
     """Make each file in ``sales_records`` replace the facts that were stored by file for it.
 
-    Each file's facts have a folder of their own, so other files' facts are not touched.
+    Each file's facts have folders of their own, so other files' facts are not touched. A file that
+    was loaded in another way cannot be told from the rest, and raises ``AlreadyLoadedError``.
     """
     return _load_sales(mart, sales_records, product_records, by_file=True)
 
@@ -130,13 +141,26 @@ def _load_sales(
     mart: Snapshot, sales_records: DataFrame, product_records: DataFrame, *, by_file: bool
 ) -> Snapshot:
     maps = key_maps(stored_members(mart), product_records)
-    pending = prepare_sales(mart, sales_records, maps, by_file=by_file)
+    pending = prepare_sales(sales_records, maps, mart.read_or_empty(CALENDAR))
     draft = Draft(mart)
+    if by_file:
+        _require_replaceable(mart, pending[LOADED_FILES])
+        withdraw_files(draft, pending[LOADED_FILES])
     draft.append(CALENDAR, pending[CALENDAR])
-    add_facts(draft, pending[FACTS], replacing=sales_records)
+    add_facts(draft, pending, FACTS_BY_FILE if by_file else FACTS)
     return draft.publish()
 
 
+def _require_replaceable(mart: Snapshot, files: DataFrame) -> None:
+    mixed_in = mart.read_or_empty(LOADED_FILES).where("NOT by_file").join(files, FILE, "semi")
+    count, first = mixed_in.agg(F.count_distinct(FILE), F.min(FILE)).first()
+    if count:
+        raise AlreadyLoadedError(
+            f"Nothing was written: {count} of these files, such as {first}, were loaded before but "
+            "not by file, so their sales would be doubled. Rebuild the mart by file first"
+        )
+
+
 def _summed(rows: DataFrame) -> DataFrame:
     return rows.groupBy("ano", "mes", "sk_loja").agg(
         F.sum("total_pedidos").alias("total_pedidos"),

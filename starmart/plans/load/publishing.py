@@ -1,31 +1,11 @@
-"""Handing the mart to other tools: as one wide table, or in a relational database."""
-
-from collections.abc import Mapping
-from contextlib import nullcontext
+"""Handing the mart to other tools as one wide table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model import (
-    CALENDAR,
-    CUSTOMERS,
-    DIMENSIONS,
-    FACTS,
-    MART_TABLES,
-    PRODUCTS,
-    STORES,
-    TOTAL,
-    Table,
-)
+from starmart.model import CALENDAR, CUSTOMERS, DIMENSIONS, FACTS, PRODUCTS, STORES
 from starmart.plans.star import facts_with_flags, missing_flag
-from starmart.sources.database import Database, embedded_database
 from starmart.sources.snapshots import open_snapshot
-from starmart.workspace import materialize, new_folder
-
-# Rows per batched insert.
-BATCH_SIZES = {CUSTOMERS: 5_000, PRODUCTS: 5_000, STORES: 5_000, CALENDAR: 1_000, FACTS: 10_000}
-
-# The money column whose sum is a table's control total.
-CONTROL_AMOUNTS = {PRODUCTS: "preco_unitario", FACTS: "receita_liquida"}
+from starmart.workspace import new_folder
 
 WIDE_ATTRIBUTES = {
     CUSTOMERS: ["id_cliente", "genero"],
@@ -52,39 +32,3 @@ def wide_sales_export(spark: SparkSession, location: str, target: str | None = N
     target = target or new_folder(spark, "wide-sales")
     wide.write.parquet(target)
     return spark.read.schema(wide.schema).parquet(target)
-
-
-def database_batch_load(
-    spark: SparkSession,
-    location: str,
-    url: str | None = None,
-    properties: Mapping[str, str] | None = None,
-    *,
-    replace: bool = False,
-) -> DataFrame:
-    """Publish the five tables to the database at the JDBC ``url``; return its control totals.
-
-    Without a ``url`` the load is rehearsed on an embedded database, which only a local session can
-    reach. Tables that the database already has are an error unless ``replace`` is set.
-    """
-    mart = open_snapshot(spark, location)
-    given = nullcontext(Database(spark, url, properties or {})) if url else None
-    with given or embedded_database(spark) as database:
-        tables = {table: mart.read(table) for table in MART_TABLES}
-        database.publish(tables, BATCH_SIZES, replace=replace)
-        totals = database.query(" UNION ALL ".join(map(_control_totals_sql, MART_TABLES)))
-        return materialize(totals.toDF(*map(str.lower, totals.columns)), "control-totals")
-
-
-def _control_totals_sql(table: Table) -> str:
-    nulls = " + ".join(f"CASE WHEN {column} IS NULL THEN 1 ELSE 0 END" for column in table.columns)
-    amount = CONTROL_AMOUNTS.get(table)
-    total = f"sum(CAST({amount} AS {TOTAL}))" if amount else "NULL"
-    return f"""
-        SELECT CAST('{table.name}' AS varchar(30)) AS table_name,
-               CAST(count(*) AS bigint) AS row_count,
-               min({table.key}) AS min_key,
-               max({table.key}) AS max_key,
-               CAST(coalesce(sum(CAST({nulls} AS bigint)), 0) AS bigint) AS null_cells,
-               CAST({total} AS {TOTAL}) AS amount_total
-        FROM {table.name}"""

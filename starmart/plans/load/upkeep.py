@@ -2,7 +2,6 @@
 
 import logging
 from dataclasses import replace
-from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from starmart.model import CALENDAR, FACTS, Table
 from starmart.operators.shaping import conform
 from starmart.plans.load.dimensions import insert_dates
 from starmart.sources.filesystem import FileSystem
-from starmart.sources.snapshots import Draft, Snapshot, is_part, open_snapshot, working_copy
+from starmart.sources.snapshots import Draft, Snapshot, open_snapshot, parts_of, working_copy
 from starmart.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -42,19 +41,20 @@ def schema_upgrade(spark: SparkSession, location: str, target: str | None = None
 
 
 def compact(mart: Snapshot, name: str) -> Snapshot:
-    """Merge the many small folders that appends and streams leave into one of well-sized files.
+    """Merge the many small folders that appends and streams leave into well-sized files.
 
-    Facts that were loaded file by file stay where they are, so that they can still be replaced.
+    Facts keep a folder per year. Other parts stay where they are, such as the facts that were
+    loaded file by file and can still be replaced.
     """
-    folders = mart.folders_of(name)
-    appended = [folder for folder in folders if not is_part(folder)]
-    if len(appended) < 2:
-        return mart
-    rows = replace(mart, folders={name: appended}).read_as_stored(name)
-    draft = Draft(mart)
-    draft.folders[name] = list(filter(is_part, folders))
-    draft.append(Table(name, dict(rows.dtypes)), rows.hint("rebalance"))
-    return draft.publish()
+    appended = [folder for folder in mart.folders_of(name) if _is_appended(folder)]
+    years = {parts_of(folder).get("ano") for folder in appended}
+    return _rewritten(mart, name, appended) if len(appended) > len(years) else mart
+
+
+def stored_by_year(mart: Snapshot) -> Snapshot:
+    """Move facts that were stored without years into a folder per year, as loads write them."""
+    plain = [folder for folder in mart.folders_of(FACTS.name) if not parts_of(folder)]
+    return _rewritten(mart, FACTS.name, plain) if plain else mart
 
 
 def unused_folders(mart: Snapshot) -> list[str]:
@@ -65,7 +65,7 @@ def unused_folders(mart: Snapshot) -> list[str]:
     """
     files = FileSystem(mart.spark, mart.root)
     read = [folder for folders in mart.folders.values() for folder in folders]
-    in_use = {*read, *map(dirname, read)}
+    in_use = {folder.rsplit("/", len(parts_of(folder)))[0] for folder in read}
     homes = [f"{mart.root}/{name}" for name in mart.folders]
     written = (f"{home}/{name}" for home in homes for name in files.names(home))
     return sorted(folder for folder in written if folder not in in_use)
@@ -100,3 +100,19 @@ def fact_layout(spark: SparkSession, location: str, target: str | None = None) -
             sum_money("receita_liquida").alias("receita_liquida"),
         )
     )
+
+
+def _is_appended(folder: str) -> bool:
+    return parts_of(folder).keys() <= FACTS.parts.keys()
+
+
+def _rewritten(mart: Snapshot, name: str, folders: list[str]) -> Snapshot:
+    rows = replace(mart, folders={name: folders}).read_as_stored(name)
+    table, draft = Table(name, dict(rows.dtypes)), Draft(mart)
+    draft.folders[name] = sorted(set(mart.folders_of(name)).difference(folders))
+    if name == FACTS.name:
+        by_day = rows.repartitionByRange("sk_tempo", FACTS.key)
+        draft.append(replace(table, parts=FACTS.parts), by_day)
+    else:
+        draft.append(table, rows.hint("rebalance"))
+    return draft.publish()

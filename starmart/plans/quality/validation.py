@@ -9,7 +9,7 @@ from starmart.model import DIMENSIONS, FACTS, MART_TABLES, TableSource
 from starmart.operators.constraints import count_violations, integrity_rules, length_rules
 from starmart.operators.profiling import profile_tables
 from starmart.operators.shaping import counts_as_rows, stack
-from starmart.plans.star import facts_with_flags, missing_flag
+from starmart.plans.star import facts_with_orphan_flags, missing_flag
 from starmart.sources.snapshots import open_snapshot
 
 log = logging.getLogger(__name__)
@@ -79,7 +79,7 @@ def mart_acceptance_tests(
         "any_orphan": " OR ".join(map(missing_flag, DIMENSIONS)),
     }
     counts = {(name,): f"count_if({condition})" for name, condition in conditions.items()}
-    facts = facts_with_flags(open_snapshot(spark, location), {})
+    facts = facts_with_orphan_flags(open_snapshot(spark, location))
     passed = F.expr(f"IF(check_name = 'fact_volume', observed >= {min_fact_rows}, observed = 0)")
     return counts_as_rows(facts, ["check_name"], "observed", counts).withColumn("passed", passed)
 
@@ -91,7 +91,7 @@ def orphan_rows(spark: SparkSession, location: str) -> DataFrame:
         for t in DIMENSIONS
     )
     return (
-        facts_with_flags(open_snapshot(spark, location), {})
+        facts_with_orphan_flags(open_snapshot(spark, location))
         .where(" OR ".join(map(missing_flag, DIMENSIONS)))
         .selectExpr(FACTS.key, f"inline(array({links}))", "receita_liquida")
         .where("orphan")

@@ -67,15 +67,18 @@ def customer_rfm(spark: SparkSession, location: str) -> DataFrame:
 
 def customer_demographics(spark: SparkSession, location: str) -> DataFrame:
     """Customers, net revenue and average ticket by gender and decade of age at the time of sale."""
-    attributes = {CALENDAR: ["data"], CUSTOMERS: ["genero", "data_nascimento"]}
+    mart = open_snapshot(spark, location)
     decade = (F.floor(completed_years("data_nascimento", "data") / 10) * 10).cast("int")
     return (
-        facts_with(open_snapshot(spark, location), attributes)
+        facts_with(mart, {CALENDAR: ["data"]})
+        .groupBy("sk_cliente", "data")
+        .agg(F.count("*").alias("fact_rows"), sum_money("receita_liquida").alias("spent"))
+        .join(mart.read(CUSTOMERS), "sk_cliente")
         .groupBy("genero", decade.alias("age_decade"))
         .agg(
             F.expr("count(DISTINCT sk_cliente) AS clientes_unicos"),
-            F.expr("count(*) AS total_pedidos"),
-            sum_money("receita_liquida").alias("receita_liquida"),
+            F.expr("sum(fact_rows) AS total_pedidos"),
+            sum_totals("spent").alias("receita_liquida"),
         )
         .withColumn("ticket_medio", ratio("receita_liquida", "total_pedidos"))
     )

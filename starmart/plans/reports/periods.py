@@ -1,18 +1,28 @@
 """Reports by month, quarter and year. Facts whose date is not in the calendar are left out."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import growth, percentage, ratio, sum_money, sum_totals
-from starmart.model import CALENDAR, PRODUCTS, TOTAL, VISIT, Table
-from starmart.operators.shaping import grain_label
+from starmart.model import CALENDAR, PRODUCTS, STORES, TOTAL, VISIT, Table
+from starmart.operators.shaping import grain_label, stack
 from starmart.operators.sizing import for_sketching
+from starmart.plans.date_range import open_range
 from starmart.plans.star import facts_with, resummed, totals_by, totals_per_member
 from starmart.sources.snapshots import Draft, open_snapshot
 from starmart.workspace import new_folder
 
 MONTH = ["ano", "mes"]
 
+# The reports of ``period_totals``, each with its dimension and the label of a group.
+BREAKDOWNS = {
+    "month": (CALENDAR, "date_format(data, 'yyyy-MM')"),
+    "category": (PRODUCTS, "categoria"),
+    "state": (STORES, "estado"),
+}
+
 CUSTOMER_SKETCHES = Table(
     "clientes_por_mes", {"ano": "int", "mes": "int", "total_pedidos": "bigint", "sketch": "binary"}
 )
@@ -20,10 +30,12 @@ CUSTOMER_SKETCHES = Table(
 SKETCH_BITS = 14
 
 
-def monthly_financials(spark: SparkSession, location: str) -> DataFrame:
+def monthly_financials(
+    spark: SparkSession, location: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Sales, returns, net revenue, profit and margin for each month, oldest first."""
     measures = ("qtd_vendida", "receita_bruta", "valor_devolvido", "receita_liquida", "lucro_bruto")
-    months = totals_by(open_snapshot(spark, location), CALENDAR, MONTH, *measures)
+    months = totals_by(open_range(spark, location, since, until), CALENDAR, MONTH, *measures)
     return months.select(
         *MONTH,
         F.col("fact_rows").alias("total_pedidos"),
@@ -36,9 +48,26 @@ def monthly_financials(spark: SparkSession, location: str) -> DataFrame:
     ).orderBy(*MONTH)
 
 
-def monthly_sales_recent(spark: SparkSession, location: str) -> DataFrame:
+def period_totals(
+    spark: SparkSession, location: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
+    """Sales, net revenue and profit of a range of days by month, by category and by state."""
+    mart = open_range(spark, location, since or date.min, until)
+    amounts = ("receita_liquida", "lucro_bruto")
+    return stack(
+        totals_per_member(mart, dimension, *amounts)
+        .groupBy(F.expr(f"{label} AS label"))
+        .agg(*resummed(*amounts))
+        .selectExpr(f"'{report}' AS report", "label", "fact_rows AS total_pedidos", *amounts)
+        for report, (dimension, label) in BREAKDOWNS.items()
+    )
+
+
+def monthly_sales_recent(
+    spark: SparkSession, location: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Transactions, net revenue and profit for each month, newest first."""
-    mart = open_snapshot(spark, location)
+    mart = open_range(spark, location, since, until)
     return (
         totals_by(mart, CALENDAR, MONTH, "receita_liquida", "lucro_bruto")
         .selectExpr(
@@ -51,10 +80,12 @@ def monthly_sales_recent(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def yearly_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+def yearly_reconciliation(
+    spark: SparkSession, location: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Control totals per year, for reconciling the mart with its sources."""
     amounts = ("receita_bruta", "receita_liquida", "lucro_bruto")
-    mart = open_snapshot(spark, location)
+    mart = open_range(spark, location, since, until)
     return (
         totals_by(mart, CALENDAR, ["ano"], "qtd_vendida", "qtd_devolvida", *amounts)
         .selectExpr(
@@ -68,12 +99,14 @@ def yearly_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def monthly_growth_ytd(spark: SparkSession, location: str) -> DataFrame:
+def monthly_growth_ytd(
+    spark: SparkSession, location: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Monthly revenue with unique customers, growth, year-to-date revenue and margin.
 
     Growth is against the year's previous month that had sales, and both series restart each year.
     """
-    facts = facts_with(open_snapshot(spark, location), {CALENDAR: MONTH})
+    facts = facts_with(open_range(spark, location, since, until), {CALENDAR: MONTH})
     months = facts.groupBy(*MONTH).agg(
         F.expr("count(*) AS total_pedidos"),
         F.expr("count(DISTINCT sk_cliente) AS clientes_unicos"),
@@ -93,13 +126,16 @@ def monthly_growth_ytd(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def monthly_visits(spark: SparkSession, location: str) -> DataFrame:
+def monthly_visits(
+    spark: SparkSession, location: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Visits per month, with their average lines and net revenue.
 
     The other reports count sold lines, as the exports have no order number. A visit, meaning one
     customer in one store on one day, is the nearest thing to an order.
     """
-    facts = facts_with(open_snapshot(spark, location), {CALENDAR: MONTH}).dropna(subset=VISIT)
+    mart = open_range(spark, location, since, until)
+    facts = facts_with(mart, {CALENDAR: MONTH}).dropna(subset=VISIT)
     months = facts.groupBy(*MONTH).agg(
         F.count_distinct(*VISIT).alias("visits"),
         F.count("*").alias("fact_rows"),
@@ -127,13 +163,15 @@ def year_over_year_growth(spark: SparkSession, location: str) -> DataFrame:
     return compared.withColumn("crescimento_pct", growth("receita_mes", "receita_ano_anterior"))
 
 
-def calendar_rollup(spark: SparkSession, location: str) -> DataFrame:
+def calendar_rollup(
+    spark: SparkSession, location: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Sales, exact unique customers, revenue and profit at every grain of the calendar."""
     levels = ["ano", "semestre", "trimestre", "mes"]
     grains = {0b0: "month", 0b1: "quarter", 0b11: "semester", 0b111: "year", 0b1111: "total"}
     amounts = [sum_totals(name).alias(name) for name in ("receita_liquida", "lucro_bruto")]
     # The rollup copies its input for each grain, so it starts from customer months and not facts.
-    facts = facts_with(open_snapshot(spark, location), {CALENDAR: levels})
+    facts = facts_with(open_range(spark, location, since, until), {CALENDAR: levels})
     customer_months = facts.groupBy(*levels, "sk_cliente").agg(F.count("*").alias("n"), *amounts)
     periods = customer_months.rollup(*levels).agg(
         grain_label(grains),
@@ -144,9 +182,11 @@ def calendar_rollup(spark: SparkSession, location: str) -> DataFrame:
     return periods.selectExpr("grain", "* EXCEPT (grain)")
 
 
-def weekday_seasonality(spark: SparkSession, location: str) -> DataFrame:
+def weekday_seasonality(
+    spark: SparkSession, location: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Revenue per trading day by month of the year and weekday, against that of all days."""
-    mart = open_snapshot(spark, location)
+    mart = open_range(spark, location, since, until)
     cells = (
         totals_per_member(mart, CALENDAR, "receita_liquida", how="left")
         .groupBy("mes", "nome_dia_semana")

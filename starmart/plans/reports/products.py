@@ -1,5 +1,7 @@
 """Reports by product, category and brand. Facts of unknown products are left out."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,8 +10,10 @@ from starmart.model import CALENDAR, FACTS, PRODUCTS, STORES, TOTAL
 from starmart.operators.ordering import running_totals, top_per_group
 from starmart.operators.shaping import grain_label
 from starmart.operators.sizing import for_sketching
+from starmart.plans.date_range import open_range
 from starmart.plans.star import facts_with, resummed, totals_by, totals_per_member
 from starmart.sources.snapshots import open_snapshot
+from starmart.workspace import materialize
 
 # A product is in class A or B while the better ones hold less than this percentage of revenue.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -19,11 +23,17 @@ TICKET_PERCENTILES = [25, 50, 75, 90, 99]
 TICKET_ACCURACY = 1000
 
 
-def top_products(spark: SparkSession, location: str, size: int = 10) -> DataFrame:
+def top_products(
+    spark: SparkSession,
+    location: str,
+    size: int = 10,
+    since: date | None = None,
+    until: date | None = None,
+) -> DataFrame:
     """The products with the highest net revenue, with units sold and profit."""
     measures = ("qtd_vendida", "receita_liquida", "lucro_bruto")
     return (
-        totals_per_member(open_snapshot(spark, location), PRODUCTS, *measures)
+        totals_per_member(open_range(spark, location, since, until), PRODUCTS, *measures)
         .orderBy(F.desc("receita_liquida"), "id_produto", "sk_produto")
         .selectExpr(
             "id_produto AS codigo_produto",
@@ -37,9 +47,15 @@ def top_products(spark: SparkSession, location: str, size: int = 10) -> DataFram
     )
 
 
-def top_products_net_qty(spark: SparkSession, location: str, size: int = 10) -> DataFrame:
+def top_products_net_qty(
+    spark: SparkSession,
+    location: str,
+    size: int = 10,
+    since: date | None = None,
+    until: date | None = None,
+) -> DataFrame:
     """The products with the highest net revenue, with the units that customers kept."""
-    mart = open_snapshot(spark, location)
+    mart = open_range(spark, location, since, until)
     return (
         totals_per_member(mart, PRODUCTS, "qtd_liquida", "receita_liquida")
         .orderBy(F.desc("receita_liquida"), "sk_produto")
@@ -53,10 +69,13 @@ def top_products_net_qty(spark: SparkSession, location: str, size: int = 10) ->
     )
 
 
-def category_margin(spark: SparkSession, location: str) -> DataFrame:
+def category_margin(
+    spark: SparkSession, location: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Net revenue, cost, profit and margin for each category, highest revenue first."""
     amounts = ("receita_liquida", "custo_total", "lucro_bruto")
-    categories = totals_by(open_snapshot(spark, location), PRODUCTS, ["categoria"], *amounts)
+    mart = open_range(spark, location, since, until)
+    categories = totals_by(mart, PRODUCTS, ["categoria"], *amounts)
     return categories.select(
         "categoria",
         F.col("fact_rows").alias("total_vendas"),
@@ -185,6 +204,8 @@ def revenue_bridge(spark: SparkSession, location: str) -> DataFrame:
 
     For products with net sales in both years, ``volume_effect`` values the change in units at last
     year's price, and ``price_effect`` is the rest. All other products make up ``range_effect``.
+    A category that starts or stops selling has 0 on the other side, so each year's effects add up
+    to the change in total revenue. The first year with sales has nothing to be compared with.
     """
     mart = open_snapshot(spark, location)
     product_years = (
@@ -212,8 +233,10 @@ def revenue_bridge(spark: SparkSession, location: str) -> DataFrame:
         "range_effect": F.when(continues, 0).otherwise(change),
         "receita_liquida": F.col("revenue"),
     }
-    sums = (F.sum(part).cast(TOTAL).alias(name) for name, part in parts.items())
-    return compared.groupBy("categoria", "ano").agg(*sums).dropna(subset=list(parts))
+    sums = (F.zeroifnull(F.sum(part)).cast(TOTAL).alias(name) for name, part in parts.items())
+    years = materialize(compared.groupBy("categoria", "ano").agg(*sums), "category-years")
+    first, after_last = map(F.lit, years.agg(F.min("ano"), F.max("ano")).first())
+    return years.where((F.col("ano") > first) & (F.col("ano") < after_last))
 
 
 def approx_ticket_quantiles(spark: SparkSession, location: str) -> DataFrame:

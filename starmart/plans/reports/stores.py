@@ -1,18 +1,23 @@
 """Reports by store and place. Facts of unknown stores are left out."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import percentage, ratio
 from starmart.model import STORES
 from starmart.operators.shaping import grain_label
+from starmart.plans.date_range import open_range
 from starmart.plans.star import resummed, totals_by, totals_per_member
-from starmart.sources.snapshots import open_snapshot
 
 
-def state_performance(spark: SparkSession, location: str) -> DataFrame:
+def state_performance(
+    spark: SparkSession, location: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Active stores, sales, net revenue and average ticket by state, highest revenue first."""
-    states = totals_by(open_snapshot(spark, location), STORES, ["estado"], "receita_liquida")
+    mart = open_range(spark, location, since, until)
+    states = totals_by(mart, STORES, ["estado"], "receita_liquida")
     return states.select(
         "estado",
         F.col("members").alias("total_lojas_ativas"),
@@ -22,7 +27,13 @@ def state_performance(spark: SparkSession, location: str) -> DataFrame:
     ).orderBy(F.desc("receita_liquida"), F.asc_nulls_last("estado"))
 
 
-def store_return_rate(spark: SparkSession, location: str, size: int = 10) -> DataFrame:
+def store_return_rate(
+    spark: SparkSession,
+    location: str,
+    size: int = 10,
+    since: date | None = None,
+    until: date | None = None,
+) -> DataFrame:
     """The stores that lose the largest share of gross revenue to returns.
 
     A store with returns and no gross revenue has no rate and comes first.
@@ -30,7 +41,7 @@ def store_return_rate(spark: SparkSession, location: str, size: int = 10) -> Dat
     store, amounts = ["nome_loja", "cidade", "estado"], ["receita_bruta", "valor_devolvido"]
     rate = percentage("valor_devolvido", "receita_bruta").alias("taxa_devolucao_pct")
     return (
-        totals_by(open_snapshot(spark, location), STORES, store, *amounts)
+        totals_by(open_range(spark, location, since, until), STORES, store, *amounts)
         .where("valor_devolvido > 0")
         .select(*store, *amounts, rate)
         .orderBy(F.desc_nulls_first("taxa_devolucao_pct"), *map(F.asc_nulls_last, store))
@@ -38,11 +49,13 @@ def store_return_rate(spark: SparkSession, location: str, size: int = 10) -> Dat
     )
 
 
-def geography_rollup(spark: SparkSession, location: str) -> DataFrame:
+def geography_rollup(
+    spark: SparkSession, location: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Sales by city, state, country and overall, with each place's share of the next larger."""
     levels = ["pais", "estado", "cidade"]
     grains = {0b000: "city", 0b001: "state", 0b011: "country", 0b111: "total"}
-    stores = totals_per_member(open_snapshot(spark, location), STORES, "receita_liquida")
+    stores = totals_per_member(open_range(spark, location, since, until), STORES, "receita_liquida")
     places = stores.rollup(*levels).agg(grain_label(grains), *resummed("receita_liquida"))
     siblings = Window.partitionBy(
         "grain",

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from starmart.functions.money import sum_money, sum_totals
 from starmart.model import DIMENSIONS, FACTS, MONEY, Table, TableSource
 from starmart.operators.lookup import lookup_each
+from starmart.operators.merge import unseen
+from starmart.operators.sizing import fits_broadcast
+from starmart.workspace import materialize
 
 # The SQL expressions, usually just column names, to take from each dimension.
 type Attributes = Mapping[Table, Sequence[str]]
@@ -28,6 +31,22 @@ def facts_with_flags(mart: TableSource, attributes: Attributes) -> DataFrame:
     return lookup_each(mart.read(FACTS), members, spread_by=FACTS.key)
 
 
+def facts_with_orphan_flags(mart: TableSource) -> DataFrame:
+    """Like ``facts_with_flags`` without attributes, and without shuffling the fact.
+
+    For a dimension too large to broadcast, the distinct keys of the facts show which keys it
+    lacks. Those are few in any usable mart, and the facts are joined to them instead.
+    """
+    facts, tables, flags = mart.read(FACTS), {}, {}
+    for table in DIMENSIONS:
+        held, flag = mart.read(table).select(table.key), f"in_{table.name}"
+        if not fits_broadcast(held):
+            held = materialize(unseen(facts.select(table.key).distinct(), held, table.key), "lost")
+            flags[flag] = F.when(F.isnull(flag) & F.isnotnull(table.key), True)
+        tables[table.key] = held.withColumn(flag, F.lit(True))
+    return lookup_each(facts, tables, spread_by=FACTS.key).withColumns(flags)
+
+
 def missing_flag(dimension: Table) -> str:
     """The SQL condition that a row of ``facts_with_flags`` has no match in ``dimension``."""
     return f"(in_{dimension.name} IS NULL)"

@@ -16,6 +16,7 @@ from starmart.functions.labels import (
     place_label,
     store_label,
 )
+from starmart.functions.money import cast_or_fail
 from starmart.model import (
     CALENDAR,
     CUSTOMERS,
@@ -54,15 +55,19 @@ def clean_customers(records: DataFrame) -> DataFrame:
 
 
 def clean_products(records: DataFrame) -> DataFrame:
-    """One row per product, with its list price and cost in cents, or null if unreadable."""
-    return _first_records(records, "id_produto").select(
+    """One row per product, with its list price and cost in cents, or null if unreadable.
+
+    A readable amount that only rounding takes beyond the range of money fails the job.
+    """
+    amounts = {"preco_unitario": to_amount("preco_unit"), "custo_unitario": to_amount("custo_unit")}
+    products = _first_records(records, "id_produto").withColumns(amounts)
+    return products.select(
         POSITION,
         "id_produto",
         F.coalesce("nome_produto", F.lit(NOT_INFORMED)).alias("nome_produto"),
         "categoria",
         "marca",
-        to_amount("preco_unit").try_cast(MONEY).alias("preco_unitario"),
-        to_amount("custo_unit").try_cast(MONEY).alias("custo_unitario"),
+        *(cast_or_fail(amount, MONEY) for amount in amounts),
     )
 
 

@@ -19,7 +19,7 @@ from starmart.model import (
     Table,
     TableSource,
 )
-from starmart.operators.lookup import lookup_each
+from starmart.operators.lookup import lookup, lookup_each
 from starmart.operators.shaping import computed_once, conform, stack
 from starmart.operators.sizing import on_all_cores
 from starmart.plans.transform.dimensions import build_members, identified
@@ -54,14 +54,20 @@ def type_sales(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def key_maps(
-    dimensions: Mapping[Table, DataFrame], product_records: DataFrame | None = None
+    dimensions: Mapping[Table, DataFrame],
+    product_records: DataFrame | None = None,
+    *,
+    only_for: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Per id column, a table with one row per id and its surrogate key.
 
     Given the product register, the product map also has ``custo_unitario`` from each product's
     first record. Facts take their cost from there: the dimension's is in cents and may be stale.
+
+    With a small batch of sales records as ``only_for``, other ids are dropped as they are read, so
+    that what is shuffled follows the batch and not the dimensions.
     """
-    maps = {}
+    maps, used = {}, None if only_for is None else _used_ids(only_for)
     for table, members in dimensions.items():
         entries = members.select(table.natural_key, table.key)
         values = [F.min(table.key).alias(table.key)]
@@ -71,7 +77,12 @@ def key_maps(
             )
             entries = stack([entries, costs])
             values.append(F.min_by("custo_unitario", POSITION).alias("custo_unitario"))
-        maps[table.natural_key] = entries.groupBy(table.natural_key).agg(*values)
+        name = table.natural_key
+        if used is None:
+            maps[name] = entries.groupBy(name).agg(*values)
+        else:
+            needed = lookup(entries, used[name], name, spread_by=tuple(entries.columns), how="semi")
+            maps[name] = materialize(needed.groupBy(name).agg(*values), name)
     return maps
 
 
@@ -90,9 +101,14 @@ def resolve_sales(records: DataFrame, maps: Mapping[str, DataFrame], *columns: s
 
 
 def with_measures(resolved: DataFrame) -> DataFrame:
-    """The loadable sales with their date key and unrounded measures. Unreadable figures are 0."""
+    """The loadable sales, ``measured``."""
+    return measured(resolved.where(LOADABLE))
+
+
+def measured(resolved: DataFrame) -> DataFrame:
+    """Sales with their date key and unrounded measures. Unreadable figures are 0."""
     inputs = (*FIGURES, "custo_unitario")
-    sales = _zeroed(resolved.where(LOADABLE), *inputs)
+    sales = _zeroed(resolved, *inputs)
     sold, returned, price, cost = map(F.col, inputs)
     return sales.withColumns(
         {
@@ -157,5 +173,11 @@ def build_fact_sales(spark: SparkSession, location: str) -> DataFrame:
     return price_sales(delivery.read(RAW_SALES), maps)
 
 
+def _used_ids(records: DataFrame) -> dict[str, DataFrame]:
+    ids = type_sales(records, *IDS).unpivot([], list(IDS), "name", "id").distinct()
+    ids = materialize(ids, "used-ids")
+    return {name: ids.where(F.col("name") == name).selectExpr(f"id AS {name}") for name in IDS}
+
+
 def _zeroed(sales: DataFrame, *columns: str) -> DataFrame:
     return sales.withColumns({column: F.expr(f"coalesce({column}, 0)") for column in columns})

@@ -3,6 +3,7 @@
 import re
 import threading
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,12 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def partitions(self, folder: str, levels: Iterable[str]) -> list[str]:
+        """The innermost folders that a write to ``folder``, partitioned by ``levels``, has made."""
+        pattern = escape_glob(folder) + "".join(f"/{level}=*" for level in levels)
+        found = self._fs.globStatus(self._path(pattern))
+        return sorted(found[index].getPath().toString() for index in range(len(found)))
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -10,9 +10,9 @@ A location without versions is read as version 0, whose tables are its ``<name>.
 import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from posixpath import basename
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,8 @@ from starmart.sources.filesystem import FileSystem
 from starmart.workspace import new_folder
 
 VERSIONS = "_versions"
+# The mark of the version that last rebuilt the mart, and so gave its members new keys.
+GENERATION = "generation"
 
 
 class MissingTableError(LookupError):
@@ -56,9 +58,16 @@ class Snapshot:
 
     def added_since(self, earlier: "Snapshot", table: Table) -> DataFrame:
         """The rows written to ``table`` after ``earlier``; older files are not opened."""
+        return self.since(earlier, table).read(table)
+
+    def since(self, earlier: "Snapshot", table: Table) -> "Snapshot":
+        """This version as if ``table`` held only what was written to it after ``earlier``."""
         known = set(earlier.folders.get(table.name, ()))
-        added = [folder for folder in self.folders.get(table.name, ()) if folder not in known]
-        return _scan(self.spark, table, added)
+        return self._with(table, (f for f in self.folders.get(table.name, ()) if f not in known))
+
+    def keeping(self, table: Table, wanted: Callable[[dict[str, str]], bool]) -> "Snapshot":
+        """This version as if ``table`` had only the folders whose ``parts_of`` are ``wanted``."""
+        return self._with(table, (f for f in self.folders_of(table.name) if wanted(parts_of(f))))
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its own name."""
@@ -72,6 +81,9 @@ class Snapshot:
             raise MissingTableError(f"There is no table {name} at {self.root}")
         return self.folders[name]
 
+    def _with(self, table: Table, folders: Iterable[str]) -> "Snapshot":
+        return replace(self, folders={**self.folders, table.name: tuple(folders)})
+
 
 class Draft:
     """Changes on top of a snapshot, which no reader sees until ``publish``."""
@@ -83,32 +95,25 @@ class Draft:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as written."""
-        folder = self._unused_folder(table)
-        rows.select(table.columns).write.parquet(folder)
-        self.folders.setdefault(table.name, []).append(folder)
-        return _scan(self.base.spark, table, [folder])
+        spark, folder = self.base.spark, self._unused_folder(table)
+        levels = (f"{value} AS {level}" for level, value in table.parts.items())
+        rows.selectExpr(*table.columns, *levels).write.partitionBy(*table.parts).parquet(folder)
+        written = FileSystem(spark, folder).partitions(folder, table.parts)
+        if not written and not self.folders.get(table.name):
+            # A table without rows keeps one file, which holds its columns.
+            return self.append(replace(table, parts={}), _scan(spark, table, []))
+        self.folders.setdefault(table.name, []).extend(written)
+        return _scan(spark, table, written)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from the table itself, its whole content."""
         self.folders[table.name] = []
         return self.append(table, rows)
 
-    def replace_parts(
-        self, table: Table, rows: DataFrame, column: str, parts: Iterable[str | int]
-    ) -> DataFrame:
-        """Swap the named parts of a table for ``rows``, and leave its other files alone.
-
-        ``column`` is an extra column of ``rows`` that gives each row's part as a number or a word.
-        A part that is named but has no rows ends up empty. Returns the rows as written.
-        """
-        folder = self._unused_folder(table)
-        rows.select(*table.columns, column).write.partitionBy(column).parquet(folder)
-        names = FileSystem(self.base.spark, folder).names(folder)
-        written = [f"{folder}/{name}" for name in names if is_part(name)]
-        replaced = {f"{column}={part}" for part in parts}
-        kept = [old for old in self.folders.get(table.name, ()) if basename(old) not in replaced]
-        self.folders[table.name] = [*kept, *written]
-        return _scan(self.base.spark, table, written)
+    def drop_parts(self, table: Table, level: str, values: Iterable[str | int]) -> None:
+        """Take the named parts out of a table, and leave its other files alone."""
+        dropped, stored = set(map(str, values)), self.folders.get(table.name, ())
+        self.folders[table.name] = [f for f in stored if parts_of(f).get(level) not in dropped]
 
     def publish(self) -> Snapshot:
         """Make every change visible at once, as the next version."""
@@ -164,9 +169,10 @@ def working_copy(source: Snapshot, tables: Iterable[Table], target: str | None =
     return draft.publish()
 
 
-def is_part(folder: str) -> bool:
-    """Whether a folder holds one separately replaceable part of its table."""
-    return "=" in basename(folder)
+def parts_of(folder: str) -> dict[str, str]:
+    """Which part of its table a folder holds, such as ``{"ano": "2021"}``."""
+    levels = takewhile(lambda level: "=" in level, reversed(folder.split("/")))
+    return dict(level.split("=", 1) for level in levels)
 
 
 def _version_file(root: str, version: int) -> str:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions.labels import day_of_key
 from starmart.model import (
     CALENDAR,
     CUSTOMERS,
@@ -16,11 +15,12 @@ from starmart.model import (
     RAW_SALES,
 )
 from starmart.operators.merge import last_key, new_members
-from starmart.plans.load.facts import last_fact_key, new_dates, record_fact_keys
+from starmart.plans.load.facts import add_facts, prepare_sales
 from starmart.plans.transform.dimensions import clean_customers
 from starmart.plans.transform.facts import key_maps, price_sales, stored_members
 from starmart.sources.snapshots import Draft, Snapshot, open_snapshot, working_copy
 from starmart.streaming.ingestion import arriving_records, caught_up, start_stream
+from starmart.workspace import materialize
 
 STREAMED_FACTS = FACTS.extended(ordem="bigint")
 
@@ -30,17 +30,16 @@ def start_fact_load(
 ) -> StreamingQuery:
     """Append the facts of arriving sales to ``mart``, which also holds the product register.
 
-    Keys rise from batch to batch but have gaps, which spares each batch a shuffle.
+    Keys continue without gaps, and in order of position within a batch.
     """
 
     def append_facts(draft: Draft, batch: DataFrame) -> None:
-        maps = key_maps(stored_members(draft.base), draft.base.read(RAW_PRODUCTS))
-        key = last_fact_key(draft) + 1 + F.monotonically_increasing_id()
-        written = draft.append(STREAMED_FACTS, price_sales(batch, maps).withColumn(FACTS.key, key))
-        record_fact_keys(draft, written)
-        days = written.select("sk_tempo").distinct().select(day_of_key("sk_tempo"))
-        if not (dates := new_dates(draft.base, days)).isEmpty():
-            draft.append(CALENDAR, dates)
+        latest = draft.base
+        maps = key_maps(stored_members(latest), latest.read(RAW_PRODUCTS), only_for=batch)
+        pending = prepare_sales(batch, maps, latest.read_or_empty(CALENDAR))
+        if not pending[CALENDAR].isEmpty():
+            draft.append(CALENDAR, pending[CALENDAR])
+        add_facts(draft, pending, STREAMED_FACTS)
 
     return start_stream(sales, mart, "fact-load", append_facts, interval=interval)
 
@@ -56,7 +55,8 @@ def start_customer_inserts(
 
     def insert_unseen(draft: Draft, batch: DataFrame) -> None:
         stored = draft.base.read_or_empty(CUSTOMERS)
-        draft.append(CUSTOMERS, new_members(clean_customers(batch), stored, CUSTOMERS))
+        arrived = materialize(clean_customers(batch), "registrations")
+        draft.append(CUSTOMERS, new_members(arrived, stored, CUSTOMERS, few=True))
 
     return start_stream(registrations, mart, "customer-inserts", insert_unseen, interval=interval)
 

@@ -86,6 +86,11 @@ def rows_of(frame, *columns):
     return in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))
 
 
+def as_text(frame, *columns):
+    """The rows in the frame's own order, each as its values with spaces between."""
+    return [" ".join(map(str, row)) for row in frame.select(*columns or "*").collect()]
+
+
 def in_order(rows):
     def key(row):
         return [(value is None, value) for value in row if not isinstance(value, float)]

@@ -60,6 +60,26 @@ def test_reloaded_files_replace_their_facts(spark, exports, copy):
     assert keys == [(key,) for key in range(15, 22)]
 
 
+def test_reload_refuses_files_that_were_not_loaded_by_file(spark, exports, tmp_path, caplog):
+    assert main(["load", exports, str(tmp_path), *RENAMED]) == 0
+    assert main(["reload", exports, str(tmp_path), *RENAMED]) == 1
+    assert "Base de vendas 2022.csv" in caplog.text
+    assert open_snapshot(spark, tmp_path).read(FACTS).count() == 7
+
+
+def test_load_refuses_files_with_another_separator(spark, copy, tmp_path, caplog):
+    files = EXPORTS | {"vendas 2022.csv": EXPORTS["vendas 2022.csv"].replace(",", ";")}
+    assert main(["load", write_exports(tmp_path / "exports", files), copy]) == 1
+    assert "vendas 2022.csv lacks Data Venda, Id Cliente" in caplog.text
+    assert open_snapshot(spark, copy).read(FACTS).count() == 7
+
+
+def test_run_takes_a_range_of_days(mart, capsys):
+    assert main(["run", "yearly_reconciliation", mart, "--set", "since=2024-01-01"]) == 0
+    shown = capsys.readouterr().out
+    assert "|2024|" in shown and "|2022|" not in shown
+
+
 def test_extract_stream_and_compact(spark, exports, copy, tmp_path, capsys):
     records = str(tmp_path / "records")
     assert main(["extract", exports, records, *RENAMED]) == 0
@@ -81,9 +101,11 @@ def test_day_first_dates(spark, tmp_path):
     assert days == [(20220102,), (20220213,), (20220304,)]
 
 
-def test_publish(spark, mart, capsys):
+def test_publish_and_deliver(spark, exports, mart, capsys):
     with embedded_database(spark) as database:
         assert [main(["publish", mart, database.url]) for _ in range(2)] == [0, 1]
+        assert main(["deliver", exports, database.url, *RENAMED]) == 0
+        assert rows_of(database.read(FACTS, ["sk_venda"])) == [(key,) for key in range(1, 15)]
     assert "2699.80" in capsys.readouterr().out
 
 

@@ -14,7 +14,14 @@ from starmart.operators.balancing import accelerated_fixed_point
 from starmart.operators.constraints import ConstraintError, enforce_integrity
 from starmart.operators.frequent import frequent_values
 from starmart.operators.lookup import lookup
-from starmart.operators.ordering import exact_quantiles, first_per_key, number_rows, running_totals
+from starmart.operators.ordering import (
+    block_of,
+    exact_quantiles,
+    first_per_key,
+    number_in_blocks,
+    number_rows,
+    running_totals,
+)
 from starmart.operators.shaping import conform, fingerprint
 from tests.support import final_plan, rows_of
 
@@ -66,7 +73,11 @@ def test_numbering_is_dense_over_any_positions(spark, block_size):
     positions |= {chance.randrange(-(2**63), 2**63) for _ in range(500)}
     rows = spark.createDataFrame([(position,) for position in positions], "at long").repartition(5)
     expected = [(position, number) for number, position in enumerate(sorted(positions), start=11)]
-    assert rows_of(number_rows(rows, "at", "number", after=10, block_size=block_size)) == expected
+    assert rows_of(number_rows(rows, "at", "number", after=10)) == expected
+    blocked = rows.withColumn("block", block_of("at", block_size))
+    sizes = blocked.groupBy("block").count().toDF("block", "size")
+    numbered = number_in_blocks(blocked, "at", sizes, "number")
+    assert rows_of(numbered.selectExpr("at", "number + 10")) == expected
 
 
 def test_running_totals_across_ranges_and_ties(spark, setting):

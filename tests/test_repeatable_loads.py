@@ -14,6 +14,7 @@ from starmart.plans.load.incremental import (
     summarize_stored_facts,
 )
 from starmart.plans.load.mart import append_delivery, prepare_load, write_load
+from starmart.plans.load.restatement import restate_costs
 from starmart.plans.load.upkeep import unused_folders
 from starmart.plans.quality.deliveries import rejected_sales
 from starmart.plans.quality.validation import check_mart_constraints
@@ -68,6 +69,19 @@ def test_a_redelivered_file_replaces_only_its_own_facts(source, tmp_path):
     assert new_keys == list(range(len(before) + 1, len(before) + replaced + 1))
 
 
+def test_restated_costs_keep_every_fact_replaceable_and_apply_once(source, tmp_path):
+    sales, products = source.read(RAW_SALES), source.read(RAW_PRODUCTS)
+    mart = working_copy(source, MART_TABLES, str(tmp_path))
+    costless = load_sales_files(mart, sales, products.where("false"))
+    restated = restate_costs(costless, products)
+    changing = ("custo_unitario", "custo_total", "lucro_bruto")
+    before, after = (version.read(FACTS_BY_FILE) for version in (costless, restated))
+    assert rows_of(after) != rows_of(before)
+    assert rows_of(after.drop(*changing)) == rows_of(before.drop(*changing))
+    assert restate_costs(restated, products) is restated
+    assert load_sales_files(restated, sales, products).read(FACTS).count() == before.count()
+
+
 def test_a_summary_merges_each_delivery_once_without_the_facts(source, odd_data, tmp_path):
     draft = Draft(summarize_stored_facts(working_copy(source, MART_TABLES, str(tmp_path))))
     del draft.folders[FACTS.name]

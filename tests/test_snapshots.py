@@ -1,6 +1,7 @@
 """Versioned tables, their upkeep, and the shared scratch space."""
 
 import shutil
+from dataclasses import replace
 from datetime import date
 from types import SimpleNamespace
 
@@ -81,12 +82,12 @@ def test_a_mart_can_be_moved(spark, tmp_path):
 
 def test_compacting_keeps_the_rows_and_the_replaceable_parts(spark, tmp_path):
     draft = Draft(appended(appended(open_snapshot(spark, tmp_path), LEFT, 2), LEFT, 2, 4))
-    draft.replace_parts(LEFT, spark.sql("SELECT 9L AS id, 'a' AS part"), "part", ["a"])
+    draft.append(replace(LEFT, parts={"part": "'a'"}), spark.range(9, 10))
     compacted = compact(draft.publish(), "left")
     assert rows_of(compacted.read(LEFT)) == [(0,), (1,), (2,), (3,), (9,)]
     assert len(compacted.folders["left"]) == len(unused_folders(compacted)) == 2
     draft = Draft(compacted)
-    draft.replace_parts(LEFT, spark.range(0).selectExpr("id", "'a' AS part"), "part", ["a"])
+    draft.drop_parts(LEFT, "part", ["a"])
     assert draft.publish().read(LEFT).count() == 4
 
 

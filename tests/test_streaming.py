@@ -14,13 +14,21 @@ from starmart.model import (
     RAW_SALES,
     Table,
 )
+from starmart.operators.merge import unseen
+from starmart.plans.load.mart import emptied
+from starmart.plans.transform.facts import key_maps, stored_members
 from starmart.sources.snapshots import Draft, open_snapshot, working_copy
 from starmart.streaming.ingestion import arriving_records, caught_up, start_stream
 from starmart.streaming.loads import start_fact_load, stream_customer_inserts, stream_fact_load
 from starmart.streaming.monitor import stream_delivery_monitor
-from starmart.streaming.totals import stream_monthly_financials, stream_store_return_alerts
+from starmart.streaming.totals import (
+    earlier_buyers,
+    stream_monthly_financials,
+    stream_store_return_alerts,
+)
+from starmart.workspace import materialize
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_definition, rows_of, write_table
+from tests.support import assert_matches_definition, final_plan, rows_of, write_table
 
 TABLES = odd_tables(seed=2)
 
@@ -80,6 +88,9 @@ def test_streamed_facts_join_the_stored_ones(spark, tmp_path):
     keys = rows_of(after.read(FACTS), "sk_venda")
     assert after.version == before.version + 2
     assert len(set(keys)) == len(keys) > len(TABLES[FACTS])
+    last_stored = max(row[0] for row in TABLES[FACTS])
+    added = [key for (key,) in keys if key > last_stored]
+    assert added == list(range(last_stored + 1, last_stored + 1 + len(added)))
     assert after.added_since(before, FACTS).join(after.read(CALENDAR), "sk_tempo", "anti").isEmpty()
 
 
@@ -108,3 +119,35 @@ def test_a_batch_is_applied_again_if_another_writer_came_first(spark, tmp_path):
     query = start_stream(arriving_records(spark, tmp_path, RAW_SALES), mart, "test", apply_batch)
     final = caught_up(query, mart)
     assert (final.version, rows_of(final.read(positions))) == (2, [(1,)])
+
+
+def test_a_stream_restarted_after_a_rebuild_gives_full_totals(spark, tmp_path):
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "mart")
+    land = landing_area(tmp_path / "landing", RAW_SALES)
+    land(TABLES[RAW_SALES][::2])
+    stream_monthly_financials(spark, landing, target)
+    Draft(emptied(open_snapshot(spark, target))).publish()
+    land(TABLES[RAW_SALES][1::2])
+    totals = stream_monthly_financials(spark, landing, target)
+    assert_matches_definition(totals, landing, "stream_monthly_financials")
+
+    opened = earlier_buyers(open_snapshot(spark, target), spark.sql("SELECT 2022 ano, 1 mes"))
+    assert {file.split("/")[-2] for file in opened.inputFiles()} == {"month=202201"}
+
+
+def test_a_rebuild_stops_a_running_stream(spark, tmp_path):
+    landing_area(tmp_path, RAW_SALES)([(1, "vendas.csv")])
+    mart = open_snapshot(spark, tmp_path / "mart")
+    Draft(emptied(mart)).publish()
+    with pytest.raises(StreamingQueryException, match="was rebuilt"):
+        caught_up(start_fact_load(arriving_records(spark, tmp_path, RAW_SALES), mart), mart)
+
+
+def test_a_batch_shuffles_only_the_stored_rows_that_it_refers_to(spark, odd_data):
+    mart = open_snapshot(spark, odd_data)
+    batch = spark.createDataFrame([(1, "", "", "3.0", "19", "x", "", "", "")], RAW_SALES.ddl)
+    maps = key_maps(stored_members(mart), only_for=batch)
+    assert [rows_of(ids) for ids in maps.values()] == [[(3, 2)], [(19, 1)], []]
+
+    new = unseen(materialize(spark.range(-1, 2), "batch"), spark.range(10**7), "id", few=True)
+    assert rows_of(new) == [(-1,)] and "LeftSemi, BuildRight" in final_plan(new)
