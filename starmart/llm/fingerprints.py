@@ -48,7 +48,8 @@ def idf_lexicon(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> DataFr
     idf = F.log(F.lit(docs.count()) / F.col("count"))
     in_band = idf.between(*band) & (F.col("count") > 1)
     counted = _terms(docs.select("text")).groupBy("term").count()
-    return stored(counted.where(in_band | (F.col("term") == _ROW_MARK)).select("term"), "lexicon")
+    mark = docs.sparkSession.range(1).select(F.lit(_ROW_MARK))
+    return stored(counted.where(in_band).select("term").union(mark), "lexicon")
 
 
 def fingerprint_texts(
