@@ -106,7 +106,8 @@ def _marking_words(vocabulary: DataFrame, most_terms: int) -> dict[str, float]:
         + F.col("clean") * math.log(1 - TERM_PRECISION)
     )
     belief = 1 / (1 + F.exp(-log_odds))
-    best = vocabulary.where(belief >= LEAST_BELIEF).orderBy(log_odds.desc(), "word")
+    supported = vocabulary.where((F.col("toxic") > 1) & (belief >= LEAST_BELIEF))
+    best = supported.orderBy(log_odds.desc(), "word")
     strength = belief * F.expr("toxic / (toxic + clean)")
     return dict(best.limit(most_terms).select("word", strength).collect())
 
