@@ -84,7 +84,7 @@ def scan_licenses(
     answered like any other. Only ``doc_id`` and ``text`` are read.
     """
     scanned, notices = _scan(docs, templates, threshold, phrases)
-    reach = 2 * max((notice.stride for notice in notices), default=1) - 1
+    reach = 2 * max((notice.stride for notice in notices), default=0)
     nearby = Window.partitionBy("row_key", "family").orderBy("start").rangeBetween(-reach, reach)
     fit = F.struct("containment", "overlap")
     best = _join(scanned, notices).withColumn("best", fit == F.max(fit).over(nearby)).where("best")

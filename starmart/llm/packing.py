@@ -56,7 +56,7 @@ def pack_pieces(
     pieces = stored_with_keys(pieces.drop("sequence_id", "offset"), "pieces")
     pools = max(1, math.ceil(pieces.count() / search.pool_size))
     order = [F.desc("length"), "doc_id", "piece", "row_key"]
-    sizes = pieces.select("row_key", "doc_id", "piece", "length")
+    sizes = pieces.select("row_key", "doc_id", "piece", F.col("length").cast("long"))
     dealt = running_totals(sizes, order, {"turn": F.lit(1)}).selectExpr(
         "row_key", "length", f"(turn - 1) % {pools} AS pool", f"(turn - 1) DIV {pools} AS item"
     )
