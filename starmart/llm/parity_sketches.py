@@ -15,7 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from starmart.llm.hashing import scramble, string_hashes
-from starmart.llm.ragged import as_lists, as_structs, bounds_of, owners, per_run, ranges
+from starmart.llm.ragged import (
+    as_binaries,
+    as_lists,
+    as_structs,
+    bounds_of,
+    owners,
+    per_run,
+    ranges,
+)
 from starmart.llm.words import NOT_BLANK, split_words
 
 BITS_PER_DIFFERENCE = 16
@@ -80,7 +88,7 @@ class ShingleSets:
     def digests(self) -> pa.Array:
         """128 bits that are equal for equal sets."""
         sums = [per_run(np.add, h, self.bounds) for h in (self.hashes, scramble(self.hashes))]
-        return _binaries(np.column_stack(sums), 16 * np.arange(len(self.bounds)))
+        return as_binaries(np.column_stack(sums), 16 * np.arange(len(self.bounds)))
 
     def bit_sketches(self) -> pa.Array:
         """A power of two of bits each, so that a wider sketch can be folded to a narrower one."""
@@ -89,7 +97,7 @@ class ShingleSets:
         bounds, text = bounds_of(widths), owners(self.bounds)
         bit = bounds[text] + (self.hashes.view(np.int64) & (widths[text] - 1))
         odd = np.bincount(bit, minlength=bounds[-1]).astype(np.uint8) & 1
-        return _binaries(np.packbits(odd), bounds // 8)
+        return as_binaries(np.packbits(odd), bounds // 8)
 
     def segment_sketches(self, slack: float) -> pa.ListArray:
         """Per set, a sketch for each band that the larger of it and a partner can be in.
@@ -121,8 +129,3 @@ def folded(bit_sketches: list[bytes]) -> np.ndarray:
     width = min(map(len, bit_sketches)) // 8
     halves = (np.frombuffer(bits, np.uint64).reshape(-1, width) for bits in bit_sketches)
     return np.array([np.bitwise_xor.reduce(parts) for parts in halves])
-
-
-def _binaries(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

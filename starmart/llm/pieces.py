@@ -1,26 +1,20 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
-import os
-from array import array
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
-from starmart.llm.ragged import bounds_of, owners, ranges
-from starmart.llm.words import NOT_BLANK, split_words
+from starmart.llm.ragged import as_binaries, bounds_of, owners, ranges
+from starmart.llm.word_encoder import encoder_for
 from starmart.llm.workers import slices, supply_package, whole_text
 from starmart.operators.sizing import estimated_bytes
 
 SEQUENCE_LENGTH = 4_096
-# A task remembers the ids of this many words, of up to this many characters each.
-CACHED_WORDS, CACHED_LENGTH = 1_000_000, 32
-# Tasks that read less than this would spend most of their time filling the cache.
+# Tasks that read less than this would spend most of their time on words that they see first.
 TASK_BYTES = 64 << 20
 
 
@@ -42,51 +36,23 @@ def cut_into_pieces(
     return texts.coalesce(min(tasks, 1 << 30)).mapInArrow(cut, columns)
 
 
-class _Encoder:
-    """Where a tokenizer drops white space, a word has the same ids anywhere and is encoded once."""
-
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[str, bytes] = {}
-        *words, together = self._encode(["One", "word,", "2", " One \tword,\n\n2 "])
-        self.unit = NOT_BLANK if b"".join(words) == together else r"[\s\S]"
-
-    def ids_of(self, units: pa.Array) -> list[bytes]:
-        texts = units.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, texts))
-        for unseen in batched([at for at, known in enumerate(ids) if known is None], 256):
-            for at, encoded in zip(unseen, self._encode([texts[at] for at in unseen])):
-                ids[at] = encoded
-                if len(self._known) < CACHED_WORDS and len(texts[at]) <= CACHED_LENGTH:
-                    self._known[texts[at]] = encoded
-        return ids
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-
 def _pieces(
     definition: str, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end = _Encoder(definition), end_id.to_bytes(4, "little")
+    encode = encoder_for(definition)
     for docs in (batch[part] for batch in batches for part in slices(batch["text"])):
-        words = split_words(docs["text"], encoder.unit)
-        table = pa.array([*encoder.ids_of(words.distinct), end], pa.binary())
-        ended = np.insert(words.codes, words.bounds[1:], len(table) - 1)
-        _, offsets, ids = table.take(ended).buffers()
-        bounds = np.frombuffer(offsets, np.int32)[words.bounds + np.arange(len(docs) + 1)] // 4
+        encoded = encode(docs["text"])
+        ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
+        bounds = encoded.offsets.to_numpy() + np.arange(len(docs) + 1)
         counts = -(-np.diff(bounds) // capacity)
         doc, piece = owners(bounds_of(counts)), ranges(0, counts)
         cuts = np.append(bounds[doc] + piece * capacity, bounds[-1])
-        buffers = [None, pa.py_buffer((4 * cuts).astype(np.int32)), ids]
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"].take(doc),
                 "piece": piece.astype(np.int32),
                 "start": piece * capacity,
                 "length": np.diff(cuts),
-                "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
+                "ids": as_binaries(ids.astype("<u4"), 4 * cuts),
             }
         )

@@ -36,5 +36,10 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_binaries(content: np.ndarray, byte_bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(byte_bounds.astype(np.int32)), pa.py_buffer(content.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(byte_bounds) - 1, buffers)
+
+
 def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
