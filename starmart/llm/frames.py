@@ -1,9 +1,12 @@
 """Intermediate tables, and filters that spare a wide table the shuffle where they can."""
 
+from collections.abc import Callable
+from contextvars import copy_context
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.workspace import materialize
+from starmart.workspace import materialize, scratch_scope
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # So many 64-bit keys take 32 MB, and about 130 MB as a hash table.
@@ -21,6 +24,13 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def stored_alone(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what ``build`` returns, and free the tables that it stored on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(stored, build(), label)
+
+
 def stored_with_keys(rows: DataFrame, label: str) -> DataFrame:
     """Store ``rows`` with a unique ``row_key``, which no retried task can change afterwards."""
     return stored(rows.withColumn("row_key", F.monotonically_increasing_id()), label)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.frames import filter_by_keys, stored, stored_with_keys
+from starmart.llm.frames import filter_by_keys, stored, stored_alone, stored_with_keys
 from starmart.llm.parity_sketches import ShingleSets, Similarity
 from starmart.llm.ragged import as_lists, as_structs
 from starmart.llm.sketch_join import bucket_members, close_pairs, pivot_links, verified
@@ -43,7 +43,8 @@ def near_duplicate_groups(
     """
     columns = ["doc_id", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id"]
     links = ["coalesce(n_links, 0) AS n_links"] if count_links else []
-    return _grouped_rows(docs, similarity, count_links).selectExpr(*columns, *links)
+    rows = stored_alone(partial(_grouped_rows, docs, similarity, count_links), "groups")
+    return rows.selectExpr(*columns, *links)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -52,9 +53,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     That is the row with the least ``doc_id``, null last. A hash of the text breaks a tie, and of
     rows equal in both, any one stays. Null and blank texts are in no group, and all stay.
     """
-    grouped = _grouped_rows(docs, similarity).where("component IS NOT NULL")
-    identity = _identity(F.col("text_hash")).alias("identity")
-    grouped = stored(grouped.select("component", "doc_id", identity), "grouped")
+    rows = stored_alone(partial(_grouped_rows, docs, similarity), "groups")
+    grouped = rows.dropna(subset="component").withColumn("identity", _identity(F.col("text_hash")))
     first = F.expr("min(struct(doc_id IS NULL, doc_id, identity)).identity AS identity")
     keepers = stored(grouped.groupBy("component").agg(first).select("identity"), "keepers")
     own = _identity(F.xxhash64("text"))
