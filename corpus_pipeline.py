@@ -5,11 +5,13 @@ but the last return the columns of ``documents``, with their values unchanged; o
 dropped. An empty table gives an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import DOCUMENT_COLUMNS, read_documents, read_labels
-from starmart.llm.frames import stored
+from starmart.llm.frames import stored_alone
 from starmart.llm.jobs import packing_list, standard_mix
 from starmart.llm.language import fit_language_model, identify_languages
 from starmart.llm.mixing import apply_mix, mixed_rows, with_sizes
@@ -74,5 +76,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder, storing what each one returns."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_alone(partial(stage, spark, docs, sf_dir), name)
     return docs
