@@ -18,7 +18,7 @@ from starmart.llm.ragged import as_lists, as_structs, bounds_by_owner, owners, p
 from starmart.llm.scripts import NO_LETTER, SCRIPTS, script_table
 from starmart.llm.viterbi import best_labels
 from starmart.llm.words import Words, character_offsets, code_points, split_words
-from starmart.llm.workers import BATCH_BYTES, annotate, supply_package, whole_text
+from starmart.llm.workers import BATCH_BYTES, annotate, prepare_workers, whole_text
 
 UNDETERMINED = "und"
 WORD = r"[\p{L}\p{M}]"
@@ -93,7 +93,7 @@ def identify_languages(
 
 
 def _feature_counts(labelled: DataFrame, languages: list[str], shares: list[float]) -> DataFrame:
-    supply_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     number = F.array_position(F.lit(languages), F.col("lang")) - 1
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
     examples = labelled.withColumn("language", number).where(draw < F.lit(shares)[number])

@@ -24,7 +24,7 @@ from starmart.llm.frames import stored_with_keys
 from starmart.llm.license_templates import PHRASES, TEMPLATES, Template
 from starmart.llm.ragged import as_lists, as_structs, bounds_by_owner, per_run, ranges
 from starmart.llm.words import Words, split_words
-from starmart.llm.workers import annotate, slices, supply_package, whole_text
+from starmart.llm.workers import annotate, prepare_workers, slices, whole_text
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 THRESHOLD = Fraction(4, 5)
@@ -132,7 +132,7 @@ def _rarest_first(docs: DataFrame, vocabulary: list[Token]) -> list[Token]:
                 counts += np.bincount(tokens[tokens >= 0], minlength=len(counts))
         yield pa.record_batch({"token": np.flatnonzero(counts), "uses": counts[counts > 0]})
 
-    supply_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     per_task = docs.select(whole_text()).mapInArrow(count, "token long, uses long")
     uses = {vocabulary[token]: n for token, n in per_task.groupBy("token").sum("uses").collect()}
     return sorted(vocabulary, key=lambda token: uses.get(token, 0))

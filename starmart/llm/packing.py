@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart.llm.frames import stored, stored_with_keys
 from starmart.llm.grouping_ga import Island
 from starmart.llm.pieces import SEQUENCE_LENGTH
-from starmart.llm.workers import supply_package
+from starmart.llm.workers import prepare_workers
 from starmart.operators.ordering import running_totals
 
 _PACKINGS = {
@@ -52,7 +52,7 @@ def pack_pieces(
     sequences than best fit in decreasing order would. Repeated pieces each get a place. Ties in
     length go by ``doc_id`` and ``piece``, so reruns agree. No pieces give no rows.
     """
-    supply_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = stored_with_keys(pieces.drop("sequence_id", "offset"), "pieces")
     pools = max(1, math.ceil(pieces.count() / search.pool_size))
     order = [F.desc("length"), "doc_id", "piece", "row_key"]

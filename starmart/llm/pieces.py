@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from starmart.llm.ragged import as_binaries, bounds_of, owners, ranges
 from starmart.llm.word_encoder import encoder_for
-from starmart.llm.workers import slices, supply_package, whole_text
+from starmart.llm.workers import prepare_workers, slices, whole_text
 from starmart.operators.sizing import estimated_bytes
 
 SEQUENCE_LENGTH = 4_096
@@ -28,7 +28,7 @@ def cut_into_pieces(
     and null ids have their pieces like any other. Only ``doc_id`` and ``text`` are read.
     """
     spark = docs.sparkSession
-    supply_package(spark)
+    prepare_workers(spark)
     texts = docs.select("doc_id", whole_text().alias("text"))
     tasks = max(estimated_bytes(texts) // TASK_BYTES, spark.sparkContext.defaultParallelism)
     cut = partial(_pieces, Path(tokenizer_file).read_text(encoding="utf-8"), end_id, capacity)

@@ -14,7 +14,7 @@ from starmart.llm.frames import stored
 from starmart.llm.isolation_forest import IsolationForest, grow_forest
 from starmart.llm.ragged import as_structs, owners, per_run
 from starmart.llm.words import NOT_BLANK, Words, class_table, code_points, split_words
-from starmart.llm.workers import annotate, supply_package, with_fields
+from starmart.llm.workers import annotate, prepare_workers, with_fields
 from starmart.workspace import scratch_scope
 
 # The characters that are counted within words.
@@ -91,7 +91,7 @@ def fit_quality_model(
     the base rules take no part, nor do null or contradictory labels. With fewer than two good
     rows there is no notion of normal, and the model rejects nothing.
     """
-    supply_package(statistics.sparkSession)
+    prepare_workers(statistics.sparkSession)
     passing = statistics.where("NOT base_failed").select("doc_id", _features().alias("features"))
     labelled = stored(passing.join(one_label_each(labels, "quality"), "doc_id"), "labelled")
     good = labelled.where("label = 1").orderBy(F.xxhash64("doc_id", F.lit(seed)), "features")
@@ -108,7 +108,7 @@ def fit_quality_model(
 
 def judge_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``anomaly``, from 0 to 1, and ``kept``: passed the base rules and is not anomalous."""
-    supply_package(statistics.sparkSession)
+    prepare_workers(statistics.sparkSession)
     anomaly = F.struct(_anomaly(model.forest, _features()).alias("anomaly"))
     scored = with_fields(statistics, anomaly, ["anomaly"])
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < model.threshold))

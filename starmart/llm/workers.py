@@ -19,6 +19,7 @@ from starmart.sources.filesystem import FileSystem
 from starmart.workspace import new_folder
 
 BATCH_BYTES = 4 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 type Kernel = Callable[[pa.Array], pa.StructArray]
 
@@ -33,7 +34,7 @@ def annotate(
     The kernel gets whole texts, about ``batch_bytes`` at a time, with null as the empty text. No
     other column leaves the JVM, and nothing is shuffled.
     """
-    supply_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     schema = StructType.fromDDL(columns)
 
     @F.arrow_udf(schema)
@@ -62,8 +63,13 @@ def with_fields(rows: DataFrame, record: Column, names: list[str]) -> DataFrame:
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
-def supply_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once, so that they need not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that they need not have it installed.
+
+    A session that sets no size for the batches that go to Python gets one that suits long texts.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, BATCH_BYTES)
     if spark.sparkContext in _supplied:
         return
     package, content = Path(starmart.__file__).parent, io.BytesIO()
