@@ -15,7 +15,7 @@ from starmart.llm.near_duplicates import near_duplicate_groups
 from starmart.llm.packing import pack_pieces
 from starmart.llm.parity_sketches import Similarity
 from starmart.llm.pieces import cut_into_pieces
-from starmart.llm.quality import fit_quality_model, judge_quality, rule_statistics
+from starmart.llm.quality import fit_quality_model, judge_statistics, rule_statistics
 from starmart.llm.sharding import assign_shards, write_shards
 from starmart.llm.token_counts import UnigramVocabulary, count_tokens, read_pieces
 from starmart.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -66,7 +66,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     statistics = stored(rule_statistics(docs).drop("text"), "statistics")
     model = fit_quality_model(statistics, read_labels(spark, sf_dir))
     rules = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
-    return judge_quality(statistics, model).select("doc_id", *rules, "kept", "anomaly")
+    return judge_statistics(statistics, model).select("doc_id", *rules, "kept", "anomaly")
 
 
 def shard_documents(

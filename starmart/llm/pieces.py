@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starmart.llm.ragged import as_binaries, bounds_of, owners, ranges
-from starmart.llm.word_encoder import encoder_for
-from starmart.llm.workers import prepare_workers, slices, whole_text
+from starmart.llm.word_encoder import Encoder, encoder_for
+from starmart.llm.workers import prepare_workers, release_memory, slices, whole_text
 from starmart.operators.sizing import estimated_bytes
 
 SEQUENCE_LENGTH = 4_096
@@ -39,20 +39,24 @@ def cut_into_pieces(
 def _pieces(
     definition: str, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encode = encoder_for(definition)
-    for docs in (batch[part] for batch in batches for part in slices(batch["text"])):
-        encoded = encode(docs["text"])
-        ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
-        bounds = encoded.offsets.to_numpy() + np.arange(len(docs) + 1)
-        counts = -(-np.diff(bounds) // capacity)
-        doc, piece = owners(bounds_of(counts)), ranges(0, counts)
-        cuts = np.append(bounds[doc] + piece * capacity, bounds[-1])
-        yield pa.record_batch(
-            {
-                "doc_id": docs["doc_id"].take(doc),
-                "piece": piece.astype(np.int32),
-                "start": piece * capacity,
-                "length": np.diff(cuts),
-                "ids": as_binaries(ids.astype("<u4"), 4 * cuts),
-            }
-        )
+    parts = (batch[part] for batch in batches for part in slices(batch["text"]))
+    yield from map(partial(_cut, encoder_for(definition), end_id, capacity), parts)
+    release_memory()
+
+
+def _cut(encode: Encoder, end_id: int, capacity: int, docs: pa.RecordBatch) -> pa.RecordBatch:
+    encoded = encode(docs["text"])
+    ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
+    bounds = encoded.offsets.to_numpy() + np.arange(len(docs) + 1)
+    counts = -(-np.diff(bounds) // capacity)
+    doc, piece = owners(bounds_of(counts)), ranges(0, counts)
+    cuts = np.append(bounds[doc] + piece * capacity, bounds[-1])
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"].take(doc),
+            "piece": piece.astype(np.int32),
+            "start": piece * capacity,
+            "length": np.diff(cuts),
+            "ids": as_binaries(ids.astype("<u4", copy=False), 4 * cuts),
+        }
+    )

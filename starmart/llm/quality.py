@@ -14,7 +14,7 @@ from starmart.llm.frames import stored
 from starmart.llm.isolation_forest import IsolationForest, grow_forest
 from starmart.llm.ragged import as_structs, owners, per_run
 from starmart.llm.words import NOT_BLANK, Words, class_table, code_points, split_words
-from starmart.llm.workers import annotate, prepare_workers, with_fields
+from starmart.llm.workers import annotate, prepare_workers
 from starmart.workspace import scratch_scope
 
 # The characters that are counted within words.
@@ -34,19 +34,20 @@ STATISTICS = (
     "n_dup_lines",
     "n_repeat_words",
 )
+_COLUMNS = ", ".join(f"{name} long" for name in STATISTICS)
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
 # What the forest sees: shares from 0 to 1 that do not depend on the length of the text.
 FEATURES = (
-    "n_words / word_chars",
-    "n_symbols / word_chars",
-    "n_letters / word_chars",
-    "n_capitals / word_chars",
-    "n_digits / word_chars",
-    "n_short_words / n_words",
-    "n_letterless_words / n_words",
-    "n_repeat_words / n_words",
-    "n_dup_lines / n_lines",
+    ("n_words", "word_chars"),
+    ("n_symbols", "word_chars"),
+    ("n_letters", "word_chars"),
+    ("n_capitals", "word_chars"),
+    ("n_digits", "word_chars"),
+    ("n_short_words", "n_words"),
+    ("n_letterless_words", "n_words"),
+    ("n_repeat_words", "n_words"),
+    ("n_dup_lines", "n_lines"),
 )
 RESOLUTION = 0.01
 SCORE_STEPS = 1_000
@@ -71,8 +72,7 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     A null or empty text has zeros and fails. Every row is answered on its own, repeated or not.
     Columns named like the added ones are replaced.
     """
-    counted = annotate(docs, _statistics, ", ".join(f"{name} long" for name in STATISTICS))
-    return counted.withColumn("base_failed", F.expr(BASE_FAILED))
+    return annotate(docs, _statistics, _COLUMNS).withColumn("base_failed", F.expr(BASE_FAILED))
 
 
 @scratch_scope()
@@ -92,26 +92,38 @@ def fit_quality_model(
     rows there is no notion of normal, and the model rejects nothing.
     """
     prepare_workers(statistics.sparkSession)
-    passing = statistics.where("NOT base_failed").select("doc_id", _features().alias("features"))
+    passing = statistics.where("NOT base_failed").select("doc_id", *STATISTICS)
     labelled = stored(passing.join(one_label_each(labels, "quality"), "doc_id"), "labelled")
-    good = labelled.where("label = 1").orderBy(F.xxhash64("doc_id", F.lit(seed)), "features")
-    points = _matrix(good.limit(most_examples).toArrow()["features"].combine_chunks())
+    good = labelled.where("label = 1").orderBy(F.xxhash64("doc_id", F.lit(seed)), *STATISTICS)
+    points = _features(good.limit(most_examples).toArrow().to_struct_array().combine_chunks())
     forest = grow_forest(points, trees, RESOLUTION, seed)
     if len(points) < 2:
         return QualityModel(forest, np.inf)
-    step = F.floor(_anomaly(forest, F.col("features")) * SCORE_STEPS)
+    step = F.floor(_anomaly(forest) * SCORE_STEPS)
     histogram = np.zeros((2, SCORE_STEPS + 1), np.int64)
     for label, at, rows in labelled.select("label", step).groupBy(1, 2).count().collect():
         histogram[label, at] = rows
     return QualityModel(forest, calibrated_threshold(*histogram))
 
 
-def judge_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``anomaly``, from 0 to 1, and ``kept``: passed the base rules and is not anomalous."""
+def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """Add the ``rule_statistics`` of each text, its ``anomaly`` from 0 to 1, and ``kept``.
+
+    A text is kept if it passes the base rules and is not anomalous.
+    """
+
+    def scored(texts: pa.Array) -> pa.StructArray:
+        counts = _statistics(texts)
+        anomaly = model.forest.scores(_features(counts))
+        return as_structs(**dict(zip(STATISTICS, counts.flatten())), anomaly=anomaly)
+
+    return _with_verdict(annotate(docs, scored, f"{_COLUMNS}, anomaly double"), model)
+
+
+def judge_statistics(statistics: DataFrame, model: QualityModel) -> DataFrame:
+    """The same from stored ``rule_statistics``, without reading the texts again."""
     prepare_workers(statistics.sparkSession)
-    anomaly = F.struct(_anomaly(model.forest, _features()).alias("anomaly"))
-    scored = with_fields(statistics, anomaly, ["anomaly"])
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < model.threshold))
+    return _with_verdict(statistics.withColumn("anomaly", _anomaly(model.forest)), model)
 
 
 def calibrated_threshold(bad: np.ndarray, good: np.ndarray) -> float:
@@ -126,21 +138,22 @@ def calibrated_threshold(bad: np.ndarray, good: np.ndarray) -> float:
     return float(best[len(best) // 2] if bad.any() else max(best[0], UNCALIBRATED_THRESHOLD))
 
 
-def _features() -> Column:
-    shares = ", ".join(f"IF(n_words > 0, {share}, 0D)" for share in FEATURES)
-    return F.expr(f"array({shares})")
+def _with_verdict(scored: DataFrame, model: QualityModel) -> DataFrame:
+    failed, usual = F.expr(BASE_FAILED), F.col("anomaly") < model.threshold
+    return scored.withColumns({"base_failed": failed, "kept": ~failed & usual})
 
 
-def _matrix(features: pa.ListArray) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(len(features), len(FEATURES))
+def _features(statistics: pa.StructArray) -> np.ndarray:
+    count = {name: statistics.field(name).to_numpy() for name in STATISTICS}
+    return np.column_stack([count[part] / count[whole].clip(min=1) for part, whole in FEATURES])
 
 
-def _anomaly(forest: IsolationForest, features: Column) -> Column:
+def _anomaly(forest: IsolationForest) -> Column:
     @F.arrow_udf("double")
-    def anomaly(batch: pa.Array) -> pa.Array:
-        return pa.array(forest.scores(_matrix(batch)))
+    def anomaly(statistics: pa.Array) -> pa.Array:
+        return pa.array(forest.scores(_features(statistics)))
 
-    return anomaly(features)
+    return anomaly(F.struct(*STATISTICS))
 
 
 def _statistics(texts: pa.Array) -> pa.StructArray:

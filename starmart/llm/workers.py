@@ -18,7 +18,7 @@ from starmart.llm.words import utf8_bytes
 from starmart.sources.filesystem import FileSystem
 from starmart.workspace import new_folder
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 3 << 20
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 type Kernel = Callable[[pa.Array], pa.StructArray]
@@ -41,8 +41,12 @@ def annotate(
     def from_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from (kernel(batch[part]) for part in slices(batch, batch_bytes))
+        release_memory()
 
-    return with_fields(docs, from_text(whole_text()), schema.names)
+    # Going through a generator keeps a later filter from running the kernel a second time.
+    holder = "_" * (1 + max(map(len, docs.columns)))
+    held = docs.withColumn(holder, F.explode(F.array(from_text(whole_text()))))
+    return held.withColumns({name: F.col(holder)[name] for name in schema.names}).drop(holder)
 
 
 def slices(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
@@ -56,11 +60,10 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 
-def with_fields(rows: DataFrame, record: Column, names: list[str]) -> DataFrame:
-    """Add the fields of a costly ``record``. A generator keeps filters from computing it again."""
-    holder = "_" * (1 + max(map(len, rows.columns)))
-    held = rows.withColumn(holder, F.explode(F.array(record)))
-    return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
+def release_memory() -> None:
+    """Give what a task has freed back to the system. Its worker lives on, often without work."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def prepare_workers(spark: SparkSession) -> None:

@@ -42,9 +42,9 @@ def test_statistics_of_odd_rows_and_at_the_limits(spark):
 
     limits = [unique(49), unique(50), "a " * 30 + unique(30), "a " * 31 + unique(30), "#a|b <>"]
     rows = odd_rows() + numbered(limits)
-    statistics = rule_statistics(cluttered(spark, rows))
+    docs = cluttered(spark, rows)
     contradictory = frame(spark, [(1, 1), (1, 0), (2, None), (None, 1)], LABELS)
-    judged = judge_quality(statistics, fit_quality_model(statistics, contradictory))
+    judged = judge_quality(docs, fit_quality_model(rule_statistics(docs), contradictory))
     expected = ((row[0], *by_brute_force(row[1])) for row in rows)
     assert counted(judged, "doc_id", *RULES, "kept") == Counter((*e, not e[-1]) for e in expected)
 
