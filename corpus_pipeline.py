@@ -36,9 +36,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short, repetitive and anomalous texts. Repeated rows share their fate."""
-    statistics = rule_statistics(docs)
-    model = fit_quality_model(statistics, read_labels(spark, sf_dir))
-    return judge_quality(statistics, model).where("kept").select(*DOCUMENT_COLUMNS)
+    model = fit_quality_model(rule_statistics(docs), read_labels(spark, sf_dir))
+    return judge_quality(docs, model).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
