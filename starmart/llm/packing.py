@@ -54,7 +54,11 @@ def pack_pieces(
     """
     prepare_workers(pieces.sparkSession)
     pieces = stored_with_keys(pieces.drop("sequence_id", "offset"), "pieces")
-    pools = max(1, math.ceil(pieces.count() / search.pool_size))
+    fits = F.col("length").between(0, capacity)
+    count, fitting = pieces.agg(F.count("*"), F.count_if(fits)).first()
+    if fitting < count:
+        raise ValueError(f"{count - fitting} pieces have no length from 0 to {capacity}")
+    pools = max(1, math.ceil(count / search.pool_size))
     order = [F.desc("length"), "doc_id", "piece", "row_key"]
     sizes = pieces.select("row_key", "doc_id", "piece", F.col("length").cast("long"))
     dealt = running_totals(sizes, order, {"turn": F.lit(1)}).selectExpr(

@@ -5,6 +5,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -24,6 +25,7 @@ from tests.llm.samples import (
     words_of,
     write_corpus,
 )
+from tests.support import DEFINITIONS
 
 STRICT = Similarity(3, Fraction(9, 10))
 
@@ -77,6 +79,13 @@ def test_groups_equal_brute_force(spark, tmp_path):
     assert (901, 10, 900) in found
 
 
+def test_the_sample_corpus_matches_the_sql_definition(spark, sample_data):
+    connection = duckdb.connect()
+    connection.execute(f"CREATE VIEW documents AS FROM '{sample_data}/documents.parquet'")
+    expected = connection.sql(DEFINITIONS.statement("jaccard_groups")).fetchall()
+    assert counted(jaccard_groups(spark, sample_data)) == Counter(expected)
+
+
 @pytest.mark.parametrize("count_links", [False, True])
 def test_small_blocks_and_shuffles_change_nothing(spark, monkeypatch, no_broadcast, count_links):
     monkeypatch.setattr(sketch_join, "BLOCK", 3)
