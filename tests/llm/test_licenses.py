@@ -77,7 +77,8 @@ def test_each_notice_adds_its_own_label_only(spark):
     for row, (notice, labels) in zip(found, cases.items(), strict=True):
         named = named_licenses(notice)[-1]
         assert row.labels == ",".join(sorted({*labels.split(","), named} - {""}))
-    assert [row.score for row in found[-3:]] == [23 / 25, 1, 0]
+    # One changed word spoils two of the 26 word pairs of that notice.
+    assert [row.score for row in found[-3:]] == [24 / 26, 1, 0]
 
 
 def test_an_empty_corpus(spark, tmp_path):

@@ -100,8 +100,9 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypa
     checked = []
 
     def counting(pairs, *others, verify=sketch_join.verified):
-        checked.append(verify(pairs, *others))
-        return checked[-1]
+        tried = verify(pairs, *others)
+        checked.append(tried.count())
+        return tried
 
     for module in (sketch_join, near_duplicates):
         monkeypatch.setattr(module, "verified", counting)
@@ -109,7 +110,7 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypa
     copies = (" ".join([*words[: at % 200], f"w{at}", *words[at % 200 :]]) for at in range(3000))
     found = near_duplicate_groups(frame(spark, numbered(copies)), STRICT)
     assert counted(found, "component_id") == {(0,): 3000}
-    assert sum(pairs.count() for pairs in checked) < 2 * 3000
+    assert 2999 <= sum(checked) < 2 * 3000
 
 
 def test_one_row_of_each_group_stays(spark):
