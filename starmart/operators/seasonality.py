@@ -30,9 +30,11 @@ def corrections(days: np.ndarray, values: np.ndarray, ahead: np.ndarray, span: i
             errors.append(abs(expected - values[tested].sum()) / usual.sum())
     if not errors:
         return np.ones(len(ahead))
-    typical = np.maximum(*(np.quantile(e, 2 / 3, axis=0) for e in (errors, errors[:LATEST_TESTS])))
-    departure = _factors(days, values, ahead)[typical.argmin()] - 1
-    noise = _ratio((NOISE_ERRORS * typical.min()) ** 2, departure**2)
+    best = np.mean(errors, axis=0).argmin()
+    own = np.array(errors)[:, best]
+    typical = max(np.quantile(own, 2 / 3), np.quantile(own[:LATEST_TESTS], 2 / 3))
+    departure = _factors(days, values, ahead)[best] - 1
+    noise = _ratio((NOISE_ERRORS * typical) ** 2, departure**2)
     return 1 + departure * np.maximum(1 - noise, 0)
 
 
