@@ -2,7 +2,8 @@
 
 A table whose size is within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. A larger one is
 joined by shuffle: the rows of each hot key are dealt over all partitions, and only the matching
-members are repeated to meet them.
+members are repeated to meet them. A stream's hot keys are not known ahead, so each of its keys is
+dealt over a few partitions.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -18,6 +19,7 @@ type Key = str | tuple[str, ...]
 _SALT = "_salt"
 # Several salts per partition even out the luck of hashing.
 _SALTS_PER_PARTITION = 4
+_STREAM_SALTS = 16
 
 
 def lookup(
@@ -47,12 +49,17 @@ def lookup_each(
     tables = {_columns(key): members for key, members in members_by_key.items()}
     large = [key for key, members in tables.items() if not fits_broadcast(members)]
     ways = shuffle_partitions(rows.sparkSession)
-    hot = _hot_hashes(probe() if probe else rows, large, ways) if large else {}
+    probed = large and not rows.isStreaming
+    hot = _hot_hashes(probe() if probe else rows, large, ways) if probed else {}
     for key, members in tables.items():
-        if key not in hot:
+        if key not in large:
             rows = rows.join(F.broadcast(members), list(key), how)
+        elif rows.isStreaming:
+            rows = _salted_join(rows, members, key, F.lit(_STREAM_SALTS), _columns(spread_by), how)
         elif hot[key]:
-            rows = _salted_join(rows, members, key, hot[key], _columns(spread_by), ways, how)
+            is_hot = _key_hash(rows, key).isin(hot[key])
+            salts = F.when(is_hot, _SALTS_PER_PARTITION * ways).otherwise(1)
+            rows = _salted_join(rows, members, key, salts, _columns(spread_by), how)
         else:
             rows = rows.join(members, list(key), how)
     return rows
@@ -75,13 +82,11 @@ def _salted_join(
     rows: DataFrame,
     members: DataFrame,
     key: tuple[str, ...],
-    hot_hashes: list[int],
+    salts: Column,
     spread_by: tuple[str, ...],
-    ways: int,
     how: str,
 ) -> DataFrame:
-    is_hot = _key_hash(rows, key).isin(hot_hashes)
-    salts = F.when(is_hot, _SALTS_PER_PARTITION * ways).otherwise(1).cast("bigint")
+    salts = salts.cast("bigint")
     dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
     repeated = members.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*key, _SALT], how).drop(_SALT)

@@ -54,6 +54,21 @@ def test_lookup_broadcasts_a_small_table(skewed):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_lookup_deals_the_hot_key_of_a_stream(spark, skewed, no_broadcast, setting, tmp_path):
+    setting("spark.sql.adaptive.enabled", "false")
+    rows, members = skewed
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "output")
+    rows.write.parquet(landing)
+    arriving = spark.readStream.schema(rows.schema).parquet(landing)
+    joined = lookup(arriving, members, "key", spread_by="id", how="inner")
+    writer = joined.withColumn("task", F.spark_partition_id()).writeStream
+    query = writer.trigger(availableNow=True).start(output, checkpointLocation=f"{output}-state")
+    query.awaitTermination()
+    found = spark.read.parquet(output)
+    assert rows_of(found.drop("task")) == rows_of(rows.join(members, "key"))
+    assert max(size for _, size in found.where("key = 1").groupBy("task").count().collect()) < 4000
+
+
 def test_frequent_values_among_more_than_the_sketch_can_track(spark):
     rows = spark.range(300_000).selectExpr("IF(id % 50 = 0, -1, id) AS id", "bigint(NULL) AS blank")
     ((column, value, estimate, total),) = rows_of(frequent_values(rows, ["id", "blank"], 0.01))
