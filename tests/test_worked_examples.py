@@ -24,6 +24,7 @@ from starmart.plans.load.upkeep import fact_layout
 from starmart.plans.quality import audits, deliveries, validation
 from starmart.plans.reports import customers, listings, periods, products, stores
 from starmart.plans.transform.dimensions import build_dim_product
+from starmart.plans.transform.facts import coerce_sales_fields, lookup_surrogate_keys, repair_prices
 from tests.support import as_text, calendar_row, fact, write_tables
 
 # A Monday, a Tuesday, and then three more Mondays.
@@ -170,6 +171,48 @@ def test_abc_classes_at_their_limits_and_in_a_tie(spark, tmp_path):
     ]
 
 
+def test_top_products_per_state_rank_a_null_state_on_its_own(spark, mart):
+    assert lines(products.top_products_per_state(spark, mart)) == [
+        "None 2020 1 21 Cabo 2 20.00",
+        "PE 2020 1 22 Fax 5 500.00",
+        "PE 2020 2 21 Cabo 2 20.00",
+        "PE 2021 1 23 Drone 9 900.00",
+        "PE 2021 2 21 Cabo 5 60.00",
+    ]
+
+
+def test_a_sale_leaves_the_trailing_four_weeks_after_exactly_28_days(spark, mart):
+    assert lines(products.product_rolling_sales(spark, mart)) == [
+        "1 2020-01-06 2 20.00 20.00 20.00",
+        "1 2020-01-07 2 20.00 40.00 40.00",
+        "1 2020-02-03 0 0.00 0.00 20.00",
+        "1 2021-01-04 5 60.00 60.00 60.00",
+        "2 2020-01-06 5 500.00 500.00 500.00",
+        "3 2021-03-01 9 900.00 900.00 900.00",
+    ]
+
+
+def test_returns_tell_a_null_category_or_brand_from_a_total(spark, mart):
+    assert lines(products.returns_by_category_and_brand(spark, mart)) == [
+        "brand None Acme 17 2 630.00 20.00 3.17",
+        "brand None None 9 0 900.00 0.00 0.00",
+        "category Antigos None 5 0 500.00 0.00 0.00",
+        "category Cabos None 12 2 130.00 20.00 15.38",
+        "category None None 9 0 900.00 0.00 0.00",
+        "category_brand Antigos Acme 5 0 500.00 0.00 0.00",
+        "category_brand Cabos Acme 12 2 130.00 20.00 15.38",
+        "category_brand None None 9 0 900.00 0.00 0.00",
+        "total None None 26 2 1530.00 20.00 1.31",
+    ]
+
+
+def test_discounts_need_a_list_price(spark, mart):
+    assert lines(products.discount_from_list_price(spark, mart)) == [
+        "21 5 144.00 14.00 9.72 0",
+        "22 1 500.00 0.00 0.00 0",
+    ]
+
+
 def test_geography_rollup_tells_a_null_state_from_a_total(spark, mart):
     assert lines(stores.geography_rollup(spark, mart).where("grain != 'city'")) == [
         "country Brasil None None 2 8 1505.00 100.00",
@@ -286,6 +329,47 @@ def test_only_days_between_a_store_s_sales_are_gaps(spark, mart):
     assert lines(audits.store_sales_gaps(spark, mart)) == ["1 2020-01-07 2020-02-03 2"]
 
 
+def test_a_store_s_returns_are_held_against_those_of_its_categories(spark, mart):
+    # Two of the five sales of cables came back, both at the store that made only those two.
+    first, second = sorted(audits.store_return_anomalies(spark, mart).collect())
+    assert tuple(first) == pytest.approx((1, 5, 0, 1.2, -(2**0.5)))
+    assert tuple(second) == pytest.approx((2, 2, 2, 0.8, 3**0.5))
+
+
+def test_dirty_sales_are_typed_and_looked_up_without_losing_a_record(spark, tmp_path):
+    tables = {
+        CUSTOMERS: [(1, 7, "Ana")],
+        PRODUCTS: [(2, 5, "Cabo")],
+        STORES: [(3, 10)],
+        RAW_PRODUCTS: [(1, "5", "Cabo", None, None, "9", "4.,5")],
+        RAW_SALES: [
+            (1, "a", "2/29/2024", " 007", "5.0", "1e1", "2.9", "-1.9", "41.,9"),
+            (2, "a", "2023-02-29", "7.5", "6", "10", "x", None, "1,5"),
+            (3, "a", "2022-01-03 23:59:59", "8", "5", None, "+7", "0", ".5"),
+            (4, "a"),
+        ],
+    }
+    folder = write_tables(tmp_path, tables)
+    assert lines(repair_prices(spark, folder)) == [
+        "1 41.900000 repaired",
+        "2 None invalid",
+        "3 0.500000 clean",
+        "4 None missing",
+    ]
+    assert lines(coerce_sales_fields(spark, folder)) == [
+        "1 2024-02-29 20240229 7 5 10 2 -1",
+        "2 None None None 6 10 0 0",
+        "3 2022-01-03 20220103 8 5 None 7 0",
+        "4 None None None None None 0 0",
+    ]
+    assert lines(lookup_surrogate_keys(spark, folder)) == [
+        "1 1 2 3 4.500000",
+        "2 None None 3 0.000000",
+        "3 None 2 None 4.500000",
+        "4 None None None 0.000000",
+    ]
+
+
 def test_a_price_of_exactly_three_times_the_median_is_no_outlier(spark, tmp_path):
     prices = [0, "2.99", 3, 9, 10, 27, "27.01"]
     facts = [fact(key, price=price) for key, price in enumerate(prices)]
