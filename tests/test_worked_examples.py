@@ -222,6 +222,14 @@ def test_geography_rollup_tells_a_null_state_from_a_total(spark, mart):
     ]
 
 
+def test_equal_figures_get_equal_rfm_scores(spark, mart):
+    assert lines(customers.customer_rfm(spark, mart)) == [
+        "1 392 2 520.00 1 2 2",
+        "2 56 2 80.00 2 2 1",
+        "3 0 1 900.00 4 1 4",
+    ]
+
+
 def test_cohort_retention(spark, mart):
     assert lines(customers.cohort_retention(spark, mart)) == [
         "2020-01-01 0 2 2 540.00 100.00",
