@@ -1,12 +1,18 @@
-"""Finds the terms of a trie that lie within a few edits of each of many words.
+"""Finds the terms of a lexicon that lie within a few edits of each of many words.
 
 The automaton is the universal one of Schulz and Mihov, "Fast string correction with Levenshtein
 automata" (2002). Its state is the band of edit distances around the diagonal, and its input says
 which letters of the word within that band equal the term's next letter. One table therefore serves
-every word, and all words walk the trie together.
+every word, and all words walk the lexicon's trie together.
+
+One half of a term holds at most half of the edits. As in Mihov and Schulz, "Fast approximate search
+in large dictionaries" (2004), words walk from both ends and may spend only that many in the first
+half, which keeps the walk narrow where the trie is widest.
 """
 
+from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,40 +22,70 @@ from starmart.llm.trie import ROOT, Trie
 MOST_EDITS = 2
 _BAND = 2 * MOST_EDITS + 1
 _TOO_FAR = MOST_EDITS + 1
+# Beyond the last code point, so that it equals no letter of a term.
+_NO_LETTER = 0x110000
+
+
+class TermTries(NamedTuple):
+    forward: Trie
+    backward: Trie
+
+    @classmethod
+    def of(cls, terms: list[str]) -> "TermTries":
+        return cls(Trie.of(terms), Trie.of([term[::-1] for term in terms]))
 
 
 def near_terms(
-    trie: Trie, points: np.ndarray, bounds: np.ndarray, allowed: np.ndarray
+    tries: TermTries, points: np.ndarray, bounds: np.ndarray, allowed: np.ndarray
 ) -> np.ndarray:
-    """Three rows, word, term and distance, for each term within a word's ``allowed`` edits.
+    """Three rows, word, term and distance, for each term within a word's ``allowed`` edits."""
+    found = [np.empty((3, 0), int), *_walk(tries.forward, points, bounds, allowed)]
+    mirrored = points[::-1], len(points) - bounds[::-1], allowed[::-1]
+    for word, term, distance in _walk(tries.backward, *mirrored):
+        found.append([len(allowed) - 1 - word, term, distance])
+    return np.unique(np.concatenate(found, axis=1), axis=1)
+
 
-    The term must begin with the word's first letter, which keeps the walk narrow.
-    """
+def _walk(
+    trie: Trie, points: np.ndarray, bounds: np.ndarray, allowed: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Level by level, the matches that have at most half of their edits in the first half."""
     bands, transitions = _automaton()
     nearest, lengths = bands.min(axis=1), np.diff(bounds)
     term_at = np.full(len(trie), -1)
     term_at[trie.terminals] = np.arange(len(trie.terminals))
     starts = bounds[:-1] + _BAND * np.arange(1, len(bounds))
-    padded = np.full(len(points) + _BAND * len(bounds), -1, np.int32)
+    padded = np.full(len(points) + _BAND * len(bounds), _NO_LETTER, np.int32)
     padded[np.arange(len(points)) + _BAND * (owners(bounds) + 1)] = points
 
-    word, node = trie.step(np.full(len(lengths), ROOT), padded[starts])
-    state, depth, found = np.zeros(len(word), int), 0, [np.empty((3, 0), int)]
+    half, depth = (lengths - allowed) // 2, 0
+    word, node, state = np.arange(len(half)), np.full(len(half), ROOT), np.zeros(len(half), int)
     while len(word):
-        letter, left = trie.symbols[node], starts[word] + depth - MOST_EDITS
+        edits = np.where(depth < half[word], allowed[word] // 2, allowed[word])
+        left = starts[word] + depth - MOST_EDITS
+        parent, node = _next_nodes(trie, node, edits[:, None] - bands[state], padded, left)
+        letter, left = trie.symbols[node], left[parent]
         equal = sum((padded[at:][left] == letter).view(np.uint8) << at for at in range(_BAND))
-        state, depth = transitions[state, equal], depth + 1
-        alive = np.flatnonzero(nearest[state] <= allowed[word])
-        word, node, state = word[alive], node[alive], state[alive]
+        state, depth = transitions[state[parent], equal], depth + 1
+        alive = np.flatnonzero(nearest[state] <= edits[parent])
+        word, node, state = word[parent[alive]], node[alive], state[alive]
 
         ends = np.flatnonzero((term_at[node] >= 0) & (abs(lengths[word] - depth) <= MOST_EDITS))
         distance = bands[state[ends], lengths[word[ends]] - depth + MOST_EDITS]
         matches = np.array([word[ends], term_at[node[ends]], distance])
-        found.append(matches[:, distance <= allowed[word[ends]]])
+        yield matches[:, distance <= allowed[word[ends]]]
+
 
-        parent, node = trie.children(node)
-        word, state = word[parent], state[parent]
-    return np.concatenate(found, axis=1)
+def _next_nodes(
+    trie: Trie, node: np.ndarray, spare: np.ndarray, padded: np.ndarray, left: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """All children where the band has an edit to ``spare``, else those by the word's letters."""
+    has_spare = (spare > 0).any(axis=1)
+    parent, children = trie.children(node[has_spare])
+    spent, cell = np.nonzero((spare == 0) & ~has_spare[:, None])
+    stepped, child = trie.step(node[spent], padded[left[spent] + cell])
+    spent, child = np.divmod(np.unique(spent[stepped] * len(trie) + child), len(trie))
+    return np.append(np.flatnonzero(has_spare)[parent], spent), np.append(children, child)
 
 
 @cache
@@ -61,7 +97,7 @@ def _automaton() -> tuple[np.ndarray, np.ndarray]:
         successors = [_advance(band, equal) for equal in range(1 << _BAND)]
         bands.extend(new for new in dict.fromkeys(successors) if new not in bands)
         transitions.append([bands.index(successor) for successor in successors])
-    return np.array(bands), np.array(transitions)
+    return np.array(bands, np.int8), np.array(transitions)
 
 
 def _advance(band: tuple[int, ...], equal: int) -> tuple[int, ...]:

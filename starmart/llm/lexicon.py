@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.frames import stored
 from starmart.llm.hashing import scramble, string_hashes
-from starmart.llm.levenshtein import near_terms
+from starmart.llm.levenshtein import TermTries, near_terms
 from starmart.llm.ragged import as_lists, as_structs, bounds_by_owner, owners
-from starmart.llm.trie import Trie
 from starmart.llm.words import code_points, split_words
 from starmart.llm.workers import annotate
 
@@ -36,7 +35,7 @@ class Lexicon:
     """
 
     terms: list[str]
-    trie: Trie
+    tries: TermTries
     strength: np.ndarray
     trust: np.ndarray
     ordinary: pa.Array
@@ -46,12 +45,12 @@ class Lexicon:
         """A lexicon of lower-case words, any near spelling of which is believed."""
         terms, strength = list(strengths), np.array(list(strengths.values()), float)
         innocent = pa.array(ordinary, pa.large_string())
-        return cls(terms, Trie.of(terms), strength, np.ones(len(terms)), innocent)
+        return cls(terms, TermTries.of(terms), strength, np.ones(len(terms)), innocent)
 
     def near(self, words: pa.Array) -> np.ndarray:
         points, bounds = code_points(words)
         allowed = np.searchsorted(LENGTHS_FOR_EDITS, np.diff(bounds), side="right")
-        return near_terms(self.trie, points, bounds, allowed)
+        return near_terms(self.tries, points, bounds, allowed)
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per word, its strongest term and the strength of that reading, which is 0 for none."""

@@ -44,6 +44,7 @@ def test_misspellings_count_and_quotations_and_ordinary_words_do_not(spark):
     cases = {
         "you CLOWN,|numbskull!": 1,
         "you cl0wn|numbbskul": 1,
+        "you klown|mumbskul1": 1,
         "the word “clown”|«a real numbskull»": 0,
         "they called me a clown and a numbskull": 0,
         "your crown|your crown": 0,

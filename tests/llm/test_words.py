@@ -8,9 +8,8 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starmart.llm.levenshtein import near_terms
+from starmart.llm.levenshtein import TermTries, near_terms
 from starmart.llm.ragged import bounds_of
-from starmart.llm.trie import Trie
 from starmart.llm.viterbi import best_labels
 from starmart.llm.words import NOT_BLANK, character_offsets, code_points, split_words
 
@@ -47,15 +46,28 @@ def test_words_and_their_places_are_those_of_the_regular_expression(texts, chara
 )
 def test_the_automaton_finds_exactly_the_terms_within_reach(terms, queries):
     points, bounds = code_points(pa.array([word for word, _ in queries], pa.string()))
-    found = near_terms(Trie.of(terms), points, bounds, np.array([edits for _, edits in queries]))
+    allowed = np.array([edits for _, edits in queries])
+    found = near_terms(TermTries.of(terms), points, bounds, allowed)
     assert sorted(found.T.tolist()) == [
         [query, number, edit_distance(word, term)]
         for query, (word, edits) in enumerate(queries)
         for number, term in enumerate(terms)
-        if word[:1] == term[0] and edit_distance(word, term) <= edits
+        if edit_distance(word, term) <= edits
     ]
 
 
+def test_two_edits_are_found_wherever_they_fall():
+    def edited(word):
+        cuts = [(word[:at], word[at:]) for at in range(len(word) + 1)]
+        return {head + new + tail[gone:] for head, tail in cuts for new, gone in changes}
+
+    changes = [("x", 0), ("x", 1), ("", 1)]
+    words = sorted({twice for once in edited("numbskull") for twice in edited(once)})
+    tries, allowed = TermTries.of(["dolt", "numbskull"]), np.full(len(words), 2)
+    found = near_terms(tries, *code_points(pa.array(words)), allowed).T.tolist()
+    assert found == [[at, 1, edit_distance(word, "numbskull")] for at, word in enumerate(words)]
+
+
 @repeatable
 @given(st.lists(st.integers(0, 6), max_size=4), st.integers(0, 5), st.integers(0, 999))
 def test_viterbi_finds_a_best_path(lengths, penalty, seed):
