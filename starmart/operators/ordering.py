@@ -76,11 +76,23 @@ def block_of(position: str, size: int) -> Column:
     return F.shiftright(position, min(max(size.bit_length() - 1, BLOCK_BITS[0]), WIDEST_BLOCK_BITS))
 
 
-def number_in_blocks(rows: DataFrame, position: str, sizes: DataFrame, name: str) -> DataFrame:
-    """Number rows from 1 in a single pass, given each ``block`` with its ``size`` in ``sizes``."""
+def rank_in_block(position: str, *apart: Column | str) -> Column:
+    """A row's place, from 1, among the rows of its ``block`` that agree with it in ``apart``."""
+    return F.row_number().over(Window.partitionBy("block", *apart).orderBy(position))
+
+
+def number_in_blocks(
+    rows: DataFrame, position: str, sizes: DataFrame, name: str, *, rank: str | None = None
+) -> DataFrame:
+    """Number rows from 1 in a single pass, given each ``block`` with its ``size`` in ``sizes``.
+
+    Rows that hold their ``rank_in_block`` in the column ``rank`` need not be sorted again.
+    """
     offsets = total_before(sizes, "block", "size", block_bits=BLOCK_BITS[1:])
-    within = F.row_number().over(Window.partitionBy("block").orderBy(position))
-    placed = rows.withColumn(name, within).join(offsets.select("block", "before"), "block", "left")
+    # Only with their real size known are the offsets broadcast before the rows are shuffled.
+    offsets = materialize(offsets.select("block", "before"), "block-offsets")
+    within = F.col(rank) if rank else rank_in_block(position)
+    placed = rows.withColumn(name, within).join(offsets, "block", "left")
     return placed.select(*rows.columns, (F.col("before") + F.col(name)).alias(name))
 
 

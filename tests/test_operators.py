@@ -13,7 +13,7 @@ from starmart.model import CUSTOMERS, PRODUCTS
 from starmart.operators.balancing import accelerated_fixed_point
 from starmart.operators.constraints import ConstraintError, enforce_integrity
 from starmart.operators.frequent import frequent_values
-from starmart.operators.lookup import lookup
+from starmart.operators.lookup import lookup, lookup_in_blocks
 from starmart.operators.ordering import (
     block_of,
     exact_quantiles,
@@ -69,6 +69,18 @@ def test_lookup_deals_the_hot_key_of_a_stream(spark, skewed, no_broadcast, setti
     assert max(size for _, size in found.where("key = 1").groupBy("task").count().collect()) < 4000
 
 
+def test_lookups_in_blocks_equal_plain_joins_and_shuffle_rows_once(spark, skewed, no_broadcast):
+    rows, members = skewed
+    rows = rows.selectExpr("*", "id % 7 AS kind", "nullif(id DIV 1000, 3) AS block")
+    kinds = spark.createDataFrame([(1, "a"), (2, None), (None, "c")], "kind long, label string")
+    found = lookup_in_blocks(rows, {"key": members, "kind": kinds}, tasks=5)
+    expected = rows.join(members, "key", "left").join(kinds, "kind", "left")
+    assert rows_of(found) == rows_of(expected, *found.columns)
+    above_the_inputs = final_plan(found).split("Union")[0]
+    assert above_the_inputs.count("Exchange") == 1
+    assert found.select("block", F.spark_partition_id()).distinct().count() == 24
+
+
 def test_frequent_values_among_more_than_the_sketch_can_track(spark):
     rows = spark.range(300_000).selectExpr("IF(id % 50 = 0, -1, id) AS id", "bigint(NULL) AS blank")
     ((column, value, estimate, total),) = rows_of(frequent_values(rows, ["id", "blank"], 0.01))

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from starmart.model import FACTS
 from starmart.plans.extract.scans import union_sales_files
+from starmart.plans.load.mart import prepare_load
 from starmart.plans.quality.audits import audit_sample
 from starmart.plans.quality.validation import validate_mart
 from starmart.plans.reports.products import (
@@ -14,6 +16,8 @@ from starmart.plans.reports.products import (
 )
 from starmart.plans.reports.stores import state_performance
 from starmart.plans.transform.facts import build_fact_sales
+from starmart.sources.snapshots import open_snapshot
+from starmart.workspace import materialize
 from tests.support import final_plan
 
 
@@ -51,3 +55,17 @@ def test_sales_are_parsed_once_and_never_in_python(spark, small_data):
     plan = final_plan(build_fact_sales(spark, small_data))
     assert plan.count("raw_vendas.parquet") == plan.count("regexp_extract(data_venda") == 1
     assert "Python" not in plan
+
+
+def test_resolved_sales_are_not_shuffled_or_sorted_again(spark, odd_data, monkeypatch):
+    stored = {}
+
+    def recording(rows, label, **options):
+        stored[label] = rows
+        return materialize(rows, label, **options)
+
+    monkeypatch.setattr("starmart.plans.load.facts.materialize", recording)
+    source = open_snapshot(spark, odd_data)
+    plan = final_plan(prepare_load(source, source)[FACTS])
+    assert "hashpartitioning" not in plan and "Sort" not in plan
+    assert not re.search("ObjectHashAggregate|Sort", final_plan(stored["sales-summary"]))

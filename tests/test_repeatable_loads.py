@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starmart.model import CUSTOMERS, FACTS, MART_TABLES, MEMBER_TABLES, RAW_PRODUCTS, RAW_SALES
 from starmart.plans.load.dimensions import load_calendar, load_customers, upsert_products
-from starmart.plans.load.facts import FACTS_BY_FILE
+from starmart.plans.load.facts import FACTS_BY_FILE, OPEN_FOLDERS_SETTING
 from starmart.plans.load.incremental import (
     STORE_MONTHS,
     load_sales_files,
@@ -42,6 +42,18 @@ def test_a_load_that_dies_in_the_fact_write_can_be_restarted(spark, source, odd_
     assert file_listing(odd_data) == inputs
 
 
+@pytest.mark.parametrize("own_value", [None, "1"])
+def test_a_load_leaves_the_session_as_it_was(spark, odd_data, tmp_path, own_value):
+    session = spark.newSession()
+    if own_value:
+        session.conf.set(OPEN_FOLDERS_SETTING, own_value)
+    source = open_snapshot(session, odd_data)
+    mart = working_copy(source, MART_TABLES, str(tmp_path))
+    added = append_delivery(mart, source).added_since(mart, FACTS)
+    assert session.conf.get(OPEN_FOLDERS_SETTING, None) == own_value
+    assert_matches_definition(added, odd_data, "append_load")
+
+
 @pytest.mark.parametrize("load", [load_customers, load_calendar])
 def test_loading_a_dimension_again_adds_nothing(spark, odd_data, tmp_path, load):
     once = rows_of(load(spark, odd_data, str(tmp_path)))
