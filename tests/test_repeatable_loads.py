@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starmart.model import CUSTOMERS, FACTS, MART_TABLES, MEMBER_TABLES, RAW_PRODUCTS, RAW_SALES
 from starmart.plans.load.dimensions import load_calendar, load_customers, upsert_products
-from starmart.plans.load.facts import FACTS_BY_FILE, OPEN_FOLDERS_SETTING
+from starmart.plans.load.facts import FACTS_BY_FILE, OPEN_FOLDERS, OPEN_FOLDERS_SETTING
 from starmart.plans.load.incremental import (
     STORE_MONTHS,
     load_sales_files,
@@ -54,6 +54,27 @@ def test_a_load_leaves_the_session_as_it_was(spark, odd_data, tmp_path, own_valu
     assert_matches_definition(added, odd_data, "append_load")
 
 
+@pytest.mark.parametrize("own_value", [None, "1"])
+def test_only_the_fact_write_sees_its_open_folders_setting(spark, odd_data, tmp_path, own_value):
+    session, codec, seen = spark.newSession(), "spark.sql.parquet.compression.codec", []
+    session.conf.set(codec, "gzip")
+    if own_value:
+        session.conf.set(OPEN_FOLDERS_SETTING, own_value)
+
+    class Watched(Draft):
+        def append(self, table, rows):
+            if table is FACTS:
+                for conf in (session.conf, rows.sparkSession.conf):
+                    seen.append((conf.get(OPEN_FOLDERS_SETTING, None), conf.get(codec)))
+            return super().append(table, rows)
+
+    source = open_snapshot(session, odd_data)
+    mart = working_copy(source, MART_TABLES, str(tmp_path))
+    write_load(Watched(mart), prepare_load(mart, source))
+    assert seen == [(own_value, "gzip"), (own_value or str(OPEN_FOLDERS), "gzip")]
+    assert not session.catalog.listTables("global_temp")
+
+
 @pytest.mark.parametrize("load", [load_customers, load_calendar])
 def test_loading_a_dimension_again_adds_nothing(spark, odd_data, tmp_path, load):
     once = rows_of(load(spark, odd_data, str(tmp_path)))
