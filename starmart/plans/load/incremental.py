@@ -29,6 +29,7 @@ from starmart.plans.transform.facts import (
     FIGURES,
     LOADABLE,
     key_maps,
+    parse_sales,
     resolve_sales,
     stored_members,
     with_revenue,
@@ -141,7 +142,7 @@ def _load_sales(
     mart: Snapshot, sales_records: DataFrame, product_records: DataFrame, *, by_file: bool
 ) -> Snapshot:
     maps = key_maps(stored_members(mart), product_records)
-    pending = prepare_sales(sales_records, maps, mart.read_or_empty(CALENDAR))
+    pending = prepare_sales(parse_sales(sales_records), maps, mart.read_or_empty(CALENDAR))
     draft = Draft(mart)
     if by_file:
         _require_replaceable(mart, pending[LOADED_FILES])

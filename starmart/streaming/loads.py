@@ -17,7 +17,7 @@ from starmart.model import (
 from starmart.operators.merge import last_key, new_members
 from starmart.plans.load.facts import add_facts, prepare_sales
 from starmart.plans.transform.dimensions import clean_customers
-from starmart.plans.transform.facts import key_maps, stored_members
+from starmart.plans.transform.facts import key_maps, parse_sales, stored_members
 from starmart.sources.snapshots import Draft, Snapshot, open_snapshot, working_copy
 from starmart.streaming.ingestion import arriving_records, caught_up, start_stream
 from starmart.workspace import materialize
@@ -36,7 +36,7 @@ def start_fact_load(
     def append_facts(draft: Draft, batch: DataFrame) -> None:
         latest = draft.base
         maps = key_maps(stored_members(latest), latest.read(RAW_PRODUCTS), only_for=batch)
-        pending = prepare_sales(batch, maps, latest.read_or_empty(CALENDAR))
+        pending = prepare_sales(parse_sales(batch), maps, latest.read_or_empty(CALENDAR))
         if not pending[CALENDAR].isEmpty():
             draft.append(CALENDAR, pending[CALENDAR])
         add_facts(draft, pending, STREAMED_FACTS)

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+import re
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -129,6 +130,28 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
 
 
+def plans_run_by(spark, action):
+    """The final plan of each query that ``action`` runs, as the descriptions of its steps."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def queries():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return {query.executionId() for query in _each(store.executionsList())}
+
+    earlier = queries()
+    action()
+    graphs = (store.planGraph(query) for query in sorted(queries() - earlier))
+    return [[step.desc() for step in _each(graph.allNodes())] for graph in graphs]
+
+
+def count_steps(plans, pattern):
+    return sum(bool(re.match(pattern, step)) for plan in plans for step in plan)
+
+
+def _each(sequence):
+    return (sequence.apply(index) for index in range(sequence.size()))
+
+
 def _same_value(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from starmart.model import FACTS
+from starmart.model import FACTS, MART_TABLES
 from starmart.plans.extract.scans import union_sales_files
-from starmart.plans.load.mart import prepare_load
+from starmart.plans.load.mart import append_delivery, prepare_load
 from starmart.plans.quality.audits import audit_sample
 from starmart.plans.quality.validation import validate_mart
 from starmart.plans.reports.products import (
@@ -16,9 +16,9 @@ from starmart.plans.reports.products import (
 )
 from starmart.plans.reports.stores import state_performance
 from starmart.plans.transform.facts import build_fact_sales
-from starmart.sources.snapshots import open_snapshot
+from starmart.sources.snapshots import open_snapshot, working_copy
 from starmart.workspace import materialize
-from tests.support import final_plan
+from tests.support import count_steps, final_plan, plans_run_by
 
 
 @pytest.fixture(autouse=True)
@@ -69,3 +69,19 @@ def test_resolved_sales_are_not_shuffled_or_sorted_again(spark, odd_data, monkey
     plan = final_plan(prepare_load(source, source)[FACTS])
     assert "hashpartitioning" not in plan and "Sort" not in plan
     assert not re.search("ObjectHashAggregate|Sort", final_plan(stored["sales-summary"]))
+
+
+def test_a_load_makes_no_spare_pass_over_its_records(spark, odd_data, tmp_path):
+    source = open_snapshot(spark, odd_data)
+    mart = working_copy(source, MART_TABLES, str(tmp_path))
+    plans = plans_run_by(spark, lambda: append_delivery(mart, source))
+    # The product register also gives the costs, and resolved sales are summed up, then stored.
+    expected = {
+        "raw_clientes": 1,
+        "raw_lojas": 1,
+        "raw_produtos": 2,
+        "raw_vendas": 1,
+        "typed-sales": 1,
+        "resolved-sales": 2,
+    }
+    assert {name: count_steps(plans, f"FileScan .*{name}") for name in expected} == expected

@@ -4,7 +4,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starmart.model import CUSTOMERS, FACTS, MART_TABLES, MEMBER_TABLES, RAW_PRODUCTS, RAW_SALES
+from starmart.model import (
+    CALENDAR,
+    CUSTOMERS,
+    FACTS,
+    MART_TABLES,
+    MEMBER_TABLES,
+    RAW_CUSTOMERS,
+    RAW_PRODUCTS,
+    RAW_SALES,
+    RAW_STORES,
+)
+from starmart.operators.constraints import ConstraintError
 from starmart.plans.load.dimensions import load_calendar, load_customers, upsert_products
 from starmart.plans.load.facts import FACTS_BY_FILE, OPEN_FOLDERS, OPEN_FOLDERS_SETTING
 from starmart.plans.load.incremental import (
@@ -20,7 +31,7 @@ from starmart.plans.quality.deliveries import rejected_sales
 from starmart.plans.quality.validation import check_mart_constraints
 from starmart.plans.transform.facts import build_fact_sales
 from starmart.sources.snapshots import Draft, open_snapshot, working_copy
-from tests.support import ask, assert_matches_definition, file_listing, rows_of
+from tests.support import ask, assert_matches_definition, file_listing, rows_of, write_tables
 
 
 @pytest.fixture
@@ -42,6 +53,34 @@ def test_a_load_that_dies_in_the_fact_write_can_be_restarted(spark, source, odd_
     assert file_listing(odd_data) == inputs
 
 
+def test_a_load_of_null_repeated_oversized_or_no_records(spark, tmp_path):
+    # Made-up records, some of them broken on purpose.
+    registers = {
+        RAW_CUSTOMERS: [(1, None), (2, "8", None), (3, "7", "Ana"), (4, "8.0", "Rui"), (5, "")],
+        RAW_PRODUCTS: [(1, "1")],
+        RAW_STORES: [(1, "1")],
+    }
+    sound = ("vendas.csv", "2022-01-03", "7", "1", "1", "2", None, "10")
+    oversized = ("1", "1", "2000000000", "2000000000", "99999")
+    rejected = ("vendas.csv", "2022-01-04", None, *oversized)
+    sales = [sound, sound, rejected, ("vendas.csv",), ("vendas.csv", "junk", "7", "1", "1")]
+
+    def load(name, records):
+        rows = [(position, *record) for position, record in enumerate(records)]
+        delivery = write_tables(tmp_path / name, {**registers, RAW_SALES: rows})
+        mart = open_snapshot(spark, tmp_path / "mart")
+        return append_delivery(mart, open_snapshot(spark, delivery))
+
+    with pytest.raises(ConstraintError, match=r"receita_bruta range \(1 rows\)"):
+        load("refused", [*sales, ("vendas.csv", "2022-01-05", "7", *oversized)])
+    mart = load("empty", [])
+    assert rows_of(mart.read(FACTS)) == rows_of(mart.read(CALENDAR)) == []
+    mart = load("odd", sales)
+    assert rows_of(mart.read(CUSTOMERS), "sk_cliente", "id_cliente") == [(1, 8), (2, 7)]
+    assert rows_of(mart.read(CALENDAR), "sk_tempo") == [(20220103,), (20220104,)]
+    assert rows_of(mart.read(FACTS), "sk_venda", "sk_cliente") == [(1, 2), (2, 2)]
+
+
 @pytest.mark.parametrize("own_value", [None, "1"])
 def test_a_load_leaves_the_session_as_it_was(spark, odd_data, tmp_path, own_value):
     session = spark.newSession()
