Read each batch of streamed sales once

Symptom: stream_fact_load read and parsed every batch twice, and read 42.7 million rows for 4.2 million sales.
Evidence: The first pass only listed the ids in use, at 17 of 174 CPU seconds. The ids of a backlog fit no broadcast, so each dimension was then probed for hot keys and shuffled whole anyway.
Fix: Take the ids from the batch as it is already parsed and stored, and do not search for them when the batch is larger than both a broadcast and the dimensions' keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1491 -> 1046 s, shuffle 1.81 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.91 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 7520 -> 5814 s, shuffle 12.66 -> 11.91 GB, spill 10.39 -> 10.29 GB, read 21.52 -> 18.27 GB, longest task 40 -> 34 s, peak JVM execution memory of a task 1443 -> 1544 MB; with hot keys, at 1 GB of input CPU 1275 -> 1129 s, shuffle 1.78 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.97 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -24,7 +24,7 @@ from starmart.model import (
 from starmart.operators.lookup import lookup, lookup_each, lookup_in_blocks
 from starmart.operators.ordering import block_of
 from starmart.operators.shaping import computed_once, conform, stack
-from starmart.operators.sizing import on_all_cores, sorting_tasks
+from starmart.operators.sizing import estimated_bytes, fits_broadcast, on_all_cores, sorting_tasks
 from starmart.plans.transform.dimensions import build_members, identified
 from starmart.sources.snapshots import open_snapshot
 from starmart.workspace import materialize, side_by_side
@@ -76,7 +76,7 @@ def key_maps(
     dimensions: Mapping[Table, DataFrame],
     product_records: DataFrame | None = None,
     *,
-    only_for: DataFrame | None = None,
+    only_for: DataFrame | ParsedSales | None = None,
 ) -> dict[str, DataFrame]:
     """Per id column, a table with one row per id and its surrogate key.
 
@@ -84,9 +84,10 @@ def key_maps(
     first record. Facts take their cost from there: the dimension's is in cents and may be stale.
 
     With a small batch of sales records as ``only_for``, other ids are dropped as they are read, so
-    that what is shuffled follows the batch and not the dimensions.
+    that what is shuffled follows the batch and not the dimensions. A parsed batch that turns out
+    to be larger than the dimensions is not searched for its ids, and gets the whole maps.
     """
-    maps, used = {}, None if only_for is None else _used_ids(only_for)
+    maps, used = {}, None if only_for is None else _used_ids(only_for, dimensions)
     for table, members in dimensions.items():
         entries = members.select(table.natural_key, table.key)
         values = [F.min(table.key).alias(table.key)]
@@ -200,9 +201,18 @@ def build_fact_sales(spark: SparkSession, location: str) -> DataFrame:
     return price_sales(delivery.read(RAW_SALES), maps)
 
 
-def _used_ids(records: DataFrame) -> dict[str, DataFrame]:
-    ids = type_sales(records, *IDS).unpivot([], list(IDS), "name", "id").distinct()
-    ids = materialize(ids, "used-ids")
+def _used_ids(
+    batch: DataFrame | ParsedSales, dimensions: Mapping[Table, DataFrame]
+) -> dict[str, DataFrame] | None:
+    """The distinct ids of ``batch``, unless finding them would cost more than it could save."""
+    if isinstance(batch, ParsedSales):
+        typed = batch.rows.select(*IDS)
+        keys = (rows.select(table.natural_key, table.key) for table, rows in dimensions.items())
+        if not fits_broadcast(typed) and estimated_bytes(typed) > sum(map(estimated_bytes, keys)):
+            return None
+    else:
+        typed = type_sales(batch, *IDS)
+    ids = materialize(typed.unpivot([], list(IDS), "name", "id").distinct(), "used-ids")
     return {name: ids.where(F.col("name") == name).selectExpr(f"id AS {name}") for name in IDS}
 
 

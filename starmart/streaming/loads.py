@@ -34,9 +34,9 @@ def start_fact_load(
     """
 
     def append_facts(draft: Draft, batch: DataFrame) -> None:
-        latest = draft.base
-        maps = key_maps(stored_members(latest), latest.read(RAW_PRODUCTS), only_for=batch)
-        pending = prepare_sales(parse_sales(batch), maps, latest.read_or_empty(CALENDAR))
+        latest, parsed = draft.base, parse_sales(batch)
+        maps = key_maps(stored_members(latest), latest.read(RAW_PRODUCTS), only_for=parsed)
+        pending = prepare_sales(parsed, maps, latest.read_or_empty(CALENDAR))
         if not pending[CALENDAR].isEmpty():
             draft.append(CALENDAR, pending[CALENDAR])
         add_facts(draft, pending, STREAMED_FACTS)

@@ -16,7 +16,7 @@ from starmart.model import (
 )
 from starmart.operators.merge import unseen
 from starmart.plans.load.mart import emptied
-from starmart.plans.transform.facts import key_maps, stored_members
+from starmart.plans.transform.facts import key_maps, parse_sales, stored_members
 from starmart.sources.snapshots import Draft, open_snapshot, working_copy
 from starmart.streaming.ingestion import arriving_records, caught_up, start_stream
 from starmart.streaming.loads import start_fact_load, stream_customer_inserts, stream_fact_load
@@ -28,7 +28,14 @@ from starmart.streaming.totals import (
 )
 from starmart.workspace import materialize
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_definition, final_plan, rows_of, write_table
+from tests.support import (
+    assert_matches_definition,
+    count_steps,
+    final_plan,
+    plans_run_by,
+    rows_of,
+    write_table,
+)
 
 TABLES = odd_tables(seed=2)
 
@@ -151,3 +158,24 @@ def test_a_batch_shuffles_only_the_stored_rows_that_it_refers_to(spark, odd_data
 
     new = unseen(materialize(spark.range(-1, 2), "batch"), spark.range(10**7), "id", few=True)
     assert rows_of(new) == [(-1,)] and "LeftSemi, BuildRight" in final_plan(new)
+
+
+def test_a_backlog_is_read_once_and_not_searched_for_ids(spark, odd_data, tmp_path, no_broadcast):
+    def load():
+        return stream_fact_load(spark, odd_data, str(tmp_path))
+
+    plans = plans_run_by(spark, load)
+    assert count_steps(plans, "Scan ExistingRDD") == 1
+    assert count_steps(plans, "FileScan .*dim_cliente") == 1
+    assert count_steps(plans, "FileScan .*used-ids") == 0
+    assert_matches_definition(load(), odd_data, "stream_fact_load")
+
+
+def test_a_small_parsed_batch_narrows_the_maps(spark, odd_data):
+    # Made-up records with a repeated id, an unreadable one, and nulls.
+    ids = [("3.0", "19", "x"), ("3", None, None), (None, None, None)]
+    records = [(position, "", "", *cells, "", "", "") for position, cells in enumerate(ids)]
+    batch = parse_sales(spark.createDataFrame(records, RAW_SALES.ddl))
+    maps = key_maps(stored_members(open_snapshot(spark, odd_data)), only_for=batch)
+    assert batch.count == 3
+    assert [rows_of(ids) for ids in maps.values()] == [[(3, 2)], [(19, 1)], []]
