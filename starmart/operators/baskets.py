Keep basket analysis from reshuffling rows it does not need

Symptom: On six times the facts, product_companions shuffled 33 times as much and ran out of its disk allowance.
Evidence: Six wide baskets made it store and regroup all 36.9 million pairs, most of which meet once. With the products too many to broadcast, it also shuffled all lines by product twice and ranked the pairs twice.
Fix: Cut the rows down before they move: drop pairs that cannot reach the minimum, recount only products in wide baskets, and filter lines by the shorter of the rare and common lists. Basket sizes and the ranking are computed once. frequent_product_sets shares the line filter and the sizes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 731 -> 381 s, shuffle 2.45 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 0.85 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 411 -> 302 MB; at 6 GB of input CPU 5513 -> 2011 s, shuffle 25.54 -> 7.71 GB, spill 8.87 -> 2.49 GB, read 28.33 -> 7.68 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 2517 -> 2416 MB; with hot keys, at 1 GB of input CPU 1036 -> 580 s, shuffle 3.07 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 1.24 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -9,17 +9,19 @@ An ``anchor`` is an item or a set of items; ``shared`` counts the baskets that h
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import lookup
 from starmart.operators.shaping import stack
+from starmart.operators.sizing import fits_broadcast
 from starmart.operators.wide_baskets import (
     add_hits,
     best_per_anchor,
     contenders,
     extension_hits,
     with_chunks,
+    within_reach,
 )
 from starmart.workspace import materialize
 
@@ -35,12 +37,13 @@ class Baskets:
     def __init__(self, lines: DataFrame, key: Sequence[str], ordinary_lines: int = ORDINARY_LINES):
         self._key = tuple(key)
         self._lines = lines
-        sizes = lines.groupBy(*key).agg(F.expr("min(line) AS basket"), F.expr("count(*) AS width"))
-        self.count, widest = sizes.agg(F.count("*"), F.max("width")).first()
-        self._wide = None
-        if self.count and widest > ordinary_lines:
-            wide = materialize(sizes.where(F.col("width") > ordinary_lines), "wide-baskets")
-            self._wide = materialize(with_chunks(wide), "chunks")
+        sizes = lines.groupBy(*key).agg(F.expr("count(*) AS width"))
+        is_wide, seen = F.col("width") > ordinary_lines, Observation()
+        sizes = sizes.observe(seen, F.count("*").alias("all"), F.count_if(is_wide).alias("wide"))
+        wide = sizes.where(is_wide).withColumn("basket", F.monotonically_increasing_id())
+        wide = materialize(wide, "wide-baskets")
+        self.count = seen.get["all"]
+        self._wide = materialize(with_chunks(wide), "chunks") if seen.get["wide"] else None
 
     def top_companions(self, size: int, min_shared: int) -> DataFrame:
         """Each ``anchor``'s items with the most ``shared`` baskets, ties to the smaller item.
@@ -49,15 +52,23 @@ class Baskets:
         """
         ordinary, wide = self._contents(min_shared)
         held = _next_items(ordinary).withColumnRenamed("item", "anchor")
-        both_ways = "stack(2, anchor, item, item, anchor) AS (anchor, item)"
-        pairs = _counted(_next_items(held)).selectExpr(both_ways, "shared")
+        counts = _counted(_next_items(held))
         held = held.selectExpr("anchor", "1 AS baskets")
-        if wide is not None:
-            pairs = contenders(materialize(pairs, "pairs"), wide, size, min_shared)
+        if wide is None:
+            both_ways = "stack(2, anchor, item, item, anchor) AS (anchor, item)"
+            pairs = counts.selectExpr(both_ways, "shared")
+        else:
+            pairs = materialize(within_reach(counts, held, wide, min_shared), "pairs")
+            settled = pairs.where("settled").drop("settled")
+            unsettled = pairs.where("NOT settled").drop("settled")
+            pairs = stack([settled, contenders(unsettled, wide, size, min_shared)])
             held = stack([held, wide.selectExpr("item AS anchor", "bit_count(bits) AS baskets")])
         totals = materialize(held.groupBy("anchor").sum("baskets"), "item-baskets")
         best = best_per_anchor(pairs.where(F.col("shared") >= min_shared), size)
         best = best.join(totals.toDF("anchor", "anchor_baskets"), "anchor")
+        if not fits_broadcast(totals):
+            # The lookup's search for hot keys would otherwise count every pair a second time.
+            best = materialize(best, "best-pairs")
         return lookup(best, totals.toDF("item", "item_baskets"), "item", spread_by="anchor")
 
     def frequent_sets(self, min_shared: int, max_size: int) -> DataFrame:
@@ -84,9 +95,7 @@ class Baskets:
 
     def _contents(self, min_lines: int) -> tuple[DataFrame, DataFrame | None]:
         """Ordinary baskets as sorted arrays and wide ones as bits, without the too rare items."""
-        common = self._lines.groupBy("item").count().where(F.col("count") >= min_lines)
-        common = materialize(common.select("item"), "common-items")
-        lines, wide = lookup(self._lines, common, "item", spread_by="line", how="semi"), None
+        lines, wide = _without_rare_items(self._lines, min_lines), None
         if self._wide is not None:
             lines = lookup(lines, self._wide, self._key, spread_by="line")
             members = lines.where("chunk IS NOT NULL").groupBy("chunk", "item")
@@ -98,6 +107,17 @@ class Baskets:
         return materialize(ordinary.drop(*self._key), "ordinary-baskets"), wide
 
 
+def _without_rare_items(lines: DataFrame, min_lines: int) -> DataFrame:
+    """Filter by the shorter list, of rare or of common items: a long one would force a shuffle."""
+    items = lines.groupBy("item").agg((F.count("*") < min_lines).alias("rare"))
+    rare, seen = F.col("rare"), Observation()
+    items = items.observe(seen, F.count_if(rare).alias("rare"), F.count_if(~rare).alias("common"))
+    items = materialize(items, "items")
+    listed, how = (rare, "anti") if seen.get["rare"] < seen.get["common"] else (~rare, "semi")
+    shorter = materialize(items.where(listed).select("item"), "listed-items")
+    return lookup(lines.where("item IS NOT NULL"), shorter, "item", spread_by="line", how=how)
+
+
 def _next_items(baskets: DataFrame) -> DataFrame:
     """A row for each ``item`` of the sorted ``items``, which keep only those that follow it."""
     each = baskets.selectExpr("*", "posexplode(items) AS (at, item)")

@@ -11,7 +11,7 @@ Pairs Similarity Search", 2007).
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.lookup import lookup
+from starmart.operators.lookup import lookup, lookup_each
 from starmart.operators.ordering import top_per_group, total_before
 from starmart.operators.shaping import stack
 from starmart.operators.sizing import shuffle_partitions
@@ -62,6 +62,30 @@ def extension_hits(
     return materialize(_confirmed(candidates, anchors, wide), "wide-hits")
 
 
+def within_reach(counts: DataFrame, held: DataFrame, wide: DataFrame, min_shared: int) -> DataFrame:
+    """Both directions of each pair in ``counts`` that has enough baskets or may share a wide one.
+
+    Most pairs meet just once. Two items whose ``bits`` do not overlap, even with all chunks laid
+    on top of each other, meet in no wide basket. The counts of an anchor that is in none are final,
+    and marked as ``settled``. The anchors ``held`` by the baskets only tell which items are hot.
+    """
+    overlaid = materialize(wide.groupBy("item").agg(F.expr("bit_or(bits) AS bits")), "wide-bits")
+    marked = lookup_each(
+        counts,
+        {side: overlaid.toDF(side, f"{side}_bits") for side in ("anchor", "item")},
+        spread_by=("anchor", "item"),
+        probe=lambda: held.selectExpr("anchor", "anchor AS item"),
+    )
+    enough = f"shared >= {min_shared}"
+    both_ways = "stack(2, anchor, item, anchor_bits IS NULL, item, anchor, item_bits IS NULL)"
+    # The second filter implies the first, which Spark can apply between the two joins.
+    return (
+        marked.where(f"{enough} OR anchor_bits IS NOT NULL")
+        .where(f"{enough} OR (anchor_bits & item_bits) != 0")
+        .selectExpr(f"{both_ways} AS (anchor, item, settled)", "shared")
+    )
+
+
 def contenders(counts: DataFrame, wide: DataFrame, size: int, min_shared: int) -> DataFrame:
     """Full counts for every pair of items that may be among its anchor's best ``size``.
 

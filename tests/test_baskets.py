@@ -7,7 +7,8 @@ from itertools import combinations, permutations
 import pytest
 
 from starmart.operators.baskets import Baskets
-from tests.support import rows_of
+from starmart.workspace import materialize
+from tests.support import count_steps, plans_run_by, rows_of
 
 # The last case has several chunks of wide baskets of each width.
 CASES = [(1, 70, 100), (1, 70, 5), (2, 70, 2), (4, 500, 1)]
@@ -64,3 +65,36 @@ def test_enormous_baskets_are_not_enumerated(spark):
     companions = baskets.top_companions(2, 2).groupBy("item", "shared").count()
     assert rows_of(companions) == [(0, 2, 99998), (0, 3, 1), (1, 2, 99998), (1, 3, 1), (2, 2, 2)]
     assert rows_of(baskets.frequent_sets(3, 3)) == [([0, 1], 3)]
+
+
+def test_pairs_that_cannot_qualify_are_not_stored(spark, monkeypatch, no_broadcast):
+    stored = {}
+
+    def recording(rows, label):
+        stored[label] = materialize(rows, label)
+        return stored[label]
+
+    monkeypatch.setattr("starmart.operators.baskets.materialize", recording)
+    # In the rows and columns of a grid, 900 pairs meet once each. A wide basket repeats one.
+    grid = [list(range(first, first + 10)) for first in range(0, 100, 10)]
+    baskets = as_baskets(spark, [*grid, *zip(*grid), [0, 1, 22] * 4], ordinary_lines=10)
+    companions = baskets.top_companions(3, 2)
+    assert rows_of(companions, "anchor", "item", "shared") == [(0, 1, 2), (1, 0, 2)]
+    assert rows_of(stored["pairs"], "anchor", "item") == [(0, 1), (1, 0)]
+
+
+def test_a_catalogue_too_large_to_broadcast_adds_no_pass(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "2k")
+    lines = spark.range(20_000).selectExpr("id DIV 2 AS visit", "id % 10000 AS item", "id AS line")
+    plans = plans_run_by(spark, lambda: Baskets(lines, ["visit"]).top_companions(3, 2).collect())
+    assert count_steps(plans, "Range") == 3
+    assert count_steps(plans, r"HashAggregate\(keys=\[anchor\S+ item.*partial_count") == 1
+
+
+def test_companions_of_null_repeated_rare_or_no_items(spark):
+    baskets = as_baskets(spark, [[1, 2, 2, None], [1, 2, None, 3], [None], [4, 4]], 10)
+    columns = ("anchor", "item", "shared", "anchor_baskets", "item_baskets")
+    assert baskets.count == 4
+    assert rows_of(baskets.top_companions(3, 2), *columns) == [(1, 2, 2, 2, 2), (2, 1, 2, 2, 2)]
+    nothing = as_baskets(spark, [], 10)
+    assert (nothing.count, rows_of(nothing.top_companions(3, 2))) == (0, [])
